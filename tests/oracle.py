@@ -1,0 +1,85 @@
+"""Compare a Spark result with the same result stated in DuckDB SQL."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+TABLES = ["topic_records", "ring_tokens", "counter_store", "feed_chunks", "consumer_log"]
+
+
+def data_root() -> str:
+    return os.environ["TEST_DATA_DIR"]
+
+
+def tables_dir(scale: str) -> str:
+    return os.path.join(data_root(), scale)
+
+
+def duckdb_result(tables: str, sql: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(tables, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).df()
+
+
+def _norm(value):
+    if value is None:
+        return None
+    if isinstance(value, float) and math.isnan(value):
+        return None
+    if isinstance(value, (bytes, bytearray, memoryview)):
+        return bytes(value)
+    if isinstance(value, pd.Timestamp):
+        if value is pd.NaT:
+            return None
+        return value.tz_convert(None) if value.tzinfo else value
+    if pd.isna(value) if not isinstance(value, (list, tuple, dict)) else False:
+        return None
+    if hasattr(value, "item"):
+        return value.item()
+    return value
+
+
+def _rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
+    out = []
+    for rec in df[columns].itertuples(index=False, name=None):
+        out.append(tuple(_norm(v) for v in rec))
+    return out
+
+
+def _sort_key(row):
+    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+
+
+def _close(a, b) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, pd.Timestamp) or isinstance(b, pd.Timestamp):
+        return pd.Timestamp(a) == pd.Timestamp(b)
+    return a == b
+
+
+def spark_rows(df) -> pd.DataFrame:
+    return pd.DataFrame([r.asDict() for r in df.collect()], columns=df.columns)
+
+
+def assert_same(spark_df, expected: pd.DataFrame, columns: list[str] | None = None) -> None:
+    """Rows must match as multisets, column by column (floats to 1e-9)."""
+    columns = columns or list(spark_df.columns)
+    got = spark_rows(spark_df)
+    assert list(expected.columns) == columns or set(columns) <= set(expected.columns), (
+        f"columns differ: {list(expected.columns)} vs {columns}")
+    a = sorted(_rows(got, columns), key=_sort_key)
+    b = sorted(_rows(expected, columns), key=_sort_key)
+    assert len(a) == len(b), f"row count {len(a)} != expected {len(b)}"
+    for ra, rb in zip(a, b):
+        assert all(_close(x, y) for x, y in zip(ra, rb)), f"row {ra} != expected {rb}"
