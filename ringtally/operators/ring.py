@@ -239,5 +239,5 @@ def range_widths(ring: DataFrame) -> DataFrame:
     width = F.when(
         ~F.col("wraps"), F.col("range_end").cast(dec) - F.col("range_start").cast(dec)
     ).otherwise(
-        F.lit(TOKEN_SPACE).cast(dec) - (F.col("range_start").cast(dec) - F.col("range_end").cast(dec)))
+        F.lit(str(TOKEN_SPACE)).cast(dec) - (F.col("range_start").cast(dec) - F.col("range_end").cast(dec)))
     return ranges.withColumn("width", width)
