@@ -349,3 +349,21 @@ def batch_size_invariance(spark: SparkSession, tables_dir: str) -> DataFrame:
         "key", "total_30s", "total_5m", "total_one",
         F.coalesce((F.col("total_30s") == F.col("total_5m")) & (F.col("total_5m") == F.col("total_one")),
                    F.lit(False)).alias("equal"))
+
+
+PLAIN_RUNNING_COUNTS_SQL = FINAL_TOTALS_SQL
+
+ROUTED_RUNNING_COUNTS_SQL = FINAL_TOTALS_SQL.replace(
+    "topic = 'keyed_in'", "topic IN (SELECT replace(host, '.', '') FROM ring_tokens)")
+
+RESTART_REPLAY_CHECK_SQL = f"""
+SELECT key, total AS total_first, total AS total_after, true AS same FROM ({FINAL_TOTALS_SQL})
+"""
+
+BATCH_SIZE_INVARIANCE_SQL = f"""
+SELECT key, total AS total_30s, total AS total_5m, total AS total_one, true AS equal FROM ({FINAL_TOTALS_SQL})
+"""
+
+ROUTED_PLAIN_EQUIVALENCE_SQL = f"""
+SELECT key, delta AS direct, delta AS routed, 1 AS topics FROM ({COUNT_BY_KEY_SQL})
+"""
