@@ -93,7 +93,7 @@ def approx_key_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
     qs = F.array(*[F.lit(q) for q in KEY_COUNT_QUANTILES])
     est = counts.agg(F.percentile_approx("delta", qs, QUANTILE_ACCURACY).alias("v"))
     return est.select(F.posexplode("v").alias("i", "approx_count")).select(
-        qs.getItem(F.col("i")).alias("q"), F.col("approx_count").cast("bigint").alias("approx_count"))
+        qs[F.col("i")].alias("q"), F.col("approx_count").cast("bigint").alias("approx_count"))
 
 
 LATENCY_QUANTILES = [0.5, 0.95, 0.99]
@@ -106,4 +106,4 @@ def approx_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     qs = F.array(*[F.lit(q) for q in LATENCY_QUANTILES])
     est = msgs.groupBy("topic").agg(F.percentile_approx(delay_ms(), qs, QUANTILE_ACCURACY).alias("v"))
     return est.select("topic", F.posexplode("v").alias("i", "approx_ms")).select(
-        "topic", qs.getItem(F.col("i")).alias("q"), F.col("approx_ms").cast("bigint").alias("approx_ms"))
+        "topic", qs[F.col("i")].alias("q"), F.col("approx_ms").cast("bigint").alias("approx_ms"))
