@@ -21,10 +21,13 @@ UNOWNED_TOPIC = "None"
 def distinct_messages(records: DataFrame, *columns: str | Column) -> DataFrame:
     """One row per message id, with the chosen extra columns.
 
-    Columns are selected before the de-duplication so that the shuffle on the
-    message id carries only what later steps read.
+    Copies of a landed record are identical in every column, so a plain
+    ``distinct`` over the message id and the chosen columns collapses them; it
+    plans as a hash aggregate (``dropDuplicates`` would need a sort aggregate
+    to carry text columns). Columns are selected first so that the shuffle
+    carries only what later steps read.
     """
-    return records.select(*MESSAGE_ID, *columns).dropDuplicates(MESSAGE_ID)
+    return records.select(*MESSAGE_ID, *columns).distinct()
 
 
 def keyed_messages(records: DataFrame, topics: list[str] | None = None,

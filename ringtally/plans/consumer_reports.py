@@ -18,8 +18,8 @@ MEASUREMENT = r"^(merge|write) (took ([0-9]+) ms|records ([0-9]+))\z"
 
 
 def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Consumer log lines, one row per log_id."""
-    return read_table(spark, tables_dir, "consumer_log").dropDuplicates(["log_id"])
+    """Consumer log lines, one row per log_id (repeated rows are identical copies)."""
+    return read_table(spark, tables_dir, "consumer_log").distinct()
 
 
 def _trimmed(line: str = "line"):
@@ -104,12 +104,11 @@ FROM r GROUP BY consumer, stage
 def consumer_batch_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run and batch: tasks measured, slowest merge and write, tasks missing a write."""
     timings = stage_timings(log_lines(spark, tables_dir))
-    per_task = timings.groupBy("run_id", "batch_time", "task").agg(
-        F.first("consumer").alias("consumer"),
+    per_task = timings.groupBy("run_id", "consumer", "batch_time", "task").agg(
         F.max(F.when(F.col("stage") == "merge", F.col("elapsed_ms"))).alias("merge_ms"),
         F.max(F.when(F.col("stage") == "write", F.col("elapsed_ms"))).alias("write_ms"))
     return per_task.groupBy("run_id", "batch_time").agg(
-        F.first("consumer").alias("consumer"),
+        F.min("consumer").alias("consumer"),
         F.count(F.lit(1)).alias("tasks"),
         F.max("merge_ms").alias("merge_max_ms"),
         F.max("write_ms").alias("write_max_ms"),

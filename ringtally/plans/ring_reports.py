@@ -8,7 +8,7 @@ message, and keys meet the ring through the binned range join of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringtally.functions.murmur import key_token as token_of
@@ -16,7 +16,7 @@ from ringtally.operators import ring as R
 from ringtally.operators.counts import colocated_count as count_colocated
 from ringtally.operators.counts import count_by_key, write_bucketed
 from ringtally.operators.messages import PLAIN_TOPIC, UNOWNED_TOPIC, keyed_messages
-from ringtally.plans.common import counter_store, records, ring, share
+from ringtally.plans.common import counter_store, records, ring
 from ringtally.session import new_run_dir
 
 RF = 3
@@ -106,15 +106,17 @@ def _owned_counts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
 
 def host_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plain-topic messages and distinct keys per owning host; every ring host listed."""
-    owned, counts = _owned_counts(spark, tables_dir)
+    owned, _counts = _owned_counts(spark, tables_dir)
     per_host = owned.groupBy("host").agg(F.sum("delta").alias("messages"), F.count(F.lit(1)).alias("distinct_keys"))
     hosts = _ring_hosts(ring(spark, tables_dir))
     joined = hosts.join(per_host, "host", "left")
+    # Every key has one owner, so the hosts' messages sum to all input messages;
+    # the total is a window over the per-host rows (one per host).
+    messages = F.coalesce("messages", F.lit(0)).cast("bigint")
     return joined.select(
-        "host",
-        F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"),
+        "host", messages.alias("messages"),
         F.coalesce("distinct_keys", F.lit(0)).cast("bigint").alias("distinct_keys"),
-        F.coalesce(share("messages", counts, "delta"), F.lit(0.0)).alias("share"))
+        F.coalesce(messages / F.sum(messages).over(Window.partitionBy()), F.lit(0.0)).alias("share"))
 
 
 def replica_load(spark: SparkSession, tables_dir: str, rf: int = RF) -> DataFrame:
@@ -169,12 +171,13 @@ def range_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     owned = R.token_owner_join(counts.withColumn("token", token_of("key")), rg, shape=shape)
     per_range = owned.groupBy("range_id").agg(F.sum("delta").alias("messages"))
     ranges = R.ring_ranges(rg).select("range_id", "host")
-    total = counts.agg(F.sum("delta").cast("double")).scalar()
+    messages = F.coalesce("messages", F.lit(0)).cast("bigint")
+    # One row per range: the total is a window over those rows.
+    total = F.sum(messages).over(Window.partitionBy()).cast("double")
     return ranges.join(per_range, "range_id", "left").select(
-        "range_id", "host",
-        F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"),
-        F.coalesce(F.col("messages") / total, F.lit(0.0)).alias("share"),
-        F.coalesce(F.col("messages") / (total / F.lit(shape.tokens)), F.lit(0.0)).alias("ratio"))
+        "range_id", "host", messages.alias("messages"),
+        F.coalesce(messages / total, F.lit(0.0)).alias("share"),
+        F.coalesce(messages / (total / F.lit(shape.tokens)), F.lit(0.0)).alias("ratio"))
 
 
 def split_routable(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,7 +194,7 @@ def routed_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routed topics ('None' and host topics) with messages, keyed messages, and read flag."""
     topics = R.host_topic_list(ring(spark, tables_dir))
     recs = records(spark, tables_dir).where(F.col("topic").isin([UNOWNED_TOPIC, *topics]))
-    msgs = recs.select("topic", "partition", "offset", "key").dropDuplicates(["topic", "partition", "offset"])
+    msgs = recs.select("topic", "partition", "offset", "key").distinct()
     return msgs.groupBy("topic").agg(
         F.count(F.lit(1)).alias("messages"), F.count("key").alias("keyed_messages")
     ).withColumn("read", F.col("topic").isin(topics))
@@ -255,8 +258,12 @@ def routed_plain_equivalence(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("topics", F.lit(0)).cast("int").alias("topics"))
 
 
-def colocated_count(spark: SparkSession, tables_dir: str, buckets: int = 16) -> DataFrame:
-    """Host-topic messages per key, counted from a table bucketed by key (no exchange)."""
+def colocated_count(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
+    """Host-topic messages per key, counted from a table bucketed by key (no exchange).
+
+    The bucket count defaults to the session's shuffle partitions.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     topics = R.host_topic_list(ring(spark, tables_dir))
     msgs = keyed_messages(records(spark, tables_dir), topics).select("key")
     path = new_run_dir(spark, "bucketed-messages")

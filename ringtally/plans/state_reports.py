@@ -36,8 +36,8 @@ def plain_batched_messages(spark: SparkSession, tables_dir: str, seconds: int =
     """Plain-topic keyed messages with the start of the batch of their first landing."""
     msgs = records(spark, tables_dir).where(
         (F.col("topic") == PLAIN_TOPIC) & F.col("key").isNotNull())
-    firsts = msgs.groupBy("topic", "partition", "offset").agg(
-        F.first(F.col("key").cast("string")).alias("key"), F.min("landed_at").alias("landed_at"))
+    firsts = msgs.groupBy("topic", "partition", "offset", F.col("key").cast("string").alias("key")).agg(
+        F.min("landed_at").alias("landed_at"))
     return firsts.select("key", batch_start("landed_at", seconds).alias("batch_start"))
 
 
@@ -306,8 +306,8 @@ AS_OF = "2026-03-05 00:00:00"
 def state_as_of(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Counter totals counting only messages first landed before ``as_of`` (UTC)."""
     msgs = records(spark, tables_dir).where((F.col("topic") == PLAIN_TOPIC) & F.col("key").isNotNull())
-    firsts = msgs.groupBy("topic", "partition", "offset").agg(
-        F.first(F.col("key").cast("string")).alias("key"), F.min("landed_at").alias("landed_at"))
+    firsts = msgs.groupBy("topic", "partition", "offset", F.col("key").cast("string").alias("key")).agg(
+        F.min("landed_at").alias("landed_at"))
     counted = firsts.where(F.col("landed_at") < F.to_timestamp(F.lit(as_of)))
     return final_totals(spark, tables_dir, counted.select("key"))
 

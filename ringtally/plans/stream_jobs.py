@@ -141,8 +141,7 @@ def feed_running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _timed_plain(spark: SparkSession, tables_dir: str) -> DataFrame:
     recs = records(spark, tables_dir).where(
         (F.col("topic") == PLAIN_TOPIC) & F.col("key").isNotNull() & F.col("timestamp").isNotNull())
-    return recs.groupBy("topic", "partition", "offset").agg(
-        F.first(F.col("key").cast("string")).alias("key"), F.first("timestamp").alias("timestamp"),
+    return recs.groupBy("topic", "partition", "offset", F.col("key").cast("string").alias("key"), "timestamp").agg(
         F.min("landed_at").alias("landed_at"))
 
 

@@ -61,8 +61,8 @@ def _split_udf(payload: pd.Series, skip_lf: pd.Series) -> pd.Series:
 
 
 def distinct_chunks(chunks: DataFrame) -> DataFrame:
-    """Chunks once per chunk_id (a chunk received twice is identical)."""
-    return chunks.dropDuplicates(["chunk_id"])
+    """Chunks once per chunk_id (a chunk received twice is identical in every column)."""
+    return chunks.distinct()
 
 
 def empty_carry(spark: SparkSession) -> DataFrame:

@@ -55,8 +55,8 @@ def start_with_side_output(records: DataFrame, topic: str, counts_path: str, lat
         if done:
             mark = spark.read.parquet(f"{checkpoint}-watermarks/batch={done[-1]}").first()["max_ts"]
         rows = batch.where((F.col("topic") == topic) & F.col("key").isNotNull() & F.col("timestamp").isNotNull())
-        rows = rows.dropDuplicates(MESSAGE_ID).select(
-            *MESSAGE_ID, F.col("key").cast("string").alias("key"), "timestamp", "landed_at")
+        rows = rows.select(
+            *MESSAGE_ID, F.col("key").cast("string").alias("key"), "timestamp", "landed_at").distinct()
         if mark is None:
             late = F.lit(False)
         else:
