@@ -41,6 +41,28 @@ def export_counter_store(totals: DataFrame) -> DataFrame:
     return totals.select(F.col("key").alias("counter_key"), total_text("total").alias("counter_total"))
 
 
+def text_counter_cast(store: DataFrame, to: str = "long", on_invalid: str = "error") -> DataFrame:
+    """Convert stored totals between decimal text and integers.
+
+    ``to="long"`` parses ``counter_total`` (text) into BIGINT ``total``; an
+    invalid text fails the job (``on_invalid="error"``) or becomes NULL
+    (``on_invalid="null"``). ``to="string"`` renders a BIGINT ``total`` as
+    canonical text in ``counter_total``.
+    """
+    if to == "string":
+        return store.withColumn("counter_total", total_text("total"))
+    if to != "long":
+        raise ValueError("to must be 'long' or 'string'")
+    value = total_value("counter_total")
+    if on_invalid == "error":
+        value = F.when(value.isNotNull(), value).otherwise(F.raise_error(F.concat(
+            F.lit("invalid stored total for key "), F.coalesce(F.col("counter_key"), F.lit("NULL")),
+            F.lit(": "), F.coalesce(F.col("counter_total"), F.lit("NULL"))))).cast("bigint")
+    elif on_invalid != "null":
+        raise ValueError("on_invalid must be 'error' or 'null'")
+    return store.withColumn("total", value)
+
+
 def state_lookup(keys: DataFrame, store: DataFrame) -> DataFrame:
     """(key, stored_text, total, found) for each key; nothing stored for a new key."""
     parsed = parse_counter_store(store).select("key", "total_text", "total", F.lit(True).alias("found"))

@@ -34,18 +34,25 @@ SUMMARY_SIZE = 2000
 def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct keys per topic, and per 30-second batch of the plain topic."""
     recs = records(spark, tables_dir)
-    msgs = distinct_messages(recs.where(F.col("key").isNotNull()), F.col("key").cast("string").alias("key"),
-                             "landed_at")
+    msgs = distinct_messages(recs, F.col("key").cast("string").alias("key"), "landed_at")
+    # Every topic gets a row (0 when all its keys are NULL); batches only with keyed messages.
     per_topic = msgs.select("topic", F.lit(None).cast("timestamp").alias("batch_start"), "key")
-    per_batch = msgs.where(F.col("topic") == PLAIN_TOPIC).select("topic", batch_start().alias("batch_start"), "key")
-    groups = ["topic", "batch_start"]
-    rows = per_topic.unionByName(per_batch)
-    est = rows.groupBy(*groups).agg(F.approx_count_distinct("key", HLL_RSD).alias("est"))
-    small = est.where(F.col("est") < EXACT_BELOW).select(*groups)
-    exact = (rows.join(small, groups, "left_semi").groupBy(*groups)
-             .agg(F.count_distinct("key").alias("exact")))
-    return est.join(exact, groups, "left").select(
-        *groups, F.coalesce("exact", "est").cast("bigint").alias("approx_keys"))
+    per_batch = msgs.where((F.col("topic") == PLAIN_TOPIC) & F.col("key").isNotNull()).select(
+        "topic", batch_start().alias("batch_start"), "key")
+    # Joins below match groups on a non-null surrogate of batch_start (per-topic rows have none).
+    rows = per_topic.unionByName(per_batch).withColumn(
+        "_batch", F.coalesce(F.unix_micros("batch_start"), F.lit(-(2 ** 63))))
+    groups = ["topic", "_batch"]
+    # A group with fewer messages than EXACT_BELOW has fewer keys than that, and
+    # few rows: count it exactly. Only larger groups carry a sketch.
+    sizes = rows.groupBy(*groups, "batch_start").agg(F.count(F.lit(1)).alias("n"))
+    small = sizes.where(F.col("n") < EXACT_BELOW).select(*groups)
+    large = sizes.where(F.col("n") >= EXACT_BELOW).select(*groups)
+    exact = (rows.join(small, groups, "left_semi").select(*groups, "batch_start", "key").distinct()
+             .groupBy(*groups, "batch_start").agg(F.count("key").alias("approx_keys")))
+    sketched = (rows.join(large, groups, "left_semi").groupBy(*groups, "batch_start")
+                .agg(F.approx_count_distinct("key", HLL_RSD).alias("approx_keys")))
+    return exact.unionByName(sketched).select("topic", "batch_start", F.col("approx_keys").cast("bigint"))
 
 
 def _top_k_summary(k: int):

@@ -122,9 +122,14 @@ FROM keys k LEFT JOIN counter_store s ON s.counter_key = k.key
 """
 
 
-def merge_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All plain-topic messages as one batch, merged into the stored totals."""
-    merged, _quarantined = merge_counts(count_by_key_job(spark, tables_dir), counter_store(spark, tables_dir))
+def merge_counts_job(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """All plain-topic messages as one batch, merged into the stored totals.
+
+    Deltas of keys whose stored total is invalid are written to a quarantine
+    table (``quarantine_dir``, or a fresh folder) instead of being merged.
+    """
+    merged, quarantined = merge_counts(count_by_key_job(spark, tables_dir), counter_store(spark, tables_dir))
+    quarantined.write.mode("overwrite").parquet(quarantine_dir or new_run_dir(spark, "merge-quarantine"))
     return merged
 
 

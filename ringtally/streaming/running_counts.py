@@ -69,6 +69,22 @@ def start_running_counts(messages: DataFrame, store: SnapshotStore, checkpoint:
     return writer.start()
 
 
+def start_micro_batch_counts(messages: DataFrame, out: str, checkpoint: str,
+                             trigger: dict | None = None) -> StreamingQuery:
+    """Per-key counts of each micro-batch on its own, written as ``out/batch=<id>``.
+
+    Each non-overlapping processing-time batch (30 seconds by default) is
+    counted separately; a replayed batch overwrites its own folder.
+    """
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy("key").agg(F.count(F.lit(1)).alias("delta"))
+         .write.mode("overwrite").parquet(f"{out}/batch={batch_id}"))
+
+    return (messages.writeStream.foreachBatch(count_batch).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "30 seconds"})).start())
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` run to finish and surface its failure, if any."""
     query.awaitTermination()

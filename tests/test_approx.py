@@ -9,13 +9,28 @@ from tests import brute
 
 def test_distinct_keys_within_bounds(spark, small):
     exact = {}
-    for m in brute.messages(small, None):
-        exact.setdefault((m["topic"], None), set()).add(m["key"])
-    got = {(r.topic, r.batch_start): r.approx_keys for r in A.approx_distinct_keys(spark, small).collect()}
-    for (topic, batch), est in got.items():
-        if batch is None:
-            true = len(exact[(topic, None)])
-            assert (est == true) if true < 100 else abs(est - true) <= 0.05 * true
+    for m in brute.messages(small, None, keyed=False):
+        keys = exact.setdefault((m["topic"], None), set())
+        if m["key"] is not None:
+            keys.add(m["key"])
+    firsts = {}
+    for r in brute.load(small, "topic_records"):
+        if r["topic"] == "keyed_in" and r["key"] is not None:
+            ident = (r["partition"], r["offset"])
+            firsts[ident] = min(firsts.get(ident, (r["landed_at"], r["key"])), (r["landed_at"], r["key"]))
+    for landed, key in firsts.values():
+        micros = int(landed.timestamp() * 1_000_000)
+        start = micros - micros % 30_000_000
+        exact.setdefault(("keyed_in", start), set()).add(key)
+    got = {}
+    for r in A.approx_distinct_keys(spark, small).collect():
+        b = None if r.batch_start is None else int(r.batch_start.replace(
+            tzinfo=__import__("datetime").timezone.utc).timestamp() * 1_000_000)
+        got[(r.topic, b)] = r.approx_keys
+    assert set(got) == set(exact)
+    for group, est in got.items():
+        true = len(exact[group])
+        assert (est == true) if true < 100 else abs(est - true) <= 0.05 * true
 
 
 def test_heavy_hitters_bounds(spark, small):
