@@ -182,11 +182,12 @@ def range_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_routable(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plain-topic messages tagged routable under the original producer's owner search."""
+    # One output row per message: the token is hashed per row and the ring is
+    # met by broadcast, so no key is shuffled (a hot key stays spread out).
     rg = ring(spark, tables_dir)
     msgs = keyed_messages(records(spark, tables_dir), [PLAIN_TOPIC])
-    keys = msgs.select("key").distinct()
-    owners = R.token_owner_join(keys.withColumn("token", token_of("key")), rg, coverage="interior")
-    return msgs.join(owners.select("key", "token", "host"), "key").select(
+    owners = R.token_owner_join(msgs.withColumn("token", token_of("key")), rg, coverage="interior")
+    return owners.select(
         "topic", "partition", "offset", "key", "token", "host", F.col("host").isNotNull().alias("accepted"))
 
 
@@ -246,10 +247,10 @@ def routed_plain_equivalence(spark: SparkSession, tables_dir: str) -> DataFrame:
     rg = ring(spark, tables_dir)
     msgs = keyed_messages(records(spark, tables_dir), [PLAIN_TOPIC])
     direct = count_by_key(msgs).withColumnRenamed("delta", "direct")
-    keys = msgs.select("key").distinct()
-    owners = R.token_owner_join(keys.withColumn("token", token_of("key")), rg).select(
+    # Each message is routed on its own (token per row, broadcast ring), then
+    # counted per (topic, key) with partial aggregation: no key is shuffled raw.
+    routed_msgs = R.token_owner_join(msgs.withColumn("token", token_of("key")), rg).select(
         "key", R.host_topic_name(F.col("host")).alias("routed_topic"))
-    routed_msgs = msgs.join(owners, "key")
     per_topic = routed_msgs.groupBy("routed_topic", "key").agg(F.count(F.lit(1)).alias("n"))
     routed = per_topic.groupBy("key").agg(
         F.sum("n").cast("bigint").alias("routed"), F.count(F.lit(1)).cast("int").alias("topics"))

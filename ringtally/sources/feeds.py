@@ -7,10 +7,11 @@ decoded as UTF-8 with invalid bytes replaced by U+FFFD; empty lines are kept;
 a final segment without a line end is a line if it is not empty.
 
 The work stays per chunk: each chunk is split into pieces at its own line ends
-(one small vectorized Python step), a window over chunk metadata only (no
-payload) numbers the lines, pieces that are whole lines pass straight through,
-and only the fragments of lines that straddle chunks are regrouped by line. So
-no connection's bytes ever pass through a single task.
+(one small vectorized Python step), a two-level running sum over chunk
+metadata only (no payload) numbers the lines, pieces that are whole lines pass
+straight through, and only the fragments of lines that straddle chunks are
+regrouped by line. So neither a connection's bytes nor all of its chunk
+metadata ever pass through a single task.
 
 ``assemble_lines`` also takes and returns a *carry*: per connection, the open
 (unterminated) tail, its line number, and the last seq and byte processed.
@@ -69,42 +70,86 @@ def empty_carry(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], CARRY_SCHEMA)
 
 
-def assemble_lines(chunks: DataFrame, carry: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Lines completed by ``chunks`` (after ``carry``) and the carry left open.
+def _chunk_metadata(chunks: DataFrame, carry: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """Per chunk: skip_lf, fresh, start_line, n_ends; per connection: what the carry needs.
 
-    ``chunks`` must be distinct and, per connection, follow the carry's seq.
-    Returns (lines: feed, connection, line_no, line_bytes, terminated) and the
-    new carry (``CARRY_SCHEMA``), one row per connection seen so far.
+    Line numbers are a running sum of line ends over each connection's chunks.
+    It is computed in two levels so that no window sees a whole connection:
+    chunks are grouped in blocks of ``block_size`` seq numbers (a window inside
+    each block), and one summary row per block is summed across the blocks of
+    the connection. The carry from the previous batch is a block of its own
+    that comes first.
     """
-    ship_package()
-    spark = chunks.sparkSession
-    carry = carry if carry is not None else empty_carry(spark)
     payload_str = F.col("payload").cast("string")
-    meta = chunks.select(
+    chunk = chunks.select(
         *CONNECTION, "seq",
+        F.floor(F.col("seq") / block_size).cast("long").alias("block"),
         F.substring("payload", 1, 1).alias("first_byte"),
         F.substring("payload", -1, 1).alias("last_byte"),
-        F.regexp_count(payload_str, F.lit(r"\r\n|\r|\n")).cast("long").alias("raw_ends"),
-        F.lit(None).cast("long").alias("carry_line"),
-    ).unionByName(carry.select(
-        *CONNECTION, "seq", F.lit(None).cast("binary").alias("first_byte"), "last_byte",
-        F.lit(0).cast("long").alias("raw_ends"), F.col("line_no").alias("carry_line")))
-    w = Window.partitionBy(*CONNECTION).orderBy("seq")
-    prev_last = F.lag("last_byte").over(w)
+        F.regexp_count(payload_str, F.lit(r"\r\n|\r|\n")).cast("long").alias("raw_ends"))
+    wb = Window.partitionBy(*CONNECTION, "block").orderBy("seq")
+    prev_in_block = F.lag("last_byte").over(wb)
+    chunk = chunk.select(
+        "*", prev_in_block.alias("prev_in_block"),
+        (F.row_number().over(wb) == 1).alias("first_in_block"))
+    local_skip = (F.col("prev_in_block").isNotNull() & (F.col("prev_in_block") == F.lit(CR))
+                  & (F.col("first_byte") == F.lit(LF)))
+    chunk = chunk.withColumn("local_skip", local_skip)
+    blocks = chunk.groupBy(*CONNECTION, "block").agg(
+        F.min_by("first_byte", "seq").alias("first_byte"),
+        F.max_by("last_byte", "seq").alias("last_byte"),
+        F.max("seq").alias("max_seq"),
+        (F.sum("raw_ends") - F.sum(F.col("local_skip").cast("long"))).alias("ends_unless_skip"),
+    ).withColumn("carry_line", F.lit(None).cast("long"))
+    carried = carry.select(
+        *CONNECTION, F.lit(-1).cast("long").alias("block"), F.lit(None).cast("binary").alias("first_byte"),
+        "last_byte", F.col("seq").alias("max_seq"), F.lit(0).cast("long").alias("ends_unless_skip"),
+        F.col("line_no").alias("carry_line"))
+    wt = Window.partitionBy(*CONNECTION).orderBy("block")
+    prev_block_last = F.lag("last_byte").over(wt)
+    summary = blocks.unionByName(carried).select(
+        "*", prev_block_last.alias("prev_block_last"), F.lead("block").over(wt).isNull().alias("last_block"))
+    first_skip = (F.col("prev_block_last").isNotNull() & (F.col("prev_block_last") == F.lit(CR))
+                  & (F.col("first_byte") == F.lit(LF)))
+    summary = summary.withColumn("first_skip", F.coalesce(first_skip, F.lit(False)))
+    summary = summary.withColumn("block_ends", F.col("ends_unless_skip") - F.col("first_skip").cast("long"))
+    summary = summary.withColumn(
+        "block_start",
+        F.coalesce(F.max("carry_line").over(Window.partitionBy(*CONNECTION)), F.lit(0))
+        + F.coalesce(F.sum("block_ends").over(wt.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    new_carry_meta = summary.where("last_block").select(
+        *CONNECTION, F.col("max_seq").alias("seq"), "last_byte",
+        (F.col("block_start") + F.col("block_ends")).alias("line_no"))
+    per_block = summary.where(F.col("block") >= 0).select(
+        *CONNECTION, "block", "prev_block_last", "first_skip", "block_start")
+    meta = chunk.join(per_block, [*CONNECTION, "block"])
+    prev_last = F.when(F.col("first_in_block"), F.col("prev_block_last")).otherwise(F.col("prev_in_block"))
     meta = meta.select(
-        "*",
-        (prev_last.isNotNull() & (prev_last == F.lit(CR)) & (F.col("first_byte") == F.lit(LF))).alias("skip_lf"),
+        *CONNECTION, "seq", "block", "raw_ends", "block_start",
+        F.when(F.col("first_in_block"), F.col("first_skip")).otherwise(F.col("local_skip")).alias("skip_lf"),
         (prev_last.isNull() | prev_last.isin(F.lit(CR), F.lit(LF))).alias("fresh"),
-        F.lead("seq").over(w).isNull().alias("is_last"),
     ).withColumn("n_ends", F.col("raw_ends") - F.col("skip_lf").cast("long"))
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
     meta = meta.withColumn(
         "start_line",
-        F.coalesce(F.max("carry_line").over(Window.partitionBy(*CONNECTION)), F.lit(0))
-        + F.coalesce(F.sum("n_ends").over(before), F.lit(0)))
+        F.col("block_start") + F.coalesce(F.sum("n_ends").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return meta.select(*CONNECTION, "seq", "skip_lf", "fresh", "start_line", "n_ends"), new_carry_meta
+
+
+BLOCK_SIZE = 4096
 
-    chunk_meta = meta.where(F.col("carry_line").isNull()).select(
-        *CONNECTION, "seq", "skip_lf", "fresh", "start_line", "n_ends")
+
+def assemble_lines(chunks: DataFrame, carry: DataFrame | None = None,
+                   block_size: int = BLOCK_SIZE) -> tuple[DataFrame, DataFrame]:
+    """Lines completed by ``chunks`` (after ``carry``) and the carry left open.
+
+    ``chunks`` must be distinct and, per connection, follow the carry's seq.
+    Returns (lines: feed, connection, line_no, line_bytes, terminated) and the
+    new carry (``CARRY_SCHEMA``), one row per connection seen so far.
+    """
+    ship_package()
+    spark = chunks.sparkSession
+    carry = carry if carry is not None else empty_carry(spark)
+    chunk_meta, last = _chunk_metadata(chunks, carry, block_size)
     split = chunks.select(*CONNECTION, "seq", "payload").join(chunk_meta, [*CONNECTION, "seq"])
     pieces = split.select(
         *CONNECTION, "seq", "fresh", "start_line", "n_ends",
@@ -127,8 +172,6 @@ def assemble_lines(chunks: DataFrame, carry: DataFrame | None = None) -> tuple[D
         F.max("terminated").alias("terminated"))
     lines = whole.unionByName(joined.where("terminated"))
     open_tails = joined.where(~F.col("terminated")).select(*CONNECTION, F.col("line_bytes").alias("open_bytes"))
-    last = meta.where("is_last").select(
-        *CONNECTION, "seq", "last_byte", (F.col("start_line") + F.col("n_ends")).alias("line_no"))
     new_carry = last.join(open_tails, CONNECTION, "left").select(*CARRY_SCHEMA.names)
     return lines, new_carry
 
@@ -144,9 +187,9 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*CONNECTION, "line_no", utf8_text_replacing("line_bytes").alias("line"), "terminated")
 
 
-def feed_lines(chunks: DataFrame) -> DataFrame:
+def feed_lines(chunks: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Every line of every connection, from the whole chunk table."""
-    lines, carry = assemble_lines(distinct_chunks(chunks))
+    lines, carry = assemble_lines(distinct_chunks(chunks), block_size=block_size)
     return decode_lines(lines.unionByName(close_carry(carry)))
 
 

@@ -40,9 +40,9 @@ def split_variants(spark, variants):
     return spark.createDataFrame(rows, CHUNK_SCHEMA)
 
 
-def lines_by_connection(df):
+def lines_by_connection(df, block_size=feeds.BLOCK_SIZE):
     out = {}
-    for r in feeds.feed_lines(df).orderBy("connection", "line_no").collect():
+    for r in feeds.feed_lines(df, block_size).orderBy("connection", "line_no").collect():
         out.setdefault(r.connection, []).append(r.line)
     return out
 
@@ -57,8 +57,16 @@ def test_three_way_splits_and_duplicates(spark):
     variants = [[TEXT[:i], TEXT[i:j], TEXT[j:]] for i, j in itertools.combinations(range(1, len(TEXT)), 2)]
     df = split_variants(spark, variants)
     df = df.unionByName(df.where(F.col("seq") == 1))
-    got = lines_by_connection(df)
-    assert got == {c: ["a", "b", "", "é", "last"] for c in range(len(variants))}
+    for block_size in (1, 2, feeds.BLOCK_SIZE):
+        got = lines_by_connection(df, block_size)
+        assert got == {c: ["a", "b", "", "é", "last"] for c in range(len(variants))}, block_size
+
+
+def test_byte_by_byte_chunks_across_blocks(spark):
+    data = "k\tv\r\n\r\ré\nend".encode() + b"\xff\r"
+    variants = [[data[i:i + 1] for i in range(len(data))]]
+    for block_size in (1, 2, 3, 5):
+        assert lines_by_connection(split_variants(spark, variants), block_size) == {0: expected(data)}
 
 
 def test_invalid_bytes_and_lone_cr(spark):

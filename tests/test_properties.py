@@ -50,8 +50,9 @@ def _expected(data: bytes):
 
 @SETTINGS
 @given(texts=st.lists(st.tuples(pieces, st.lists(st.integers(0, 200), max_size=6),
-                                st.booleans()), min_size=1, max_size=6))
-def test_lines_match_whole_stream_decode(spark, texts):
+                                st.booleans()), min_size=1, max_size=6),
+       block_size=st.sampled_from([1, 2, 3, 4096]))
+def test_lines_match_whole_stream_decode(spark, texts, block_size):
     rows, want, next_id = [], {}, 0
     for conn, (parts, cuts, bad_byte) in enumerate(texts):
         data = "".join(parts).encode("utf-8")
@@ -68,6 +69,6 @@ def test_lines_match_whole_stream_decode(spark, texts):
     df = spark.createDataFrame(rows, "chunk_id bigint, feed string, connection int, seq int, "
                                      "received_at timestamp, payload binary")
     got = {}
-    for r in feeds.feed_lines(df).orderBy("connection", "line_no").collect():
+    for r in feeds.feed_lines(df, block_size).orderBy("connection", "line_no").collect():
         got.setdefault(r.connection, []).append(r.line)
     assert {c: v for c, v in got.items()} == {c: v for c, v in want.items() if v}
