@@ -55,18 +55,28 @@ def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact.unionByName(sketched).select("topic", "batch_start", F.col("approx_keys").cast("bigint"))
 
 
-def _top_k_summary(k: int):
+def _top_k_summary(k: int, combine_at: int = 1_000_000):
+    """Per task: exact counts of its keys, then its top ``k`` and its row total.
+
+    Per-batch counts are buffered and folded together once the buffer holds
+    ``combine_at`` entries, so the work stays linear in the task's rows.
+    """
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
+        pending: list[pd.Series] = []
+        buffered = 0
         total = 0
         for pdf in batches:
             total += len(pdf)
             vc = pdf["key"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
+            pending.append(vc)
+            buffered += len(vc)
+            if buffered >= combine_at and len(pending) > 1:
+                folded = pd.concat(pending).groupby(level=0).sum()
+                pending, buffered = [folded], len(folded)
         rows = []
-        if counts is not None and len(counts):
-            top = counts.nlargest(k)
-            rows = [(key, int(n), False) for key, n in top.items()]
+        if pending:
+            counts = pd.concat(pending).groupby(level=0).sum() if len(pending) > 1 else pending[0]
+            rows = [(key, int(n), False) for key, n in counts.nlargest(k).items()]
         rows.append((None, int(total), True))
         yield pd.DataFrame(rows, columns=["key", "n", "is_total"])
     return summarize

@@ -39,11 +39,12 @@ class LineIngest:
         previous = self.carry(before=batch_id)
         fresh = feeds.distinct_chunks(chunks).join(
             previous.select(*feeds.CONNECTION, F.col("seq").alias("_done")), feeds.CONNECTION, "left",
-        ).where(F.col("_done").isNull() | (F.col("seq") > F.col("_done"))).drop("_done")
+        ).where(F.col("_done").isNull() | (F.col("seq") > F.col("_done"))).drop("_done").persist()
         lines, carry = feeds.assemble_lines(fresh, previous)
         lines_dir = f"{self.root}/lines/batch={batch_id}"
         lines.write.mode("overwrite").parquet(lines_dir)
         carry.write.mode("overwrite").parquet(f"{self.root}/carry/batch={batch_id}")
+        fresh.unpersist()
         return self.spark.read.schema(LINES_SCHEMA).parquet(lines_dir)
 
     def lines(self) -> DataFrame:

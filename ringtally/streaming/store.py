@@ -119,9 +119,11 @@ class SnapshotStore:
         spark = self.spark
         started = time.monotonic()
         previous = self.snapshot(self.latest_before(batch_id))
+        # The batch's deltas are computed once: every action below reads the cache
+        # instead of running the micro-batch plan (and its stateful steps) again.
+        deltas = deltas.persist()
         held = deltas.join(F.broadcast(self.quarantined_keys()), "key", "left_semi")
         mergeable = deltas.join(F.broadcast(self.quarantined_keys()), "key", "left_anti")
-        mergeable = mergeable.persist()
         stats = mergeable.agg(F.count(F.lit(1)).alias("keys"), F.sum("delta").alias("messages")).first()
         keys, messages = int(stats["keys"]), int(stats["messages"] or 0)
         if keys <= BROADCAST_DELTA_KEYS:
@@ -140,7 +142,7 @@ class SnapshotStore:
         merged.write.mode("overwrite").parquet(self._dir("snapshots", batch_id))
         write_ms = int((time.monotonic() - started) * 1000)
         held.write.mode("overwrite").parquet(self._dir("quarantine", batch_id))
-        mergeable.unpersist()
+        deltas.unpersist()
         spark.createDataFrame(
             [(batch_id, "merge", keys, messages, merge_ms), (batch_id, "write", keys, messages, write_ms)],
             "batch_id bigint, stage string, records bigint, messages bigint, elapsed_ms bigint",
