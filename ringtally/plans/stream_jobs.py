@@ -34,43 +34,66 @@ def routed_running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.totals()
 
 
-def _stage_in_landing_order(spark: SparkSession, tables_dir: str, folder: str, slices: int) -> None:
-    """Copy the plain topic's records into ``slices`` files written one after another in landing order."""
+def _data_files(spark: SparkSession, folder: str) -> int:
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return 0
+    return sum(1 for st in fs.listStatus(path) if st.getPath().getName().endswith(".parquet"))
+
+
+def stage_landing_slices(spark: SparkSession, tables_dir: str, folder: str, slices: int) -> int:
+    """Copy the plain topic's records into ``folder`` as ``slices`` landing-time slices.
+
+    Slices are written one after another (each with the write's normal
+    parallelism), so every file of a slice is older than every file of the
+    next. Returns the largest number of files any slice wrote: reading that
+    many files per trigger keeps the stream in landing order.
+    """
     plain = read_table(spark, tables_dir, "topic_records").where(F.col("topic") == PLAIN_TOPIC)
     bounds = plain.agg(F.min(F.unix_micros("landed_at")).alias("lo"),
                        F.max(F.unix_micros("landed_at")).alias("hi")).first()
+    if bounds["lo"] is None:
+        spark.createDataFrame([], TOPIC_RECORDS).write.mode("append").parquet(folder)
+        return 1
     lo, hi = int(bounds["lo"]), int(bounds["hi"]) + 1
     step = max(1, -(-(hi - lo) // slices))
+    widest, before = 1, _data_files(spark, folder)
     for i in range(slices):
-        part = plain.where((F.unix_micros("landed_at") >= lo + i * step) & (F.unix_micros("landed_at") < lo + (i + 1) * step))
-        part.coalesce(1).write.mode("append").parquet(folder)
+        micros = F.unix_micros("landed_at")
+        part = plain.where((micros >= lo + i * step) & (micros < lo + (i + 1) * step))
+        part.write.mode("append").parquet(folder)
+        after = _data_files(spark, folder)
+        widest, before = max(widest, after - before), after
+    return widest
 
 
 def restart_replay_check(spark: SparkSession, tables_dir: str, slices: int = 4) -> DataFrame:
     """Run the plain job, stop, restart, replay its last batch and add an empty batch.
 
-    The plain topic's records are laid out as several files in landing order
-    so the job runs several micro-batches (one file per trigger). Replaying the
+    The plain topic's records are laid out as several landing-time slices so
+    the job runs several micro-batches (about one slice per trigger). Replaying the
     last batch removes that batch's commit mark from the job's own checkpoint,
     so the engine runs the same batch id again on restart.
     """
     root = new_run_dir(spark, "restart-replay")
     source = f"{root}/input"
-    _stage_in_landing_order(spark, tables_dir, source, slices)
-    job = _run_plain_from(spark, tables_dir, root, source)
+    per_trigger = stage_landing_slices(spark, tables_dir, source, slices)
+    job = _run_plain_from(spark, tables_dir, root, source, per_trigger)
     first_batch = job.store.latest()
     total_first = job.totals().withColumnRenamed("total", "total_first")
     total_first.write.mode("overwrite").parquet(f"{root}/total_first")
-    _run_plain_from(spark, tables_dir, root, source)
+    _run_plain_from(spark, tables_dir, root, source, per_trigger)
     commits = f"{root}/checkpoint/commits"
     jvm = spark._jvm
     commit = jvm.org.apache.hadoop.fs.Path(f"{commits}/{first_batch}")
     fs = commit.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.exists(commit):
         fs.delete(commit, False)
-    _run_plain_from(spark, tables_dir, root, source)
+    _run_plain_from(spark, tables_dir, root, source, per_trigger)
     spark.createDataFrame([], TOPIC_RECORDS).coalesce(1).write.mode("append").parquet(source)
-    job = _run_plain_from(spark, tables_dir, root, source)
+    job = _run_plain_from(spark, tables_dir, root, source, per_trigger)
     after = job.totals().withColumnRenamed("total", "total_after")
     first_read = spark.read.parquet(f"{root}/total_first")
     return first_read.join(after, "key", "full").select(
@@ -78,11 +101,12 @@ def restart_replay_check(spark: SparkSession, tables_dir: str, slices: int = 4)
         F.coalesce(F.col("total_first") == F.col("total_after"), F.lit(False)).alias("same"))
 
 
-def _run_plain_from(spark: SparkSession, tables_dir: str, root: str, source: str) -> RC.RunningCounts:
+def _run_plain_from(spark: SparkSession, tables_dir: str, root: str, source: str,
+                    files_per_trigger: int) -> RC.RunningCounts:
     store = RC.SnapshotStore(spark, f"{root}/store")
     if not store.seeded():
         store.seed(read_table(spark, tables_dir, "counter_store"))
-    stream = stream_folder(spark, source, TOPIC_RECORDS, max_files_per_trigger=1)
+    stream = stream_folder(spark, source, TOPIC_RECORDS, max_files_per_trigger=files_per_trigger)
     query = RC.start_running_counts(RC.keyed_message_stream(stream, [PLAIN_TOPIC]), store,
                                     f"{root}/checkpoint", {"availableNow": True})
     RC.run_to_end(query)

@@ -74,8 +74,8 @@ def test_line_stream_scan_keeps_empty_lines(spark):
 
 def test_micro_batch_counts_stream(spark, small):
     root = new_run_dir(spark, "micro-batches")
-    J._stage_in_landing_order(spark, small, f"{root}/input", 3)
-    stream = stream_folder(spark, f"{root}/input", TOPIC_RECORDS, max_files_per_trigger=1)
+    per_trigger = J.stage_landing_slices(spark, small, f"{root}/input", 3)
+    stream = stream_folder(spark, f"{root}/input", TOPIC_RECORDS, max_files_per_trigger=per_trigger)
     RC.run_to_end(RC.start_micro_batch_counts(RC.keyed_message_stream(stream, [PLAIN_TOPIC]), f"{root}/out",
                                               f"{root}/checkpoint", {"availableNow": True}))
     per_batch = spark.read.schema("key string, delta bigint, batch int").parquet(f"{root}/out")

@@ -15,16 +15,14 @@ from ringtally.streaming.store import SnapshotStore
 
 
 def stage(spark, small, folder, slices):
-    plain = read_table(spark, small, "topic_records").where(F.col("topic") == PLAIN_TOPIC)
-    J._stage_in_landing_order(spark, small, folder, slices)
-    return plain
+    return J.stage_landing_slices(spark, small, folder, slices)
 
 
-def run_plain(spark, small, root, source):
+def run_plain(spark, small, root, source, per_trigger=1):
     store = SnapshotStore(spark, f"{root}/store")
     if not store.seeded():
         store.seed(read_table(spark, small, "counter_store"))
-    stream = stream_folder(spark, source, TOPIC_RECORDS, max_files_per_trigger=1)
+    stream = stream_folder(spark, source, TOPIC_RECORDS, max_files_per_trigger=per_trigger)
     RC.run_to_end(RC.start_running_counts(RC.keyed_message_stream(stream, [PLAIN_TOPIC]), store,
                                           f"{root}/checkpoint", {"availableNow": True}))
     return store
@@ -38,8 +36,8 @@ def test_batch_division_does_not_change_totals(spark, small):
     want = totals(S.final_totals(spark, small))
     for slices in (1, 3, 6):
         root = new_run_dir(spark, f"division-{slices}")
-        stage(spark, small, f"{root}/input", slices)
-        store = run_plain(spark, small, root, f"{root}/input")
+        per_trigger = stage(spark, small, f"{root}/input", slices)
+        store = run_plain(spark, small, root, f"{root}/input", per_trigger)
         assert totals(store.snapshot()) == want
         merges = store.metrics().where("stage = 'merge'")
         # A no-data batch may follow the last file (the watermark advances); it merges nothing.
@@ -93,8 +91,8 @@ def test_watermark_replay_marks_late_records(spark):
 def test_side_output_stream(spark, small):
     root = new_run_dir(spark, "side-output")
     source = f"{root}/input"
-    stage(spark, small, source, 4)
-    stream = stream_folder(spark, source, TOPIC_RECORDS, max_files_per_trigger=1)
+    per_trigger = stage(spark, small, source, 4)
+    stream = stream_folder(spark, source, TOPIC_RECORDS, max_files_per_trigger=per_trigger)
     q = EW.start_with_side_output(stream, PLAIN_TOPIC, f"{root}/counts", f"{root}/late", f"{root}/checkpoint")
     RC.run_to_end(q)
     counts = spark.read.parquet(f"{root}/counts").agg(F.sum("messages")).first()[0]
