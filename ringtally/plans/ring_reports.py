@@ -106,7 +106,7 @@ def _owned_counts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
 
 def host_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plain-topic messages and distinct keys per owning host; every ring host listed."""
-    owned, _counts = _owned_counts(spark, tables_dir)
+    owned, _ = _owned_counts(spark, tables_dir)
     per_host = owned.groupBy("host").agg(F.sum("delta").alias("messages"), F.count(F.lit(1)).alias("distinct_keys"))
     hosts = _ring_hosts(ring(spark, tables_dir))
     joined = hosts.join(per_host, "host", "left")

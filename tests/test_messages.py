@@ -1,7 +1,6 @@
 """Decoding, sink shaping, the seeded workload and routed publishing."""
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ringtally.operators import messages as M
