@@ -33,16 +33,29 @@ def topic_publish(messages: DataFrame, folder: str, topic: str, fmt: str = "parq
     rows.withColumn("topic", F.lit(topic)).write.mode("append").partitionBy("topic").parquet(folder)
 
 
-def publish_routed(spark: SparkSession, placed: DataFrame, folder: str) -> DataFrame:
+def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, **options) -> None:
+    """Send (key, value, topic) rows to Kafka; each row goes to the topic it names."""
+    writer = (messages.select(F.col("key").cast("string"), F.col("value").cast("string"), "topic")
+              .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers))
+    for k, v in options.items():
+        writer = writer.option(k, v)
+    writer.save()
+
+
+def publish_routed(spark: SparkSession, placed: DataFrame, folder: str,
+                   bootstrap_servers: str | None = None) -> DataFrame:
     """Append owned messages to their host topics; keep ownerless rows apart.
 
-    Returns the published rows read back with an explicit schema (digit-only
-    topic folder names are kept as text).
+    With ``bootstrap_servers`` the owned messages also go to Kafka. Returns the
+    published rows read back with an explicit schema (digit-only topic folder
+    names are kept as text).
     """
     accepted = placed.where(F.col("host").isNotNull())
     rejected = placed.where(F.col("host").isNull())
     accepted.write.mode("append").partitionBy("topic").parquet(f"{folder}/topics")
     rejected.write.mode("append").parquet(f"{folder}/rejected")
+    if bootstrap_servers:
+        publish_to_kafka(spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{folder}/topics"), bootstrap_servers)
     published = spark.read.schema(T.StructType(
         [f for f in PUBLISHED_SCHEMA.fields if f.name != "topic"] + [PUBLISHED_SCHEMA["topic"]]
     )).parquet(f"{folder}/topics")

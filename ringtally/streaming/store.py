@@ -126,7 +126,11 @@ class SnapshotStore:
         mergeable = deltas.join(F.broadcast(self.quarantined_keys()), "key", "left_anti")
         stats = mergeable.agg(F.count(F.lit(1)).alias("keys"), F.sum("delta").alias("messages")).first()
         keys, messages = int(stats["keys"]), int(stats["messages"] or 0)
-        if keys <= BROADCAST_DELTA_KEYS:
+        if keys == 0:
+            # Nothing to merge (for instance a batch run only to advance the
+            # watermark): the previous snapshot stays the newest one.
+            merged = None
+        elif keys <= BROADCAST_DELTA_KEYS:
             small = F.broadcast(mergeable)
             touched = previous.join(small, "key", "left_semi").select("key")
             updated = previous.join(small, "key", "left").select(
@@ -139,7 +143,8 @@ class SnapshotStore:
                 "key", (F.coalesce("total", F.lit(0)) + F.coalesce("delta", F.lit(0))).alias("total"))
         merge_ms = int((time.monotonic() - started) * 1000)
         started = time.monotonic()
-        merged.write.mode("overwrite").parquet(self._dir("snapshots", batch_id))
+        if merged is not None:
+            merged.write.mode("overwrite").parquet(self._dir("snapshots", batch_id))
         write_ms = int((time.monotonic() - started) * 1000)
         held.write.mode("overwrite").parquet(self._dir("quarantine", batch_id))
         deltas.unpersist()
