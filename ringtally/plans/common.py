@@ -52,43 +52,37 @@ def nearest_rank(values: DataFrame, groups: list[str], value: str,
     """Exact nearest-rank percentiles per group, without sorting a group in one task.
 
     The nearest-rank p-percentile is the smallest value with at least p of the
-    group's values at or below it. Values are first counted per distinct value
-    and per coarse bucket (value >> ``coarse_shift``); a window over the coarse
-    buckets finds the bucket holding each target rank, and a second window
-    over the distinct values inside only those buckets finds the value. Both
-    windows see bounded rows (buckets, then values of one bucket), whatever the
-    number of rows in a group.
+    group's values at or below it. Values are counted per distinct value, then
+    per coarse bucket (value >> ``coarse_shift``); a window over the coarse
+    buckets finds the bucket holding each target rank, and a second window runs
+    over the distinct values of only those buckets. Both windows see bounded
+    rows (buckets of a group, then values of one bucket), whatever the number
+    of rows in a group.
 
     Returns one row per group with one BIGINT column per name in ``probs``
     plus ``n`` (values counted) and ``max_value``.
     """
     hist = values.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
     hist = hist.withColumn("_bucket", F.shiftright(F.col(value), coarse_shift))
-    coarse = hist.groupBy(*groups, "_bucket").agg(F.sum("_c").alias("_bc"))
+    coarse = hist.groupBy(*groups, "_bucket").agg(F.sum("_c").alias("_bc"), F.max(value).alias("_bmax"))
     wg = Window.partitionBy(*groups).orderBy("_bucket")
+    upto = F.sum("_bc").over(wg.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    whole = Window.partitionBy(*groups)
     coarse = coarse.select(
-        *groups, "_bucket",
-        (F.sum("_bc").over(wg.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_bc")).alias("_before"),
-        (F.sum("_bc").over(wg.rowsBetween(Window.unboundedPreceding, Window.currentRow))).alias("_upto"),
-        F.sum("_bc").over(Window.partitionBy(*groups)).alias("_n"),
-    )
+        *groups, "_bucket", (upto - F.col("_bc")).alias("_before"), upto.alias("_upto"),
+        F.sum("_bc").over(whole).alias("n"), F.max("_bmax").over(whole).alias("max_value"))
     targets = F.array(*[
         F.struct(F.lit(name).alias("name"),
-                 F.greatest(F.lit(1), F.ceil(F.lit(p) * F.col("_n"))).cast("bigint").alias("rank"))
+                 F.greatest(F.lit(1), F.ceil(F.lit(p) * F.col("n"))).cast("bigint").alias("rank"))
         for name, p in probs.items()
     ])
-    wanted = (coarse.select(*groups, "_bucket", "_before", "_upto", "_n", F.explode(targets).alias("_t"))
+    wanted = (coarse.select(*groups, "_bucket", "_before", "_upto", "n", "max_value", F.explode(targets).alias("_t"))
               .where((F.col("_t.rank") > F.col("_before")) & (F.col("_t.rank") <= F.col("_upto")))
-              .select(*groups, "_bucket", "_before", "_n", F.col("_t.name").alias("_name"),
-                      F.col("_t.rank").alias("_rank")))
-    cells = hist.join(wanted.select(*groups, "_bucket").distinct(), [*groups, "_bucket"], "left_semi")
-    wv = Window.partitionBy(*groups, "_bucket").orderBy(value)
-    cells = cells.select(
-        *groups, "_bucket", value,
-        F.sum("_c").over(wv.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"))
-    picked = (wanted.join(cells, [*groups, "_bucket"])
-              .where(F.col("_before") + F.col("_cum") >= F.col("_rank"))
-              .groupBy(*groups, "_name").agg(F.min(value).alias("_v")))
-    wide = picked.groupBy(*groups).pivot("_name", list(probs)).agg(F.first("_v"))
-    extremes = hist.groupBy(*groups).agg(F.sum("_c").alias("n"), F.max(value).alias("max_value"))
-    return extremes.join(wide, groups, "left")
+              .select(*groups, "_bucket", "_before", "n", "max_value",
+                      F.col("_t.name").alias("_name"), F.col("_t.rank").alias("_rank")))
+    cells = hist.join(wanted, [*groups, "_bucket"])
+    wv = Window.partitionBy(*groups, "_bucket", "_name").orderBy(value)
+    cum = F.sum("_c").over(wv.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cells = cells.withColumn("_hit", F.col("_before") + cum >= F.col("_rank"))
+    picks = [F.min(F.when(F.col("_hit") & (F.col("_name") == name), F.col(value))).alias(name) for name in probs]
+    return cells.groupBy(*groups).agg(F.max("n").alias("n"), F.max("max_value").alias("max_value"), *picks)
