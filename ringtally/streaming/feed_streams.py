@@ -1,8 +1,8 @@
 """Socket-feed chunks as a stream: incremental line assembly and keyed line counts.
 
 Each micro-batch joins its chunks to the previous batch's carry (open line
-tails per connection), writes the lines it completes, and writes the new carry,
-all under the batch id: a replayed batch rewrites the same files. Chunks of a
+tails per connection) and writes the lines it completes together with the new
+carry, under the batch id: a replayed batch rewrites the same files. Chunks of a
 connection are expected in seq order across batches (any order within one);
 a chunk at or below the carry's seq was already processed and is skipped, so
 a chunk received twice is never split twice.
@@ -15,45 +15,72 @@ from pyspark.sql import functions as F
 
 from ringtally.sources import feeds
 from ringtally.streaming.running_counts import run_to_end
-from ringtally.streaming.store import SnapshotStore, list_batches
+from ringtally.streaming.store import SnapshotStore, list_batches, path_exists
 
 LINES_SCHEMA = "feed string, connection int, line_no bigint, line_bytes binary, terminated boolean"
 
+# Lines and carry of one batch are written together, as one output split by kind,
+# so the assembly runs once per batch (shared steps are reused inside one plan).
+PACKED_SCHEMA = ("feed string, connection int, line_no bigint, bytes binary, terminated boolean, "
+                 "seq int, last_byte binary")
+
 
 class LineIngest:
-    """Folders of one line-ingest run: lines per batch and carry per batch."""
+    """Folders of one line-ingest run: ``out/batch=<b>/kind=line|carry``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
+    def _batches(self, before: int | None = None) -> list[int]:
+        done = list_batches(self.spark, f"{self.root}/out")
+        return [b for b in done if before is None or b < before]
+
+    def _part(self, batch_id: int, kind: str) -> DataFrame | None:
+        path = f"{self.root}/out/batch={batch_id}/kind={kind}"
+        if not path_exists(self.spark, path):
+            return None
+        return self.spark.read.schema(PACKED_SCHEMA).parquet(path)
+
     def carry(self, before: int | None = None) -> DataFrame:
-        done = list_batches(self.spark, f"{self.root}/carry")
-        if before is not None:
-            done = [b for b in done if b < before]
-        if not done:
+        done = self._batches(before)
+        part = self._part(done[-1], "carry") if done else None
+        if part is None:
             return feeds.empty_carry(self.spark)
-        return self.spark.read.schema(feeds.CARRY_SCHEMA).parquet(f"{self.root}/carry/batch={done[-1]}")
+        return part.select(*feeds.CONNECTION, "seq", "last_byte", "line_no", F.col("bytes").alias("open_bytes"))
+
+    def completed(self, batch_id: int) -> DataFrame:
+        part = self._part(batch_id, "line")
+        if part is None:
+            return self.spark.createDataFrame([], LINES_SCHEMA)
+        return part.select(*feeds.CONNECTION, "line_no", F.col("bytes").alias("line_bytes"), "terminated")
 
     def ingest(self, chunks: DataFrame, batch_id: int) -> DataFrame:
         """Process one batch of chunks; returns the lines it completed (as written)."""
         previous = self.carry(before=batch_id)
         fresh = feeds.distinct_chunks(chunks).join(
             previous.select(*feeds.CONNECTION, F.col("seq").alias("_done")), feeds.CONNECTION, "left",
-        ).where(F.col("_done").isNull() | (F.col("seq") > F.col("_done"))).drop("_done").persist()
+        ).where(F.col("_done").isNull() | (F.col("seq") > F.col("_done"))).drop("_done")
         lines, carry = feeds.assemble_lines(fresh, previous)
-        lines_dir = f"{self.root}/lines/batch={batch_id}"
-        lines.write.mode("overwrite").parquet(lines_dir)
-        carry.write.mode("overwrite").parquet(f"{self.root}/carry/batch={batch_id}")
-        fresh.unpersist()
-        return self.spark.read.schema(LINES_SCHEMA).parquet(lines_dir)
+        packed = lines.select(
+            *feeds.CONNECTION, "line_no", F.col("line_bytes").alias("bytes"), "terminated",
+            F.lit(None).cast("int").alias("seq"), F.lit(None).cast("binary").alias("last_byte"),
+            F.lit("line").alias("kind"),
+        ).unionByName(carry.select(
+            *feeds.CONNECTION, "line_no", F.col("open_bytes").alias("bytes"),
+            F.lit(None).cast("boolean").alias("terminated"), "seq", "last_byte", F.lit("carry").alias("kind")))
+        packed.write.mode("overwrite").partitionBy("kind").parquet(f"{self.root}/out/batch={batch_id}")
+        return self.completed(batch_id)
 
     def lines(self) -> DataFrame:
         """Every line so far: completed lines plus open tails as unterminated lines."""
-        done = list_batches(self.spark, f"{self.root}/carry")
+        done = self._batches()
         if not done:
             return feeds.decode_lines(self.spark.createDataFrame([], LINES_SCHEMA))
-        paths = [f"{self.root}/lines/batch={b}" for b in done]
-        completed = self.spark.read.schema(LINES_SCHEMA).parquet(*paths)
+        # Batches complete in order, so every batch up to the last complete one
+        # is whole; the folder layout lets the read prune to kind=line.
+        packed = self.spark.read.schema(PACKED_SCHEMA + ", batch int, kind string").parquet(f"{self.root}/out")
+        completed = packed.where((F.col("kind") == "line") & (F.col("batch") <= done[-1])).select(
+            *feeds.CONNECTION, "line_no", F.col("bytes").alias("line_bytes"), "terminated")
         return feeds.decode_lines(completed.unionByName(feeds.close_carry(self.carry())))
 
 

@@ -109,3 +109,25 @@ def test_streamed_feed_totals_equal_batch_totals(spark, small):
 def test_read_schema_keeps_digit_topics_as_text(spark, small):
     df = read_table(spark, small, "topic_records")
     assert dict(df.dtypes)["topic"] == "string"
+
+
+def test_feed_stream_over_several_batches_equals_one_pass(spark, small):
+    from ringtally.plans.feed_reports import lines_of
+    from ringtally.sources.tables import FEED_CHUNKS
+    from ringtally.streaming import feed_streams as FS
+    root = new_run_dir(spark, "feed-batches")
+    chunks = read_table(spark, small, "feed_chunks")
+    bounds = chunks.agg(F.min(F.unix_micros("received_at")).alias("lo"),
+                        F.max(F.unix_micros("received_at")).alias("hi")).first()
+    lo, hi = bounds["lo"], bounds["hi"] + 1
+    step = -(-(hi - lo) // 3)
+    for i in range(3):
+        micros = F.unix_micros("received_at")
+        chunks.where((micros >= lo + i * step) & (micros < lo + (i + 1) * step)).coalesce(1).write.mode(
+            "append").parquet(f"{root}/input")
+    stream = stream_folder(spark, f"{root}/input", FEED_CHUNKS, max_files_per_trigger=1)
+    ingest = FS.run_line_ingest(spark, stream, f"{root}/run")
+    assert len(ingest._batches()) >= 3
+    got = sorted(ingest.lines().select("feed", "connection", "line_no", "line").collect())
+    want = sorted(lines_of(spark, small).select("feed", "connection", "line_no", "line").collect())
+    assert got == want
