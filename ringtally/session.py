@@ -75,8 +75,9 @@ def ship_package(spark: SparkSession | None = None) -> None:
     """Make this package importable by Python workers (once per context).
 
     Jobs with Python steps (the token hash, loose keys, feed line splitting)
-    call this; it zips the package and hands it to ``SparkContext.addPyFile``,
-    the same as ``spark-submit --py-files``.
+    call this. The package is zipped in memory, written under the shared work
+    root through the Hadoop file system, and handed to
+    ``SparkContext.addPyFile``, the same as ``spark-submit --py-files``.
     """
     import io
     import os
@@ -97,8 +98,13 @@ def ship_package(spark: SparkSession | None = None) -> None:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    fd, path = tempfile.mkstemp(prefix="ringtally-", suffix=".zip")
-    with os.fdopen(fd, "wb") as fh:
-        fh.write(buf.getvalue())
-    sc.addPyFile(path)
+    target = f"{work_root(spark)}/code/ringtally-{uuid.uuid4().hex[:12]}.zip"
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(ident)
