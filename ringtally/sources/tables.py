@@ -85,13 +85,19 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(hpath).isDirectory())
 
 
+# Files per micro-batch by default: a large landing folder is worked through in
+# bounded batches (and streaming state is trimmed between them) instead of one.
+FILES_PER_TRIGGER = 1000
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Streaming read of one table with its declared schema.
 
-    A table stored as a folder of part files is streamed file by file; a table
-    stored as one file is streamed from its parent folder through a file-name
-    filter, because a file stream needs a folder to watch.
+    A table stored as a folder of part files is streamed file by file, at most
+    ``max_files_per_trigger`` per micro-batch; a table stored as one file is
+    streamed from its parent folder through a file-name filter, because a file
+    stream needs a folder to watch.
     """
     path = table_path(tables_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])

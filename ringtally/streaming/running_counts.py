@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ringtally.operators.messages import MESSAGE_ID, PLAIN_TOPIC
 from ringtally.operators.ring import host_topic_list
-from ringtally.sources.tables import read_table, stream_table
+from ringtally.sources.tables import FILES_PER_TRIGGER, read_table, stream_table
 from ringtally.streaming.store import SnapshotStore
 
 DEDUP_HORIZON = "1 hour"
@@ -94,7 +94,7 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def plain_running_counts_job(spark: SparkSession, tables_dir: str, root: str,
-                             trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                             trigger: dict | None = None, max_files_per_trigger: int = FILES_PER_TRIGGER,
                              source_dir: str | None = None) -> RunningCounts:
     """Run the plain-topic job over everything available, seeded with the counter table."""
     store = SnapshotStore(spark, f"{root}/store")
