@@ -107,8 +107,7 @@ def consumer_batch_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_task = timings.groupBy("run_id", "consumer", "batch_time", "task").agg(
         F.max(F.when(F.col("stage") == "merge", F.col("elapsed_ms"))).alias("merge_ms"),
         F.max(F.when(F.col("stage") == "write", F.col("elapsed_ms"))).alias("write_ms"))
-    return per_task.groupBy("run_id", "batch_time").agg(
-        F.min("consumer").alias("consumer"),
+    return per_task.groupBy("run_id", "batch_time", "consumer").agg(
         F.count(F.lit(1)).alias("tasks"),
         F.max("merge_ms").alias("merge_max_ms"),
         F.max("write_ms").alias("write_max_ms"),

@@ -23,7 +23,7 @@ from __future__ import annotations
 import re
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -32,15 +32,15 @@ from ringtally.functions.text import utf8_text_replacing
 from ringtally.session import ship_package
 
 CONNECTION = ["feed", "connection"]
-CR = bytes([13])
-LF = bytes([10])
+CR = 13
+LF = 10
 _LINE_END = re.compile(rb"\r\n|\r|\n")
 
 CARRY_SCHEMA = T.StructType([
     T.StructField("feed", T.StringType()),
     T.StructField("connection", T.IntegerType()),
     T.StructField("seq", T.IntegerType()),
-    T.StructField("last_byte", T.BinaryType()),
+    T.StructField("last_byte", T.IntegerType()),
     T.StructField("line_no", T.LongType()),
     T.StructField("open_bytes", T.BinaryType()),
 ])
@@ -48,7 +48,7 @@ CARRY_SCHEMA = T.StructType([
 
 def split_pieces(payload: bytes, skip_lf: bool) -> list[bytes]:
     """Pieces of one chunk between its line ends; the empty tail after a final line end is dropped."""
-    if skip_lf and payload[:1] == LF:
+    if skip_lf and payload[:1] == bytes([LF]):
         payload = payload[1:]
     pieces = _LINE_END.split(payload)
     if pieces and pieces[-1] == b"":
@@ -70,6 +70,11 @@ def empty_carry(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], CARRY_SCHEMA)
 
 
+def _byte_value(one_byte: Column) -> Column:
+    """A one-byte binary as an INT 0..255 (fixed width, so aggregates stay hash-based)."""
+    return F.conv(F.hex(one_byte), 16, 10).cast("int")
+
+
 def _chunk_metadata(chunks: DataFrame, carry: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
     """Per chunk: skip_lf, fresh, start_line, n_ends; per connection: what the carry needs.
 
@@ -84,8 +89,8 @@ def _chunk_metadata(chunks: DataFrame, carry: DataFrame, block_size: int) -> tup
     chunk = chunks.select(
         *CONNECTION, "seq",
         F.floor(F.col("seq") / block_size).cast("long").alias("block"),
-        F.substring("payload", 1, 1).alias("first_byte"),
-        F.substring("payload", -1, 1).alias("last_byte"),
+        _byte_value(F.substring("payload", 1, 1)).alias("first_byte"),
+        _byte_value(F.substring("payload", -1, 1)).alias("last_byte"),
         F.regexp_count(payload_str, F.lit(r"\r\n|\r|\n")).cast("long").alias("raw_ends"))
     wb = Window.partitionBy(*CONNECTION, "block").orderBy("seq")
     prev_in_block = F.lag("last_byte").over(wb)
@@ -102,7 +107,7 @@ def _chunk_metadata(chunks: DataFrame, carry: DataFrame, block_size: int) -> tup
         (F.sum("raw_ends") - F.sum(F.col("local_skip").cast("long"))).alias("ends_unless_skip"),
     ).withColumn("carry_line", F.lit(None).cast("long"))
     carried = carry.select(
-        *CONNECTION, F.lit(-1).cast("long").alias("block"), F.lit(None).cast("binary").alias("first_byte"),
+        *CONNECTION, F.lit(-1).cast("long").alias("block"), F.lit(None).cast("int").alias("first_byte"),
         "last_byte", F.col("seq").alias("max_seq"), F.lit(0).cast("long").alias("ends_unless_skip"),
         F.col("line_no").alias("carry_line"))
     wt = Window.partitionBy(*CONNECTION).orderBy("block")

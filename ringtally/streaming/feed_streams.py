@@ -22,7 +22,7 @@ LINES_SCHEMA = "feed string, connection int, line_no bigint, line_bytes binary,
 # Lines and carry of one batch are written together, as one output split by kind,
 # so the assembly runs once per batch (shared steps are reused inside one plan).
 PACKED_SCHEMA = ("feed string, connection int, line_no bigint, bytes binary, terminated boolean, "
-                 "seq int, last_byte binary")
+                 "seq int, last_byte int")
 
 
 class LineIngest:
@@ -63,7 +63,7 @@ class LineIngest:
         lines, carry = feeds.assemble_lines(fresh, previous)
         packed = lines.select(
             *feeds.CONNECTION, "line_no", F.col("line_bytes").alias("bytes"), "terminated",
-            F.lit(None).cast("int").alias("seq"), F.lit(None).cast("binary").alias("last_byte"),
+            F.lit(None).cast("int").alias("seq"), F.lit(None).cast("int").alias("last_byte"),
             F.lit("line").alias("kind"),
         ).unionByName(carry.select(
             *feeds.CONNECTION, "line_no", F.col("open_bytes").alias("bytes"),
