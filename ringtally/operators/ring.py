@@ -24,9 +24,11 @@ LONG_MIN = -(2 ** 63)
 LONG_MAX = 2 ** 63 - 1
 TOKEN_SPACE = 2 ** 64
 
-# Largest ring (in tokens) that is broadcast to every task; larger rings fall
-# back to a shuffled equi-join on the token bin.
-BROADCAST_RING_LIMIT = 2_000_000
+# Largest ring (in tokens) whose derived tables are broadcast to every task:
+# the binned ranges are about tokens + 2 x tokens bins rows of ~40 bytes, so
+# this bound keeps a broadcast near 25 MB. Larger rings fall back to a shuffled
+# equi-join on the token bin (and on range_id for replicas).
+BROADCAST_RING_LIMIT = 200_000
 
 
 def _ordered_ring() -> Window:
@@ -79,8 +81,9 @@ def ring_shape(ring: DataFrame) -> RingShape:
     return RingShape(tokens=int(row["tokens"]), hosts=int(row["hosts"]))
 
 
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_RING_LIMIT else df
+def _maybe_broadcast(df: DataFrame, shape: RingShape) -> DataFrame:
+    """Broadcast a ring-derived table only when the counted ring is within the bound."""
+    return F.broadcast(df) if shape.tokens <= BROADCAST_RING_LIMIT else df
 
 
 def _interval_bins(ranges: DataFrame, shape: RingShape, coverage: str) -> DataFrame:
@@ -130,7 +133,7 @@ def token_owner_join(df: DataFrame, ring: DataFrame, token_col: str = "token",
     """
     shape = shape or ring_shape(ring)
     bins = _interval_bins(ring_ranges(ring), shape, coverage)
-    side = _maybe_broadcast(bins, shape.tokens * 4)
+    side = _maybe_broadcast(bins, shape)
     probe = df.withColumn("_token_bin", F.shiftright(F.col(token_col), shape.bin_shift))
     joined = probe.join(
         side,
@@ -155,7 +158,7 @@ def range_replicas(ring: DataFrame, rf: int = 3, shape: RingShape | None = None)
     shape = shape or ring_shape(ring)
     n, want = shape.tokens, min(rf, shape.hosts)
     positions = _maybe_broadcast(
-        ring_ranges(ring).select(F.col("range_id").alias("pos"), F.col("host").alias("replica")), n)
+        ring_ranges(ring).select(F.col("range_id").alias("pos"), F.col("host").alias("replica")), shape)
     pending = ring_ranges(ring).select("range_id")
     found: DataFrame | None = None
     window = min(n, max(2 * rf, 8))
@@ -187,7 +190,7 @@ def token_replica_join(df: DataFrame, ring: DataFrame, token_col: str = "token",
     """Each row once per replica of the range holding its token."""
     shape = shape or ring_shape(ring)
     owned = token_owner_join(df, ring, token_col, "full", shape).drop("host")
-    replicas = _maybe_broadcast(range_replicas(ring, rf, shape), shape.tokens * rf)
+    replicas = _maybe_broadcast(range_replicas(ring, rf, shape), shape)
     return owned.join(replicas, "range_id")
 
 

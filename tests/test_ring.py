@@ -202,3 +202,27 @@ def test_key_token_column_keeps_nulls_and_long_keys(spark):
     assert got["0"] == 3083240331115144064
     assert got["x" * 205] == brute.token("x" * 205)
     assert got[""] == brute.token("")
+
+
+def test_large_ring_path_without_broadcast(spark, monkeypatch):
+    # A bound of one token forces the shuffled join used for very large rings.
+    probe_tokens = [-200, -100, -75, -50, -1, 25, 50, 75, 100, 200, LONG_MIN, LONG_MAX]
+    expected = owners(spark, TINY, probe_tokens)
+    reps = {(r.range_id, r.replica_rank): r.replica for r in R.range_replicas(ring_df(spark, TINY), 3).collect()}
+    monkeypatch.setattr(R, "BROADCAST_RING_LIMIT", 1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        probe = spark.createDataFrame([(t,) for t in probe_tokens], "token bigint")
+        joined = R.token_owner_join(probe, ring_df(spark, TINY))
+        assert "BroadcastHashJoin" not in plan_text(joined)
+        assert {r.token: r.host for r in joined.collect()} == expected
+        got = {(r.range_id, r.replica_rank): r.replica for r in R.range_replicas(ring_df(spark, TINY), 3).collect()}
+        assert got == reps
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def plan_text(df):
+    return df._jdf.queryExecution().executedPlan().toString()
