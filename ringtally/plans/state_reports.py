@@ -12,6 +12,8 @@ batch is its valid stored total plus its messages up to that batch.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -309,11 +311,13 @@ AS_OF = "2026-03-05 00:00:00"
 
 
 def state_as_of(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Counter totals counting only messages first landed before ``as_of`` (UTC)."""
+    """Counter totals counting only messages first landed before ``as_of`` (UTC, whatever the session zone)."""
     msgs = records(spark, tables_dir).where((F.col("topic") == PLAIN_TOPIC) & F.col("key").isNotNull())
     firsts = msgs.groupBy("topic", "partition", "offset", F.col("key").cast("string").alias("key")).agg(
         F.min("landed_at").alias("landed_at"))
-    counted = firsts.where(F.col("landed_at") < F.to_timestamp(F.lit(as_of)))
+    cut = dt.datetime.fromisoformat(as_of).replace(tzinfo=dt.timezone.utc)
+    cut_micros = int(cut.timestamp()) * 1_000_000 + cut.microsecond
+    counted = firsts.where(F.unix_micros("landed_at") < F.lit(cut_micros))
     return final_totals(spark, tables_dir, counted.select("key"))
 
 
