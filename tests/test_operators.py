@@ -131,3 +131,21 @@ def test_feed_stream_over_several_batches_equals_one_pass(spark, small):
     got = sorted(ingest.lines().select("feed", "connection", "line_no", "line").collect())
     want = sorted(lines_of(spark, small).select("feed", "connection", "line_no", "line").collect())
     assert got == want
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, small):
+    from ringtally.plans import state_reports as S
+    from ringtally.plans import topic_reports as T
+
+    def digest(df):
+        cols = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in df.dtypes]
+        return sorted(tuple(r) for r in df.select(*cols).collect())
+
+    jobs = (T.throughput_per_batch, T.key_sessions, S.state_as_of, J.watermarked_window_counts)
+    in_utc = [digest(job(spark, small)) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        elsewhere = [digest(job(spark, small)) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert in_utc == elsewhere

@@ -72,3 +72,32 @@ def test_lines_match_whole_stream_decode(spark, texts, block_size):
     for r in feeds.feed_lines(df, block_size).orderBy("connection", "line_no").collect():
         got.setdefault(r.connection, []).append(r.line)
     assert {c: v for c, v in got.items()} == {c: v for c, v in want.items() if v}
+
+
+batches = st.lists(st.lists(st.tuples(st.sampled_from(["a", "b", "", "01", "1", "bad"]), st.integers(1, 5)),
+                            max_size=6), min_size=1, max_size=4)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(plan=batches, replays=st.lists(st.integers(1, 3), min_size=4, max_size=4))
+def test_snapshot_store_is_exact_under_replays(spark, plan, replays):
+    from collections import Counter
+
+    from ringtally.session import new_run_dir
+    from ringtally.streaming.store import SnapshotStore
+
+    store = SnapshotStore(spark, new_run_dir(spark, "replays"))
+    store.seed(spark.createDataFrame([("a", "10", None), ("bad", "x", None)],
+                                     "counter_key string, counter_total string, written_at timestamp"))
+    want = Counter({"a": 10})
+    for batch_id, rows in enumerate(plan):
+        deltas = Counter()
+        for key, n in rows:
+            deltas[key] += n
+        df = spark.createDataFrame(list(deltas.items()) or [], "key string, delta bigint")
+        for _ in range(replays[batch_id]):
+            store.apply_batch(df, batch_id)
+        for key, n in deltas.items():
+            if key != "bad":
+                want[key] += n
+    assert {r.key: r.total for r in store.snapshot().collect()} == dict(want)
