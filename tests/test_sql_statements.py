@@ -10,7 +10,7 @@ from ringtally.plans import ring_reports as G
 from ringtally.plans import state_reports as S
 from ringtally.plans import stream_jobs as J
 from ringtally.plans import topic_reports as T
-from tests.oracle import assert_same, duckdb_result
+from tests.sql_compare import assert_same, duckdb_result
 
 CASES = {
     "top_keys": (T.top_keys, T.TOP_KEYS_SQL),
