@@ -2,10 +2,11 @@
 
 Each micro-batch joins its chunks to the previous batch's carry (open line
 tails per connection) and writes the lines it completes together with the new
-carry, under the batch id: a replayed batch rewrites the same files. Chunks of a
-connection are expected in seq order across batches (any order within one);
-a chunk at or below the carry's seq was already processed and is skipped, so
-a chunk received twice is never split twice.
+carry, under the batch id: a replayed batch rewrites the same files. Seqs of a
+connection run from 0 without gaps; a chunk that arrives before the chunks in
+front of it is parked until they arrive, and a chunk at or below the carry's
+seq was already processed and is skipped, so a chunk received twice is never
+split twice.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtally.sources import feeds
+from ringtally.sources.tables import FEED_CHUNKS
 from ringtally.streaming.running_counts import run_to_end
 from ringtally.streaming.store import SnapshotStore, list_batches, path_exists
 
@@ -54,13 +56,32 @@ class LineIngest:
             return self.spark.createDataFrame([], LINES_SCHEMA)
         return part.select(*feeds.CONNECTION, "line_no", F.col("bytes").alias("line_bytes"), "terminated")
 
+    def parked(self, before: int) -> DataFrame:
+        """Chunks held back by the last complete batch before ``before``."""
+        done = self._batches(before)
+        path = f"{self.root}/parked/batch={done[-1]}" if done else None
+        if path is None or not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], FEED_CHUNKS)
+        return self.spark.read.schema(FEED_CHUNKS).parquet(path)
+
     def ingest(self, chunks: DataFrame, batch_id: int) -> DataFrame:
-        """Process one batch of chunks; returns the lines it completed (as written)."""
+        """Process one batch of chunks; returns the lines it completed (as written).
+
+        Only each connection's chunks that continue its carry without a gap
+        are assembled; chunks past a gap (arrived early) are parked and offered
+        again with the next batch.
+        """
         previous = self.carry(before=batch_id)
-        fresh = feeds.distinct_chunks(chunks).join(
+        offered = chunks.select(*FEED_CHUNKS.names).unionByName(self.parked(before=batch_id))
+        candidates = feeds.distinct_chunks(offered).join(
             previous.select(*feeds.CONNECTION, F.col("seq").alias("_done")), feeds.CONNECTION, "left",
-        ).where(F.col("_done").isNull() | (F.col("seq") > F.col("_done"))).drop("_done")
-        lines, carry = feeds.assemble_lines(fresh, previous)
+        ).where(F.col("_done").isNull() | (F.col("seq") > F.col("_done")))
+        candidates = candidates.withColumn("_start", F.coalesce(F.col("_done") + 1, F.lit(0))).drop("_done")
+        candidates = candidates.join(_first_gaps(candidates), feeds.CONNECTION).persist()
+        ready = candidates.where(F.col("seq") < F.col("_gap")).drop("_start", "_gap")
+        held = candidates.where(F.col("seq") >= F.col("_gap")).select(*FEED_CHUNKS.names)
+        held.write.mode("overwrite").parquet(f"{self.root}/parked/batch={batch_id}")
+        lines, carry = feeds.assemble_lines(ready, previous)
         packed = lines.select(
             *feeds.CONNECTION, "line_no", F.col("line_bytes").alias("bytes"), "terminated",
             F.lit(None).cast("int").alias("seq"), F.lit(None).cast("int").alias("last_byte"),
@@ -69,6 +90,7 @@ class LineIngest:
             *feeds.CONNECTION, "line_no", F.col("open_bytes").alias("bytes"),
             F.lit(None).cast("boolean").alias("terminated"), "seq", "last_byte", F.lit("carry").alias("kind")))
         packed.write.mode("overwrite").partitionBy("kind").parquet(f"{self.root}/out/batch={batch_id}")
+        candidates.unpersist()
         return self.completed(batch_id)
 
     def lines(self) -> DataFrame:
@@ -84,6 +106,22 @@ class LineIngest:
         return feeds.decode_lines(completed.unionByName(feeds.close_carry(self.carry())))
 
 
+def _first_gaps(candidates: DataFrame) -> DataFrame:
+    """Per connection, the first seq at or after its expected start that has not arrived.
+
+    A run of present seqs ends where seq + 1 is absent (an anti-join, no
+    window); the first gap is the start itself if it is missing, else the end
+    of the first run plus one.
+    """
+    present = candidates.select(*feeds.CONNECTION, "seq", "_start").distinct()
+    following = present.select(*feeds.CONNECTION, (F.col("seq") - 1).alias("seq"))
+    run_ends = present.join(following, [*feeds.CONNECTION, "seq"], "left_anti")
+    first_end = run_ends.groupBy(*feeds.CONNECTION).agg((F.min("seq") + 1).alias("_end"))
+    lowest = present.groupBy(*feeds.CONNECTION).agg(F.min("seq").alias("_min"), F.max("_start").alias("_s"))
+    return lowest.join(first_end, feeds.CONNECTION).select(
+        *feeds.CONNECTION, F.when(F.col("_min") == F.col("_s"), F.col("_end")).otherwise(F.col("_s")).alias("_gap"))
+
+
 def keyed_line_counts(lines: DataFrame) -> DataFrame:
     """(key, delta): lines holding a tab, keyed by the text before the first tab."""
     keyed = lines.where(F.instr("line", "\t") > 0)

@@ -149,3 +149,22 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, small):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert in_utc == elsewhere
+
+
+def test_feed_stream_parks_chunks_that_arrive_early(spark):
+    from ringtally.sources import feeds
+    from ringtally.sources.tables import FEED_CHUNKS
+    from ringtally.streaming import feed_streams as FS
+    data = "k1\tv\r\nk2\tv\n\nlast".encode()
+    parts = [data[:4], data[4:9], data[9:14], data[14:]]
+    rows = [(i, "f:1", 0, i, None, bytearray(p)) for i, p in enumerate(parts)]
+    root = new_run_dir(spark, "feed-early")
+    # Files arrive as seq 2, then 0, then 3, then 1 (and 0 again).
+    for order in ([2], [0], [3], [1, 0]):
+        spark.createDataFrame([rows[i] for i in order], FEED_CHUNKS).coalesce(1).write.mode("append").parquet(
+            f"{root}/input")
+    stream = stream_folder(spark, f"{root}/input", FEED_CHUNKS, max_files_per_trigger=1)
+    ingest = FS.run_line_ingest(spark, stream, f"{root}/run")
+    got = [r.line for r in ingest.lines().orderBy("line_no").collect()]
+    want = [r.line for r in feeds.feed_lines(spark.createDataFrame(rows, FEED_CHUNKS)).orderBy("line_no").collect()]
+    assert got == want == ["k1\tv", "k2\tv", "", "last"]
