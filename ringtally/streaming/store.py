@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from ringtally.operators.state import import_counter_store
 
-# Deltas of at most this many keys are broadcast into the merge.
+# Deltas (and quarantined seed keys) of at most this many keys are broadcast
+# into the merge; larger sides are joined with a shuffle.
 BROADCAST_DELTA_KEYS = 2_000_000
 SEED_BATCH = -1
 
@@ -64,6 +65,7 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._quarantine_keys_counted: int | None = None
 
     def _dir(self, kind: str, batch_id: int) -> str:
         return f"{self.root}/{kind}/batch={batch_id}"
@@ -76,12 +78,14 @@ class SnapshotStore:
         totals, quarantine = import_counter_store(counter_store)
         totals.write.mode("overwrite").parquet(self._dir("snapshots", SEED_BATCH))
         quarantine.write.mode("overwrite").parquet(f"{self.root}/seed_quarantine")
+        self._quarantine_keys_counted = None
 
     def seed_empty(self) -> None:
         self.spark.createDataFrame([], "key string, total bigint").write.mode("overwrite").parquet(
             self._dir("snapshots", SEED_BATCH))
         self.spark.createDataFrame([], "key string, total_text string, reason string").write.mode(
             "overwrite").parquet(f"{self.root}/seed_quarantine")
+        self._quarantine_keys_counted = None
 
     def latest_before(self, batch_id: int) -> int:
         done = [b for b in list_batches(self.spark, f"{self.root}/snapshots") if b < batch_id]
@@ -100,6 +104,16 @@ class SnapshotStore:
         return self.spark.read.schema("key string, total_text string, reason string").parquet(
             f"{self.root}/seed_quarantine").select("key")
 
+    def _quarantine_side(self) -> DataFrame:
+        """The quarantined seed keys, broadcast only when counted below the limit.
+
+        The seed never changes after it is written, so it is counted once per store.
+        """
+        keys = self.quarantined_keys()
+        if self._quarantine_keys_counted is None:
+            self._quarantine_keys_counted = keys.count()
+        return F.broadcast(keys) if self._quarantine_keys_counted <= BROADCAST_DELTA_KEYS else keys
+
     def quarantine(self) -> DataFrame:
         """Every delta held back, with the batch it arrived in."""
         path = f"{self.root}/quarantine"
@@ -122,8 +136,9 @@ class SnapshotStore:
         # The batch's deltas are computed once: every action below reads the cache
         # instead of running the micro-batch plan (and its stateful steps) again.
         deltas = deltas.persist()
-        held = deltas.join(F.broadcast(self.quarantined_keys()), "key", "left_semi")
-        mergeable = deltas.join(F.broadcast(self.quarantined_keys()), "key", "left_anti")
+        quarantined = self._quarantine_side()
+        held = deltas.join(quarantined, "key", "left_semi")
+        mergeable = deltas.join(quarantined, "key", "left_anti")
         stats = mergeable.agg(F.count(F.lit(1)).alias("keys"), F.sum("delta").alias("messages")).first()
         keys, messages = int(stats["keys"]), int(stats["messages"] or 0)
         if keys == 0:

@@ -75,6 +75,28 @@ def test_quarantined_keys_are_held_back(spark):
     assert {(r.key, r.delta) for r in store.quarantine().collect()} == {("b", 5)}
 
 
+def test_shuffled_merge_equals_broadcast_merge(spark, monkeypatch):
+    """Above the broadcast limit the store joins deltas and quarantine with a shuffle; totals agree."""
+    from ringtally.streaming import store as store_module
+
+    seed = spark.createDataFrame([("a", "1", None), ("b", "x", None), ("", "7", None)],
+                                 "counter_key string, counter_total string, written_at timestamp")
+    batches = [[("a", 2), ("b", 5), ("c", 1), ("", 1)], [("a", 1), ("d", 3)], [("c", 4), ("b", 1)]]
+
+    def run(limit):
+        monkeypatch.setattr(store_module, "BROADCAST_DELTA_KEYS", limit)
+        store = SnapshotStore(spark, new_run_dir(spark, f"merge-limit-{limit}"))
+        store.seed(seed)
+        for batch_id, rows in enumerate(batches):
+            store.apply_batch(spark.createDataFrame(rows, "key string, delta bigint"), batch_id)
+        return totals(store.snapshot()), sorted((r.key, r.delta, r.batch) for r in store.quarantine().collect())
+
+    shuffled, broadcast = run(0), run(2_000_000)
+    assert shuffled == broadcast
+    assert shuffled[0] == {"a": 4, "c": 5, "": 8, "d": 3}
+    assert shuffled[1] == [("b", 1, 2), ("b", 5, 0)]
+
+
 def test_watermark_replay_marks_late_records(spark):
     t0 = dt.datetime(2026, 3, 2, 0, 0, 0)
     rows = [  # (offset, create time, landing time)
