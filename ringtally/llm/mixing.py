@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ringtally.llm.common import written
 
 #: Documents that are put in order at once.
-SHARD_ROWS = 100_000
+SHARD_ROWS = 20_000
 #: Words per block at most, and blocks per shard at least (as far as there are words).
 BLOCK_WORDS, SHARD_BLOCKS = 64, 1000
 

@@ -27,7 +27,7 @@ from ringtally.session import ship_package
 #: Words whose ids a task keeps; it starts again with none when there are more.
 KEPT_WORDS = 1_500_000
 #: Pieces of one length that one task numbers.
-RANKED_ROWS = 100_000
+RANKED_ROWS = 50_000
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -204,15 +204,13 @@ def pack(spark: SparkSession, docs: DataFrame, tokenizer_file: str | None = None
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = written(spark, tokenized_pieces(spark, docs, tokenizer_file, capacity, end_id, id_col, text_col), "pack-pieces")
-    # Ranks within a length: numbered in shards of bounded size, from where the shards before end.
-    shards = pieces.count() // RANKED_ROWS + 1
-    pieces = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)))
-    sizes = written(spark, pieces.groupBy("length", "shard").count(), "pack-sizes")
-    counts = {r.length: r.n for r in sizes.groupBy("length").agg(F.sum("count").alias("n")).collect()}
-    if not counts:
-        slots = _slots([({1: 1}, 1)])
-    else:
-        slots = _slots(plan_bins(counts, capacity))
+    counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
+    slots = _slots(plan_bins(counts, capacity) or [({1: 1}, 1)])
+    # Ranks within a length: common lengths are numbered in shards, each from where the ones before end.
+    shards = F.lit(",".join(str(counts.get(n, 0) // RANKED_ROWS + 1) for n in range(capacity + 1)))
+    shards = F.get(F.split(shards, ",").cast("array<int>"), F.col("length").cast("int"))
+    pieces = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), shards))
+    sizes = pieces.groupBy("length", "shard").count()
     before = sizes.select("length", "shard", (F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")).alias("before"))
     number = F.row_number().over(Window.partitionBy("length", "shard").orderBy("doc_id", "piece", "ids_crc32"))
     ranked = pieces.withColumn("number", number).join(before, ["length", "shard"]).select(

@@ -161,7 +161,7 @@ def link_fingerprints(heads: DataFrame, max_bits: int, task_rows: int = TASK_ROW
         F.coalesce(part, F.lit(0)).alias("part"),
         F.explode(F.sequence(F.lit(0), F.coalesce(F.col("parts"), F.lit(1)) - 1)).alias("other"))
     return (dealt.withColumns({"one": F.least("part", "other"), "two": F.greatest("part", "other")})
-            .groupBy("bin", "one", "two").applyInArrow(_links(max_bits), "node long, low long"))
+            .repartition(bins, "bin", "one", "two").groupBy("bin", "one", "two").applyInArrow(_links(max_bits), "node long, low long"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -103,6 +103,8 @@ def top_matches(spark: SparkSession, vectors: DataFrame, is_query: Column, k: in
                                        spread(blocks).alias("r"))
     offered = rows.select("vec_id", "vector", F.pmod(own, F.lit(blocks)).cast("int").alias("r"),
                           spread(query_blocks).alias("q"))
+    # As many tasks as pairs of blocks: the work lies in the pairs, not in the bytes that are shuffled.
+    asked, offered = (x.repartition(blocks * query_blocks, "q", "r") for x in (asked, offered))
     found = asked.groupBy("q", "r").cogroup(offered.groupBy("q", "r")).applyInArrow(
         _search(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

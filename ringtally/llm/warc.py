@@ -162,7 +162,9 @@ def read_records(spark: SparkSession, index: DataFrame, folder: str, with_payloa
     Payloads are checked against their digest; a damaged record fails the job.
     """
     ship_package(spark)
-    span = F.floor(F.col("offset") / (4 * SPAN))
-    return (index.select("archive", "offset", "length", "url").repartition("archive", span)
+    span = F.floor(F.col("offset") / SPAN)
+    # Tasks by the bytes to read: the index rows alone are small and would all go to a few.
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // SPAN + 1
+    return (index.select("archive", "offset", "length", "url").repartition(tasks, "archive", span)
             .sortWithinPartitions("archive", "offset")
             .mapInArrow(_read(folder, with_payload), RECORD_SCHEMA + ", payload binary" * with_payload))
