@@ -24,6 +24,11 @@ SLICE = 1 << 20
 #: Languages up to this number get every possible split in two as code bits.
 EXHAUSTIVE = 5
 
+#: Log-odds that one trigram can add to a bit, so that a quoted passage does not outweigh a longer text.
+MOST_WEIGHT = 2.0
+#: Log-odds of a text's clearest bit at most.
+MOST_MARGIN = 50.0
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -120,7 +125,8 @@ def train(spark: SparkSession, labelled: DataFrame, id_col: str = "doc_id", text
     p /= p.sum(axis=1, keepdims=True)
     code = codewords(len(names))
     sides = [((code == s).T @ p) / np.maximum(1, (code == s).sum(axis=0))[:, None] for s in (1, -1)]
-    weights = (np.log(np.maximum(sides[0], 1e-9)) - np.log(np.maximum(sides[1], 1e-9))).T.astype(np.float32)
+    weights = (np.log(np.maximum(sides[0], 1e-9)) - np.log(np.maximum(sides[1], 1e-9))).T
+    weights = np.clip(weights, -MOST_WEIGHT, MOST_WEIGHT).astype(np.float32)
     known = sample.filter(F.col("lang").isin(names))
     ok = (known.mapInArrow(_right(names, code, weights), "row long, bit long, ok long, n long")
           .groupBy("row", "bit").agg(F.sum("ok").alias("ok"), F.sum("n").alias("n")).toPandas())
@@ -131,7 +137,8 @@ def train(spark: SparkSession, labelled: DataFrame, id_col: str = "doc_id", text
 
 def decode(margins: np.ndarray, model: LanguageModel) -> tuple[int, float, float]:
     """Best language's place, its score from 0 to 1, and its lead in loss over the next."""
-    z = model.code * np.clip(margins, -50, 50)
+    # Long texts are scaled down as a whole, so that their bits keep their proportions.
+    z = model.code * margins / max(1.0, np.abs(margins).max(initial=0) / MOST_MARGIN)
     loss = (model.trust * np.logaddexp(0, -z)).sum(axis=1)
     best = int(loss.argmin())
     rest = np.delete(loss, best) - loss[best]
