@@ -107,7 +107,7 @@ def _interval_bins(ranges: DataFrame, shape: RingShape, coverage: str) -> DataFr
         # The original producer's search: only ranges 1..n-2, open at both ends.
         parts = ranges.where(
             (F.col("range_id") >= 1) & (F.col("range_id") <= shape.tokens - 2)
-            & (F.col("range_end") - F.col("range_start") > 1)
+            & (F.try_subtract("range_end", F.lit(1)) > F.col("range_start"))
         ).select(
             "range_id", "host",
             F.struct((F.col("range_start") + 1).alias("lo"), (F.col("range_end") - 1).alias("hi")).alias("part"),

@@ -142,7 +142,7 @@ def consumer_task_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_run = per_task.groupBy("run_id").agg(F.sum("records").alias("run_records"))
     return per_task.join(per_run, "run_id").select(
         "run_id", "task", F.col("first_line.host").alias("host"), "batches", "records",
-        (F.col("records") / F.col("run_records")).alias("share"))
+        F.try_divide("records", "run_records").alias("share"))
 
 
 CONSUMER_TASK_SKEW_SQL = f"""

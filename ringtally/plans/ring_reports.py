@@ -116,7 +116,7 @@ def host_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select(
         "host", messages.alias("messages"),
         F.coalesce("distinct_keys", F.lit(0)).cast("bigint").alias("distinct_keys"),
-        F.coalesce(messages / F.sum(messages).over(Window.partitionBy()), F.lit(0.0)).alias("share"))
+        F.coalesce(F.try_divide(messages, F.sum(messages).over(Window.partitionBy())), F.lit(0.0)).alias("share"))
 
 
 def replica_load(spark: SparkSession, tables_dir: str, rf: int = RF) -> DataFrame:
@@ -176,8 +176,8 @@ def range_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     total = F.sum(messages).over(Window.partitionBy()).cast("double")
     return ranges.join(per_range, "range_id", "left").select(
         "range_id", "host", messages.alias("messages"),
-        F.coalesce(messages / total, F.lit(0.0)).alias("share"),
-        F.coalesce(messages / (total / F.lit(shape.tokens)), F.lit(0.0)).alias("ratio"))
+        F.coalesce(F.try_divide(messages, total), F.lit(0.0)).alias("share"),
+        F.coalesce(F.try_divide(messages, total / F.lit(shape.tokens)), F.lit(0.0)).alias("ratio"))
 
 
 def split_routable(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,13 +69,26 @@ def stage_landing_slices(spark: SparkSession, tables_dir: str, folder: str, slic
     return widest
 
 
+def rewind(spark: SparkSession, checkpoint: str, batch_id: int) -> None:
+    """Set a stopped job's checkpoint back so that its next run repeats ``batch_id`` with the same input.
+
+    The plan of that batch stays; its commit mark and all marks of later batches go.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(checkpoint).getFileSystem(spark._jsc.hadoopConfiguration())
+    for log, first in (("commits", batch_id), ("offsets", batch_id + 1)):
+        for status in fs.listStatus(path(f"{checkpoint}/{log}")):
+            name = status.getPath().getName()
+            if name.isdigit() and int(name) >= first:
+                fs.delete(status.getPath(), False)
+
+
 def restart_replay_check(spark: SparkSession, tables_dir: str, slices: int = 4) -> DataFrame:
     """Run the plain job, stop, restart, replay its last batch and add an empty batch.
 
     The plain topic's records are laid out as several landing-time slices so
-    the job runs several micro-batches (about one slice per trigger). Replaying the
-    last batch removes that batch's commit mark from the job's own checkpoint,
-    so the engine runs the same batch id again on restart.
+    the job runs several micro-batches (about one slice per trigger). To replay the
+    last batch that wrote a snapshot, the job's own checkpoint is set back to before it.
     """
     root = new_run_dir(spark, "restart-replay")
     source = f"{root}/input"
@@ -85,12 +98,7 @@ def restart_replay_check(spark: SparkSession, tables_dir: str, slices: int = 4)
     total_first = job.totals().withColumnRenamed("total", "total_first")
     total_first.write.mode("overwrite").parquet(f"{root}/total_first")
     _run_plain_from(spark, tables_dir, root, source, per_trigger)
-    commits = f"{root}/checkpoint/commits"
-    jvm = spark._jvm
-    commit = jvm.org.apache.hadoop.fs.Path(f"{commits}/{first_batch}")
-    fs = commit.getFileSystem(spark._jsc.hadoopConfiguration())
-    if fs.exists(commit):
-        fs.delete(commit, False)
+    rewind(spark, job.checkpoint, first_batch)
     _run_plain_from(spark, tables_dir, root, source, per_trigger)
     spark.createDataFrame([], TOPIC_RECORDS).coalesce(1).write.mode("append").parquet(source)
     job = _run_plain_from(spark, tables_dir, root, source, per_trigger)
@@ -114,10 +122,9 @@ def _run_plain_from(spark: SparkSession, tables_dir: str, root: str, source: str
 
 
 def _scan(spark: SparkSession, tables_dir: str, topics: list[str], label: str) -> DataFrame:
-    root = new_run_dir(spark, label)
-    stream = TS.topic_scan_stream(stream_table(spark, tables_dir, "topic_records"), topics)
-    TS.write_stream_files(stream, f"{root}/out", f"{root}/checkpoint")
-    return spark.read.schema(TS.SCAN_SCHEMA).parquet(f"{root}/out")
+    chosen = stream_table(spark, tables_dir, "topic_records").where(F.col("topic").isin(topics))
+    out = TS.write_messages(chosen, TS.topic_messages, new_run_dir(spark, label))
+    return spark.read.schema(TS.SCAN_SCHEMA).parquet(out).select(*TS.SCAN_SCHEMA.names)
 
 
 def topic_scan(spark: SparkSession, tables_dir: str, topic: str = PLAIN_TOPIC) -> DataFrame:
@@ -133,10 +140,9 @@ def multi_topic_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message of every topic, decoded and deduplicated, in a table partitioned by topic."""
-    root = new_run_dir(spark, "topic-archive")
-    stream = TS.archive_stream(stream_table(spark, tables_dir, "topic_records"))
-    TS.write_stream_files(stream, f"{root}/archive", f"{root}/checkpoint", partition_by=["topic"])
-    archived = spark.read.schema(TS.ARCHIVE_SCHEMA).parquet(f"{root}/archive")
+    out = TS.write_messages(stream_table(spark, tables_dir, "topic_records"), TS.archived_messages,
+                            new_run_dir(spark, "topic-archive"), partition_by=("topic",))
+    archived = spark.read.schema(TS.ARCHIVE_SCHEMA).parquet(out)
     return archived.select("topic", "partition", "offset", "timestamp", "landed_at", "key", "value", "headers")
 
 

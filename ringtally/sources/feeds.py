@@ -173,7 +173,8 @@ def assemble_lines(chunks: DataFrame, carry: DataFrame | None = None,
     fragments = pieces.where(~(F.col("starts_line") & F.col("terminated"))).drop("starts_line").unionByName(carried)
     ordered = F.array_sort(F.collect_list(F.struct("seq", "pos", "piece")))
     joined = fragments.groupBy(*CONNECTION, "line_no").agg(
-        F.aggregate(ordered, F.lit(b"").cast("binary"), lambda acc, x: F.concat(acc, x["piece"])).alias("line_bytes"),
+        # Joined as hexadecimal text in one step, so that a line of many pieces costs no more than its length.
+        F.unhex(F.array_join(F.transform(ordered, lambda x: F.hex(x["piece"])), "")).alias("line_bytes"),
         F.max("terminated").alias("terminated"))
     lines = whole.unionByName(joined.where("terminated"))
     open_tails = joined.where(~F.col("terminated")).select(*CONNECTION, F.col("line_bytes").alias("open_bytes"))

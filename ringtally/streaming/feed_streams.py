@@ -103,7 +103,19 @@ class LineIngest:
         packed = self.spark.read.schema(PACKED_SCHEMA + ", batch int, kind string").parquet(f"{self.root}/out")
         completed = packed.where((F.col("kind") == "line") & (F.col("batch") <= done[-1])).select(
             *feeds.CONNECTION, "line_no", F.col("bytes").alias("line_bytes"), "terminated")
-        return feeds.decode_lines(completed.unionByName(feeds.close_carry(self.carry())))
+        return feeds.decode_lines(completed).unionByName(self.open_lines())
+
+    def open_lines(self) -> DataFrame:
+        """Lines that no batch has completed: open tails, and chunks still parked behind a missing one.
+
+        Parked chunks are joined in ``seq`` order to what their connection has open,
+        as if the missing chunk had been empty.
+        """
+        carry, parked = self.carry(), self.parked(before=2 ** 62)
+        if parked.isEmpty():
+            return feeds.decode_lines(feeds.close_carry(carry))
+        lines, rest = feeds.assemble_lines(parked, carry)
+        return feeds.decode_lines(lines.unionByName(feeds.close_carry(rest)))
 
 
 def _first_gaps(candidates: DataFrame) -> DataFrame:
@@ -159,7 +171,6 @@ def run_feed_counts(spark: SparkSession, chunk_stream: DataFrame, counter_store:
 
 def feed_totals(ingest: LineIngest, store: SnapshotStore) -> DataFrame:
     """Counter totals including the keyed open tails (lines not yet ended)."""
-    tails = feeds.decode_lines(feeds.close_carry(ingest.carry()))
-    pending = keyed_line_counts(tails).join(store.quarantined_keys(), "key", "left_anti")
+    pending = keyed_line_counts(ingest.open_lines()).join(store.quarantined_keys(), "key", "left_anti")
     return store.snapshot().join(pending, "key", "full").select(
         "key", (F.coalesce("total", F.lit(0)) + F.coalesce("delta", F.lit(0))).cast("bigint").alias("total"))

@@ -1,18 +1,11 @@
 """Running per-key totals from keyed topics, merged into the counter table each micro-batch.
 
-The stream reads landed records with a declared schema, keeps only the chosen
-topics (the filter reaches the file scan), drops copies of a message with
-Spark's streaming de-duplication, drops keyless records, counts per key inside
-each micro-batch and merges the counts into a :class:`SnapshotStore`. The
-stream checkpoint records which input each batch id covered, and the store
-writes each batch id's snapshot idempotently, so restarts and replays never
-add a message twice.
-
-De-duplication state is kept per message id until the landing-time watermark
-passes it (``dedup_horizon``). A copy of a record is identical to it, landing
-time included, so a copy that arrives after its state expired is behind the
-watermark and dropped as late: copies never count twice. The horizon must
-exceed how far out of landing order the source may deliver original records.
+The stream reads landed records with a declared schema and keeps only the chosen
+topics (the filter reaches the file scan). Each micro-batch drops messages that an
+earlier one had, counts the rest per key and merges the counts into a
+:class:`SnapshotStore`. The stream checkpoint records which input each batch id
+covered, and seen ids and snapshots are written per batch id, so
+restarts, replays and the order of files never change a total.
 """
 
 from __future__ import annotations
@@ -26,20 +19,18 @@ from pyspark.sql.streaming import StreamingQuery
 from ringtally.operators.messages import MESSAGE_ID, PLAIN_TOPIC
 from ringtally.operators.ring import host_topic_list
 from ringtally.sources.tables import FILES_PER_TRIGGER, read_table, stream_table
+from ringtally.streaming.seen import SeenMessages
 from ringtally.streaming.store import SnapshotStore
 
-DEDUP_HORIZON = "1 hour"
+def keyed_message_stream(records: DataFrame, topics: list[str]) -> DataFrame:
+    """Landed records of ``topics`` with their ids and the key as text; copies are still in it."""
+    return records.where(F.col("topic").isin(list(topics))).select(
+        *MESSAGE_ID, "landed_at", F.col("key").cast("string").alias("key"))
 
 
-def keyed_message_stream(records: DataFrame, topics: list[str],
-                         dedup_horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Distinct keyed messages (key as text) of ``topics`` from a record stream."""
-    return (records.where(F.col("topic").isin(list(topics)))
-            .select(*MESSAGE_ID, "landed_at", "key")
-            .withWatermark("landed_at", dedup_horizon)
-            .dropDuplicatesWithinWatermark(MESSAGE_ID)
-            .where(F.col("key").isNotNull())
-            .select(F.col("key").cast("string").alias("key")))
+def key_deltas(messages: DataFrame) -> DataFrame:
+    """(key, delta): keyed messages per key."""
+    return messages.where(F.col("key").isNotNull()).groupBy("key").agg(F.count(F.lit(1)).alias("delta"))
 
 
 @dataclass
@@ -58,9 +49,10 @@ def start_running_counts(messages: DataFrame, store: SnapshotStore, checkpoint:
                          trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
     """Start the per-batch count-and-merge of a keyed message stream into ``store``."""
 
+    seen = SeenMessages(messages.sparkSession, f"{store.root}/seen")
+
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        deltas = batch.groupBy("key").agg(F.count(F.lit(1)).alias("delta"))
-        store.apply_batch(deltas, batch_id)
+        seen.handle_new(batch, batch_id, lambda fresh: store.apply_batch(key_deltas(fresh), batch_id))
 
     writer = messages.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     if query_name:
@@ -77,9 +69,11 @@ def start_micro_batch_counts(messages: DataFrame, out: str, checkpoint: str,
     counted separately; a replayed batch overwrites its own folder.
     """
 
+    seen = SeenMessages(messages.sparkSession, f"{checkpoint}-seen")
+
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("key").agg(F.count(F.lit(1)).alias("delta"))
-         .write.mode("overwrite").parquet(f"{out}/batch={batch_id}"))
+        seen.handle_new(batch, batch_id, lambda fresh: key_deltas(fresh).write.mode("overwrite").parquet(
+            f"{out}/batch={batch_id}"))
 
     return (messages.writeStream.foreachBatch(count_batch).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "30 seconds"})).start())

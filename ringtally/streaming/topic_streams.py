@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,7 +12,8 @@ from ringtally.functions.text import utf8_text
 from ringtally.operators.messages import MESSAGE_ID
 from ringtally.sources.tables import HEADER
 from ringtally.streaming.accumulate import AccumulatingTable
-from ringtally.streaming.running_counts import DEDUP_HORIZON, run_to_end
+from ringtally.streaming.running_counts import run_to_end
+from ringtally.streaming.seen import SeenMessages
 
 SCAN_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -32,35 +35,32 @@ ARCHIVE_SCHEMA = T.StructType([
 ])
 
 
-def distinct_message_stream(records: DataFrame, topics: list[str] | None = None,
-                            dedup_horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """A record stream with each message once (copies dropped by message id)."""
-    if topics is not None:
-        records = records.where(F.col("topic").isin(list(topics)))
-    return records.withWatermark("landed_at", dedup_horizon).dropDuplicatesWithinWatermark(MESSAGE_ID)
+def topic_messages(records: DataFrame) -> DataFrame:
+    """Text messages: topic, partition, offset, key, value."""
+    return records.select(*MESSAGE_ID, utf8_text("key").alias("key"), utf8_text("value").alias("value"))
+
 
+def archived_messages(records: DataFrame) -> DataFrame:
+    """Messages with key and value decoded, times and headers kept."""
+    return records.select(*MESSAGE_ID, "timestamp", "landed_at",
+                          utf8_text("key").alias("key"), utf8_text("value").alias("value"), "headers")
 
-def topic_scan_stream(records: DataFrame, topics: list[str]) -> DataFrame:
-    """Keyed text messages of ``topics``: topic, partition, offset, key, value."""
-    return distinct_message_stream(records, topics).select(
-        *MESSAGE_ID, utf8_text("key").alias("key"), utf8_text("value").alias("value"))
 
+def write_messages(records: DataFrame, shape: Callable[[DataFrame], DataFrame], root: str,
+                   partition_by: tuple[str, ...] = (), trigger: dict | None = None) -> str:
+    """Write every message of a record stream once, as ``shape`` returns it, and wait; returns the folder.
 
-def write_stream_files(stream: DataFrame, path: str, checkpoint: str,
-                       partition_by: list[str] | None = None, trigger: dict | None = None) -> None:
-    """Append a stream to Parquet files (exactly once through the sink's log) and wait."""
-    writer = (stream.writeStream.format("parquet").option("path", path)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    run_to_end(writer.trigger(**(trigger or {"availableNow": True})).start())
+    Each micro-batch overwrites the folder of its own batch id, so a replay writes nothing twice.
+    """
+    seen = SeenMessages(records.sparkSession, f"{root}/seen")
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        seen.handle_new(batch, batch_id, lambda fresh: shape(fresh).write.mode("overwrite").partitionBy(
+            *partition_by).parquet(f"{root}/out/batch={batch_id}"))
 
-def archive_stream(records: DataFrame) -> DataFrame:
-    """Every message of every topic once, key and value decoded, headers kept."""
-    return distinct_message_stream(records).select(
-        *MESSAGE_ID, "timestamp", "landed_at",
-        utf8_text("key").alias("key"), utf8_text("value").alias("value"), "headers")
+    run_to_end(records.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{root}/checkpoint")
+               .trigger(**(trigger or {"availableNow": True})).start())
+    return f"{root}/out"
 
 
 COUNTS_SCHEMA = T.StructType([
@@ -78,24 +78,24 @@ def run_dedup_counts(spark: SparkSession, records_stream_factory, root: str,
                      trigger: dict | None = None) -> DataFrame:
     """Running per-topic messages, keyed messages and distinct keys, copies ignored.
 
-    Two queries share the source: one keeps message ids seen (Spark state) and
+    Two queries share the source: one keeps message ids seen and
     adds per-topic message counts; the other keeps (topic, key) pairs seen and
     adds the newly seen keys. Both add into per-batch snapshots, so a replayed
     batch rewrites the same snapshot.
     """
     counts = AccumulatingTable(spark, f"{root}/messages", COUNTS_SCHEMA, ["topic"])
+    seen = SeenMessages(spark, f"{root}/seen")
     keys = AccumulatingTable(spark, f"{root}/keys", KEYS_SCHEMA, ["topic"])
 
     def add_messages(batch: DataFrame, batch_id: int) -> None:
-        inc = batch.groupBy("topic").agg(
-            F.count(F.lit(1)).alias("messages"), F.count("key").alias("keyed"))
-        counts.add(inc, batch_id)
+        seen.handle_new(batch, batch_id, lambda fresh: counts.add(fresh.groupBy("topic").agg(
+            F.count(F.lit(1)).alias("messages"), F.count("key").alias("keyed")), batch_id))
 
     def add_keys(batch: DataFrame, batch_id: int) -> None:
         keys.add(batch.groupBy("topic").agg(F.count(F.lit(1)).alias("distinct_keys")), batch_id)
 
     trig = trigger or {"availableNow": True}
-    msgs = distinct_message_stream(records_stream_factory()).select("topic", "key")
+    msgs = records_stream_factory().select(*MESSAGE_ID, "landed_at", "key")
     q1 = (msgs.writeStream.foreachBatch(add_messages)
           .option("checkpointLocation", f"{root}/checkpoint-messages").trigger(**trig).start())
     pairs = (records_stream_factory().where(F.col("key").isNotNull())

@@ -1,6 +1,7 @@
 """Streaming jobs: multi-batch runs, restarts, replays and event-time watermarks."""
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from ringtally.operators.messages import PLAIN_TOPIC
 from ringtally.plans import state_reports as S
 from ringtally.plans import stream_jobs as J
 from ringtally.session import new_run_dir
-from ringtally.sources.tables import TOPIC_RECORDS, read_table, stream_folder
+from ringtally.sources.tables import TOPIC_RECORDS, read_table, stream_folder, stream_table
 from ringtally.streaming import event_windows as EW
 from ringtally.streaming import running_counts as RC
 from ringtally.streaming.store import SnapshotStore
@@ -40,13 +41,45 @@ def test_batch_division_does_not_change_totals(spark, small):
         store = run_plain(spark, small, root, f"{root}/input", per_trigger)
         assert totals(store.snapshot()) == want
         merges = store.metrics().where("stage = 'merge'")
-        # A no-data batch may follow the last file (the watermark advances); it merges nothing.
         assert merges.where("messages > 0").count() <= slices <= merges.count()
         held = store.quarantine().agg(F.sum("delta")).first()[0] or 0
         assert merges.agg(F.sum("messages")).first()[0] + held == S.count_by_key_job(spark, small).agg(
             F.sum("delta")).first()[0]
 
 
+def test_file_order_and_batches_change_no_result(spark, small, tmp_path, monkeypatch):
+    """Files that each span the whole week, one per micro-batch, with copies in different files."""
+    read_table(spark, small, "topic_records").repartition(4).write.parquet(f"{tmp_path}/topic_records.parquet")
+    for name in ("counter_store", "ring_tokens"):
+        read_table(spark, small, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    one_file = lambda spark, folder, name, files=1: stream_table(spark, folder, name, 1)
+    for module in (J, RC):
+        monkeypatch.setattr(module, "stream_table", one_file)
+    for job in (J.plain_running_counts, J.routed_running_counts, J.topic_scan, J.multi_topic_scan, J.stream_dedup_counts):
+        got = Counter(map(tuple, job(spark, str(tmp_path)).collect()))
+        monkeypatch.undo()
+        assert got == Counter(map(tuple, job(spark, small).collect())), job.__name__
+        for module in (J, RC):
+            monkeypatch.setattr(module, "stream_table", one_file)
+    ids = read_table(spark, small, "topic_records").select("topic", "partition", "offset").distinct().count()
+    archive = J.topic_archive(spark, str(tmp_path)).select("topic", "partition", "offset")
+    assert archive.count() == archive.distinct().count() == ids
+
+
+def test_rewound_batch_runs_again(spark, small):
+    root = new_run_dir(spark, "rewound")
+    per_trigger = stage(spark, small, f"{root}/input", 3)
+    store = run_plain(spark, small, root, f"{root}/input", per_trigger)
+    files = lambda: set(spark.read.parquet(f"{root}/store/snapshots/batch={store.latest()}").inputFiles())
+    before, want, last = files(), totals(store.snapshot()), store.latest()
+    run_plain(spark, small, root, f"{root}/input", per_trigger)
+    assert files() == before
+    J.rewind(spark, f"{root}/checkpoint", last)
+    run_plain(spark, small, root, f"{root}/input", per_trigger)
+    assert store.latest() == last and not files() & before
+    assert totals(store.snapshot()) == want
+
+
 def test_restart_and_replay_change_no_total(spark, small):
     rows = J.restart_replay_check(spark, small).collect()
     assert rows and all(r.same for r in rows)
