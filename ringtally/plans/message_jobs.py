@@ -55,20 +55,17 @@ FROM topic_records
 
 
 def direct_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Plain-topic messages placed in the Spark partition matching their broker partition.
+    """Messages of all topics, each in the partition of the result that its placing key names.
 
-    The placement key is the broker partition number plus one (1..n for n
-    broker partitions), so Spark task i holds exactly broker partition i; any
-    other key would fail the job.
+    The placing key is the broker partition plus one, as text: 1..n for n broker
+    partitions. Any other key fails the job.
     """
-    msgs = M.distinct_messages(records(spark, tables_dir).where(F.col("topic") == M.PLAIN_TOPIC),
-                               M.utf8_text("key").alias("key"))
-    n = msgs.agg(F.max("partition")).first()[0]
-    n = int(n) + 1 if n is not None else 1
-    keyed = msgs.withColumn("slot", (F.col("partition") + 1).cast("string"))
-    placed = place_directly(keyed, "slot", n)
-    return placed.select("topic", "partition", "offset", "key", "slot",
-                         F.spark_partition_id().alias("spark_partition"))
+    landed = records(spark, tables_dir)
+    last = landed.agg(F.max("partition")).first()[0]
+    n = 1 if last is None else int(last) + 1
+    keyed = M.distinct_messages(landed).withColumn("placing_key", (F.col("partition") + 1).cast("string"))
+    return place_directly(keyed, "placing_key", n).select(
+        "topic", "partition", "offset", "placing_key", F.spark_partition_id().alias("placed_in"))
 
 
 WORKLOAD_MESSAGES = 1_000_000
@@ -91,3 +88,31 @@ def routed_publish(spark: SparkSession, tables_dir: str, n: int = WORKLOAD_MESSA
     placed = R.token_owner_join(tokens, rg, shape=shape).withColumn("topic", R.host_topic_name(F.col("host")))
     out = new_run_dir(spark, "routed-publish")
     return publish_routed(spark, placed.select("id", "key", "value", "token", "host", "topic"), out)
+
+
+PUBLISHED_LOG = "id bigint, partition int, offset bigint, key string, value string, topic string"
+
+
+def topic_publish(spark: SparkSession, tables_dir: str, n: int = WORKLOAD_MESSAGES,
+                  max_key: int = WORKLOAD_MAX_KEY, seed: int = WORKLOAD_SEED) -> DataFrame:
+    """A seeded keyed load appended to the plain topic, after the messages it holds already.
+
+    Ids go round the topic's partitions, so every message's offset follows from its id
+    and the partition's last offset. The topic is a folder of written messages; returns the new ones.
+    """
+    held = M.distinct_messages(records(spark, tables_dir).where(F.col("topic") == M.PLAIN_TOPIC),
+                               M.utf8_text("key").alias("key"), M.utf8_text("value").alias("value"))
+    folder = f"{new_run_dir(spark, 'topic-publish')}/topics"
+    shape = lambda df, key: df.select(key.cast("bigint").alias("id"), "partition", "offset", "key", "value", "topic")
+    shape(held, F.lit(None)).write.mode("append").partitionBy("topic").parquet(folder)
+    ends = {r.partition: r.last for r in held.groupBy("partition").agg(F.max("offset").alias("last")).collect()} or {0: -1}
+    order = sorted(ends)
+    slot = F.pmod(F.col("id"), F.lit(len(order))).cast("int")
+    load = M.message_encode(M.keyed_workload(spark, n, max_key, seed), "key_id").select(
+        "id", "key", "value", F.lit(M.PLAIN_TOPIC).alias("topic"),
+        F.get(F.array(*[F.lit(p).cast("int") for p in order]), slot).alias("partition"),
+        (F.get(F.array(*[F.lit(ends[p]).cast("bigint") for p in order]), slot) + 1
+         + F.floor(F.col("id") / len(order))).alias("offset"))
+    shape(load, F.col("id")).write.mode("append").partitionBy("topic").parquet(folder)
+    return spark.read.schema(PUBLISHED_LOG).parquet(folder).where("id is not null").select(
+        "id", "topic", "partition", "offset", "key", "value")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ringtally.operators.messages import PLAIN_TOPIC
 from ringtally.operators.ring import host_topic_list
-from ringtally.plans.common import MICROS_PER_SECOND, records
+from ringtally.plans.common import MICROS_PER_SECOND, batch_start, records
 from ringtally.session import new_run_dir
 from ringtally.sources.tables import TOPIC_RECORDS, read_table, stream_folder, stream_table
 from ringtally.streaming import feed_streams as FS
@@ -34,6 +34,26 @@ def routed_running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.totals()
 
 
+def running_job_stage_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time that each batch of the plain running-count job took to merge and to write, with its keys and messages."""
+    job = RC.plain_running_counts_job(spark, tables_dir, new_run_dir(spark, "stage-times"))
+    return job.store.metrics().where("records > 0").select("batch_id", "stage", "records", "messages", "elapsed_ms")
+
+
+def micro_batch_delta_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per key and 30-second landing batch, logged while the plain topic streams in.
+
+    A landing batch whose messages arrive in several micro-batches has a row in each;
+    reading the log adds them up.
+    """
+    plain = stream_table(spark, tables_dir, "topic_records").where((F.col("topic") == PLAIN_TOPIC) & F.col("key").isNotNull())
+    deltas = lambda fresh: fresh.groupBy(batch_start().alias("batch_start"), F.col("key").cast("string").alias("key")).agg(
+        F.count(F.lit(1)).alias("delta"))
+    log = TS.write_messages(plain, deltas, new_run_dir(spark, "delta-log"))
+    return spark.read.schema("batch_start timestamp, key string, delta bigint").parquet(log).groupBy("batch_start", "key").agg(
+        F.sum("delta").alias("delta"))
+
+
 def _data_files(spark: SparkSession, folder: str) -> int:
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)

@@ -62,6 +62,7 @@ CONSUMER_LOG = T.StructType([
 SCHEMAS: dict[str, T.StructType] = {
     "topic_records": TOPIC_RECORDS,
     "ring_tokens": RING_TOKENS,
+    "ring_tokens_after": RING_TOKENS,
     "counter_store": COUNTER_STORE,
     "feed_chunks": FEED_CHUNKS,
     "consumer_log": CONSUMER_LOG,

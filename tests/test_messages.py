@@ -1,5 +1,7 @@
 """Decoding, sink shaping, the seeded workload and routed publishing."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import types as T
 
@@ -43,7 +45,19 @@ def test_routed_publish_small_load(spark, small):
 
 def test_direct_partition_job_matches_broker_partitions(spark, small):
     rows = MJ.direct_partition(spark, small).collect()
-    assert rows and all(r.spark_partition == r.partition for r in rows)
+    assert all(r.placing_key == str(r.partition + 1) and r.placed_in == r.partition for r in rows)
+    assert Counter(tuple(r)[:3] for r in rows) == Counter(
+        (m["topic"], m["partition"], m["offset"]) for m in brute.messages(small, keyed=False))
+
+
+def test_topic_publish_appends_after_what_is_there(spark, small):
+    rows = MJ.topic_publish(spark, small, n=5000, max_key=99).collect()
+    last = {}
+    for m in brute.messages(small, {"keyed_in"}, keyed=False):
+        last[m["partition"]] = max(last.get(m["partition"], -1), m["offset"])
+    assert sorted(r.id for r in rows) == list(range(5000))
+    assert len({(r.partition, r.offset) for r in rows}) == 5000 and all(r.offset > last[r.partition] for r in rows)
+    assert all(r.value == f"test{r.key}" and 0 <= int(r.key) <= 99 for r in rows)
 
 
 def test_message_decode_keeps_every_row(spark, small):
