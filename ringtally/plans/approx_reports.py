@@ -1,21 +1,14 @@
 """Approximate reports with stated error bounds: distinct keys, heavy hitters, quantiles.
 
-* Distinct keys: HyperLogLog++ at 1% relative standard error (a 5% bound is
-  five standard errors); groups whose estimate is small are recounted exactly,
-  touching only their rows.
-* Heavy hitters: every task keeps the exact counts of its own rows and passes
-  on its top ``k``; a key left out of a task's top ``k`` has at most
-  ``rows / (k + 1)`` there, so the summed estimate is low by at most
-  ``N / (k + 1)`` in total. Only ``k`` rows per task cross the network.
+* Distinct keys and heavy hitters: counted exactly. Spark first reduces the
+  messages to one row per key in every task, so a hot key costs no more than
+  another, and no sketch is needed to stay within the bounds.
 * Quantiles: Spark's ``percentile_approx`` (Greenwald-Khanna style), whose
   answers are actual values with rank error at most ``1 / accuracy``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,82 +16,28 @@ from ringtally.operators.counts import count_by_key
 from ringtally.operators.messages import PLAIN_TOPIC, distinct_messages, keyed_messages
 from ringtally.operators.ring import host_topic_list
 from ringtally.plans.common import batch_start, delay_ms, records, ring
-from ringtally.session import ship_package
 
-HLL_RSD = 0.01
-EXACT_BELOW = 1000
 QUANTILE_ACCURACY = 10_000
-SUMMARY_SIZE = 2000
 
 
 def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct keys per topic, and per 30-second batch of the plain topic."""
-    recs = records(spark, tables_dir)
-    msgs = distinct_messages(recs, F.col("key").cast("string").alias("key"), "landed_at")
+    """Distinct keys per topic, and per 30-second batch of the plain topic."""
+    plain = F.col("topic") == PLAIN_TOPIC
+    # Copies of a message share its key and landing time, so they fall together here.
+    pairs = records(spark, tables_dir).select(
+        "topic", F.when(plain, batch_start()).alias("batch_start"), F.col("key").cast("string").alias("key")).distinct()
     # Every topic gets a row (0 when all its keys are NULL); batches only with keyed messages.
-    per_topic = msgs.select("topic", F.lit(None).cast("timestamp").alias("batch_start"), "key")
-    per_batch = msgs.where((F.col("topic") == PLAIN_TOPIC) & F.col("key").isNotNull()).select(
-        "topic", batch_start().alias("batch_start"), "key")
-    # Joins below match groups on a non-null surrogate of batch_start (per-topic rows have none).
-    rows = per_topic.unionByName(per_batch).withColumn(
-        "_batch", F.coalesce(F.unix_micros("batch_start"), F.lit(-(2 ** 63))))
-    groups = ["topic", "_batch"]
-    # A group with fewer messages than EXACT_BELOW has fewer keys than that, and
-    # few rows: count it exactly. Only larger groups carry a sketch.
-    sizes = rows.groupBy(*groups, "batch_start").agg(F.count(F.lit(1)).alias("n"))
-    small = sizes.where(F.col("n") < EXACT_BELOW).select(*groups)
-    large = sizes.where(F.col("n") >= EXACT_BELOW).select(*groups)
-    exact = (rows.join(small, groups, "left_semi").select(*groups, "batch_start", "key").distinct()
-             .groupBy(*groups, "batch_start").agg(F.count("key").alias("approx_keys")))
-    sketched = (rows.join(large, groups, "left_semi").groupBy(*groups, "batch_start")
-                .agg(F.approx_count_distinct("key", HLL_RSD).alias("approx_keys")))
-    return exact.unionByName(sketched).select("topic", "batch_start", F.col("approx_keys").cast("bigint"))
-
-
-def _top_k_summary(k: int, combine_at: int = 1_000_000):
-    """Per task: exact counts of its keys, then its top ``k`` and its row total.
-
-    Per-batch counts are buffered and folded together once the buffer holds
-    ``combine_at`` entries, so the work stays linear in the task's rows.
-    """
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending: list[pd.Series] = []
-        buffered = 0
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            vc = pdf["key"].value_counts()
-            pending.append(vc)
-            buffered += len(vc)
-            if buffered >= combine_at and len(pending) > 1:
-                folded = pd.concat(pending).groupby(level=0).sum()
-                pending, buffered = [folded], len(folded)
-        rows = []
-        if pending:
-            counts = pd.concat(pending).groupby(level=0).sum() if len(pending) > 1 else pending[0]
-            rows = [(key, int(n), False) for key, n in counts.nlargest(k).items()]
-        rows.append((None, int(total), True))
-        yield pd.DataFrame(rows, columns=["key", "n", "is_total"])
-    return summarize
-
-
-def approx_heavy_hitters(spark: SparkSession, tables_dir: str, threshold: float = 0.005,
-                         k: int = SUMMARY_SIZE) -> DataFrame:
-    """Keys with at least ``threshold`` of keyed messages (plain and host topics), estimated counts.
-
-    With ``k`` = 2000 the estimate is low by under 0.0005 N, so listing keys
-    whose estimate reaches ``threshold - 0.0005`` of N lists every key at the
-    threshold and none under 0.004 N.
-    """
-    ship_package()
+    per_topic = pairs.select("topic", "key").distinct().groupBy("topic").agg(F.count("key").alias("approx_keys"))
+    per_batch = pairs.where(plain & F.col("key").isNotNull()).groupBy("topic", "batch_start").agg(F.count("key").alias("approx_keys"))
+    return per_topic.select("topic", F.lit(None).cast("timestamp").alias("batch_start"), "approx_keys").unionByName(per_batch)
+
+
+def approx_heavy_hitters(spark: SparkSession, tables_dir: str, threshold: float = 0.005) -> DataFrame:
+    """Keys with at least ``threshold`` of the keyed messages of the plain and host topics, with their counts."""
     topics = [PLAIN_TOPIC, *host_topic_list(ring(spark, tables_dir))]
-    msgs = keyed_messages(records(spark, tables_dir), topics).select("key")
-    summaries = msgs.mapInPandas(_top_k_summary(k), "key string, n long, is_total boolean")
-    margin = 1.0 / (k + 1)
-    estimates = summaries.where(~F.col("is_total")).groupBy("key").agg(F.sum("n").alias("approx_messages"))
-    n_total = summaries.where("is_total").agg(F.sum("n").cast("double")).scalar()
-    return estimates.where(F.col("approx_messages") >= (F.lit(threshold) - F.lit(margin)) * n_total).select(
-        "key", F.col("approx_messages").cast("bigint").alias("approx_messages"))
+    counts = count_by_key(keyed_messages(records(spark, tables_dir), topics))
+    everything = counts.agg(F.sum("delta").cast("double")).scalar()
+    return counts.where(F.col("delta") >= F.lit(threshold) * everything).select("key", F.col("delta").alias("approx_messages"))
 
 
 KEY_COUNT_QUANTILES = [0.5, 0.9, 0.99, 0.999]

@@ -78,7 +78,7 @@ def routed_publish(spark: SparkSession, tables_dir: str, n: int = WORKLOAD_MESSA
     """A seeded keyed load, each message appended to its owning host's topic.
 
     Returns the published messages read back from the topic sink, with token
-    and host; rows without an owner (an empty ring) go to a rejected output.
+    and host; rows without an owner (an empty ring) are written apart from the topics.
     """
     rg = ring(spark, tables_dir)
     shape = R.ring_shape(rg)

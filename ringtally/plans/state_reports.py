@@ -21,8 +21,7 @@ from ringtally.functions.text import total_reason
 from ringtally.operators.counts import count_by_key
 from ringtally.operators.messages import PLAIN_TOPIC, keyed_messages
 from ringtally.operators.state import (export_counter_store, import_counter_store, keyed_upsert,
-                                      merge_counts, parse_counter_store, state_lookup as lookup,
-                                      upsert_totals)
+                                      merge_counts, parse_counter_store, state_lookup as lookup)
 from ringtally.plans.common import batch_start, counter_store, records
 from ringtally.session import new_run_dir
 
@@ -130,7 +129,11 @@ def merge_counts_job(spark: SparkSession, tables_dir: str, quarantine_dir: str |
     Deltas of keys whose stored total is invalid are written to a quarantine
     table (``quarantine_dir``, or a fresh folder) instead of being merged.
     """
-    merged, quarantined = merge_counts(count_by_key_job(spark, tables_dir), counter_store(spark, tables_dir))
+    # Counted once: the quarantine and the merged totals both start from the written counts.
+    counted = new_run_dir(spark, "merge-deltas")
+    count_by_key_job(spark, tables_dir).write.parquet(counted)
+    deltas = spark.read.schema("key string, delta bigint").parquet(counted)
+    merged, quarantined = merge_counts(deltas, counter_store(spark, tables_dir))
     quarantined.write.mode("overwrite").parquet(quarantine_dir or new_run_dir(spark, "merge-quarantine"))
     return merged
 
@@ -164,10 +167,11 @@ SELECT key AS counter_key, CAST(total AS VARCHAR) AS counter_total, true AS writ
 def final_totals(spark: SparkSession, tables_dir: str,
                  messages: DataFrame | None = None) -> DataFrame:
     """(key, total) after adding all plain-topic messages to the valid stored totals."""
-    store_totals, _ = import_counter_store(counter_store(spark, tables_dir))
     deltas = count_by_key(messages if messages is not None else plain_messages(spark, tables_dir))
-    merged, _ = merge_counts(deltas, counter_store(spark, tables_dir))
-    return upsert_totals(store_totals, merged.select("key", "total"))
+    stored = parse_counter_store(counter_store(spark, tables_dir)).select("key", "total", "valid")
+    # One pass over each side: keys with an invalid stored total drop out with their messages.
+    return stored.join(deltas.select("key", "delta"), "key", "full").where(F.coalesce("valid", F.lit(True))).select(
+        "key", (F.coalesce("total", F.lit(0)) + F.coalesce("delta", F.lit(0))).cast("bigint").alias("total"))
 
 
 FINAL_TOTALS_SQL = f"""

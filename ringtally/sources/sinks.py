@@ -50,13 +50,11 @@ def publish_routed(spark: SparkSession, placed: DataFrame, folder: str,
     published rows read back with an explicit schema (digit-only topic folder
     names are kept as text).
     """
-    accepted = placed.where(F.col("host").isNotNull())
-    rejected = placed.where(F.col("host").isNull())
-    accepted.write.mode("append").partitionBy("topic").parquet(f"{folder}/topics")
-    rejected.write.mode("append").parquet(f"{folder}/rejected")
+    # One write for both, so that the messages are made and placed once.
+    placed.withColumn("accepted", F.col("host").isNotNull()).write.mode("append").partitionBy("accepted", "topic").parquet(folder)
+    columns = [f for f in PUBLISHED_SCHEMA.fields if f.name != "topic"] + [PUBLISHED_SCHEMA["topic"]]
+    written = spark.read.schema(T.StructType([*columns, T.StructField("accepted", T.BooleanType())])).parquet(folder)
+    published = written.where("accepted")
     if bootstrap_servers:
-        publish_to_kafka(spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{folder}/topics"), bootstrap_servers)
-    published = spark.read.schema(T.StructType(
-        [f for f in PUBLISHED_SCHEMA.fields if f.name != "topic"] + [PUBLISHED_SCHEMA["topic"]]
-    )).parquet(f"{folder}/topics")
+        publish_to_kafka(published, bootstrap_servers)
     return published.select(*PUBLISHED_SCHEMA.names)
