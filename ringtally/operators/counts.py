@@ -17,9 +17,15 @@ def count_by_key(messages: DataFrame, key: str = "key") -> DataFrame:
 
 
 def write_bucketed(spark: SparkSession, messages: DataFrame, table: str, path: str,
-                   buckets: int, key: str = "key") -> DataFrame:
-    """Write messages as a table bucketed and sorted by key; return a reader of it."""
-    (messages.repartition(buckets, key)
+                   buckets: int, key: str = "key", files_per_bucket: int = 4) -> DataFrame:
+    """Write messages as a table bucketed and sorted by key; return a reader of it.
+
+    The messages of one key are dealt to several tasks by the partition they come from, so
+    a hot key is not written by a single task and its bucket has several files.
+    """
+    share = F.pmod(F.spark_partition_id(), F.lit(files_per_bucket))
+    (messages.withColumn("_share", share)
+     .repartition(buckets * files_per_bucket, F.pmod(F.hash(key), F.lit(buckets)), "_share").drop("_share")
      .write.mode("overwrite").format("parquet").option("path", path)
      .bucketBy(buckets, key).sortBy(key).saveAsTable(table))
     return spark.table(table)

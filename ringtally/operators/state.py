@@ -8,7 +8,7 @@ a quarantine instead of being merged, so a bad row never corrupts a total.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringtally.functions.text import total_is_valid, total_reason, total_text, total_value
@@ -89,6 +89,11 @@ def split_by_store(deltas: DataFrame, store: DataFrame) -> tuple[DataFrame, Data
     return mergeable, quarantined
 
 
+def merged_total(stored: Column, delta: Column) -> Column:
+    """A key's total after one batch; a key that is not stored yet starts from zero."""
+    return F.coalesce(stored, F.lit(0).cast("bigint")) + delta
+
+
 def merge_counts(deltas: DataFrame, store: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add each batch delta to its stored total; emit only the batch's keys.
 
@@ -96,7 +101,7 @@ def merge_counts(deltas: DataFrame, store: DataFrame) -> tuple[DataFrame, DataFr
     invalid stored total. Totals are BIGINT, exact beyond 32 bits.
     """
     mergeable, quarantined = split_by_store(deltas, store)
-    merged = mergeable.select("key", "delta", (F.coalesce("stored", F.lit(0)) + F.col("delta")).alias("total"))
+    merged = mergeable.select("key", "delta", merged_total(F.col("stored"), F.col("delta")).alias("total"))
     return merged, quarantined
 
 

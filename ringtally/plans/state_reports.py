@@ -21,7 +21,7 @@ from ringtally.functions.text import total_reason
 from ringtally.operators.counts import count_by_key
 from ringtally.operators.messages import PLAIN_TOPIC, keyed_messages
 from ringtally.operators.state import (export_counter_store, import_counter_store, keyed_upsert,
-                                      merge_counts, parse_counter_store, state_lookup as lookup)
+                                      merge_counts, merged_total, parse_counter_store, state_lookup as lookup)
 from ringtally.plans.common import batch_start, counter_store, records
 from ringtally.session import new_run_dir
 
@@ -339,23 +339,22 @@ SELECT key, count(*) AS delta FROM (
 def batch_size_invariance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final totals from 30-second, 5-minute and single-batch merges, side by side.
 
-    Each run merges its batches' per-key deltas into the valid stored totals;
-    the batch lengths differ only in how messages are grouped before the
-    merge, so every key must end with the same total in all three.
+    Each run merges a key's deltas into its valid stored total batch after batch, in
+    landing order. A key has at most one delta per batch of the time span.
     """
     stored, invalid = _stored_valid(spark, tables_dir)
 
     def run(seconds: int | None, name: str) -> DataFrame:
         if seconds is None:
-            deltas = count_by_key_job(spark, tables_dir)
+            per_batch = count_by_key_job(spark, tables_dir).withColumn("batch_start", F.lit(None).cast("timestamp"))
         else:
             per_batch = plain_batched_messages(spark, tables_dir, seconds).groupBy("batch_start", "key").agg(
                 F.count(F.lit(1)).alias("delta"))
-            deltas = per_batch.groupBy("key").agg(F.sum("delta").alias("delta"))
-        kept = deltas.join(invalid, "key", "left_anti")
-        totals = stored.join(kept, "key", "full").select(
-            "key", (F.coalesce("stored", F.lit(0)) + F.coalesce("delta", F.lit(0))).cast("bigint").alias(name))
-        return totals
+        batches = per_batch.groupBy("key").agg(
+            F.array_sort(F.collect_list(F.struct("batch_start", "delta"))).alias("batches")).join(invalid, "key", "left_anti")
+        total = F.aggregate("batches", F.col("stored"), lambda total, batch: merged_total(total, batch["delta"]))
+        return stored.join(batches, "key", "full").select(
+            "key", F.when(F.col("batches").isNull(), F.col("stored")).otherwise(total).alias(name))
 
     out = run(30, "total_30s").join(run(300, "total_5m"), "key", "full").join(run(None, "total_one"), "key", "full")
     return out.select(

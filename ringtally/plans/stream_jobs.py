@@ -16,10 +16,10 @@ from ringtally.operators.ring import host_topic_list
 from ringtally.plans.common import MICROS_PER_SECOND, batch_start, records
 from ringtally.session import new_run_dir
 from ringtally.sources.tables import TOPIC_RECORDS, read_table, stream_folder, stream_table
+from ringtally.streaming import event_windows as EW
 from ringtally.streaming import feed_streams as FS
 from ringtally.streaming import running_counts as RC
 from ringtally.streaming import topic_streams as TS
-from ringtally.streaming.event_windows import WATERMARK_SECONDS, replay_watermark
 
 
 def plain_running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def restart_replay_check(spark: SparkSession, tables_dir: str, slices: int = 4)
 
     The plain topic's records are laid out as several landing-time slices so
     the job runs several micro-batches (about one slice per trigger). To replay the
-    last batch that wrote a snapshot, the job's own checkpoint is set back to before it.
+    last batch that added anything, the job's own checkpoint is set back to before it.
     """
     root = new_run_dir(spark, "restart-replay")
     source = f"{root}/input"
@@ -188,39 +188,31 @@ def feed_running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FS.feed_totals(ingest, store)
 
 
-def _timed_plain(spark: SparkSession, tables_dir: str) -> DataFrame:
-    recs = records(spark, tables_dir).where(
-        (F.col("topic") == PLAIN_TOPIC) & F.col("key").isNotNull() & F.col("timestamp").isNotNull())
-    return recs.groupBy("topic", "partition", "offset", F.col("key").cast("string").alias("key"), "timestamp").agg(
-        F.min("landed_at").alias("landed_at"))
+def _on_time(spark: SparkSession, tables_dir: str, label: str, slices: int) -> DataFrame:
+    """Plain-topic messages that a stream in landing order keeps under its watermark.
 
+    A watermark moves between micro-batches, so the records are laid out as
+    landing-time slices, about one per micro-batch.
+    """
+    root = new_run_dir(spark, label)
+    per_trigger = stage_landing_slices(spark, tables_dir, f"{root}/input", slices)
+    stream = stream_folder(spark, f"{root}/input", TOPIC_RECORDS, max_files_per_trigger=per_trigger)
+    RC.run_to_end(EW.start_on_time(stream, PLAIN_TOPIC, f"{root}/on-time", f"{root}/checkpoint"))
+    return spark.read.schema(EW.ON_TIME_SCHEMA).parquet(f"{root}/on-time")
 
-def watermarked_window_counts(spark: SparkSession, tables_dir: str,
-                              delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
-    """Per key and one-minute create-time window, the messages a 10-minute watermark keeps.
 
-    Replays the plain topic in 30-second landing batches: a record is dropped
-    when its create time is below the watermark of the batch it lands in.
-    """
-    tagged = replay_watermark(_timed_plain(spark, tables_dir), delay_seconds)
-    kept = tagged.where(~F.col("late"))
-    step = 60 * MICROS_PER_SECOND
-    return kept.groupBy(
-        F.timestamp_micros(F.unix_micros("timestamp") - F.pmod(F.unix_micros("timestamp"), F.lit(step))).alias("window_start"),
-        "key",
-    ).agg(F.count(F.lit(1)).alias("messages"))
-
-
-def late_record_side_output(spark: SparkSession, tables_dir: str,
-                            delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
-    """Records behind the watermark, written to a side table with how far behind they were."""
-    tagged = replay_watermark(_timed_plain(spark, tables_dir), delay_seconds)
-    late = tagged.where("late").select(
-        "topic", "partition", "offset", "key", "timestamp", "landed_at", "batch_start", "watermark",
-        ((F.unix_micros("watermark") - F.unix_micros("timestamp")) / 1000).cast("bigint").alias("behind_ms"))
-    out = new_run_dir(spark, "late-records")
-    late.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+def watermarked_window_counts(spark: SparkSession, tables_dir: str, slices: int = 6) -> DataFrame:
+    """Per key and one-minute create-time window, the messages that a 10-minute watermark keeps."""
+    return EW.window_counts(_on_time(spark, tables_dir, "window-counts", slices))
+
+
+def late_record_side_output(spark: SparkSession, tables_dir: str, slices: int = 6) -> DataFrame:
+    """Messages that arrive behind the watermark, in a side table instead of dropped silently."""
+    on_time = _on_time(spark, tables_dir, "late-records", slices)
+    out = new_run_dir(spark, "late-records-table")
+    late = EW.late_messages(read_table(spark, tables_dir, "topic_records"), PLAIN_TOPIC, on_time)
+    late.write.parquet(out)
+    return spark.read.schema(late.schema).parquet(out)
 
 
 # What the streaming jobs must end with, stated over the landed tables (DuckDB).

@@ -1,92 +1,55 @@
-"""Event-time windows with a watermark: live streaming form and a landing-order replay.
+"""Counting by event time under a watermark on create time.
 
-``windowed_counts_stream`` is the Structured Streaming job: per key and
-one-minute window of create time, with a watermark on create time; Spark drops
-records behind the watermark. ``late_records_stream`` is its side output,
-written by the same micro-batches instead of vanishing.
-
-``replay_watermark`` computes, from a landed table, what a live job cutting
-30-second processing-time batches would have seen: the watermark in force for
-a batch is the greatest create time of all earlier batches minus the delay,
-and a record is late when its create time is below the watermark of its
-batch. The window over batches holds one row per batch of the time span,
-however many records there are.
+Spark drops records behind the watermark without a trace. The stream here therefore
+writes the messages that were on time, each once; windows are counted from that
+table, and whatever is missing from it was late.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ringtally.operators.messages import MESSAGE_ID
-from ringtally.plans.common import MICROS_PER_SECOND, batch_start, floor_time
-from ringtally.streaming.store import list_batches
+from ringtally.plans.common import floor_time
 
 WATERMARK = "10 minutes"
-WATERMARK_SECONDS = 600
-
-
-def windowed_counts_stream(records: DataFrame, topic: str, delay: str = WATERMARK,
-                           window: str = "1 minute") -> DataFrame:
-    """Streaming per-key counts in event-time windows; late records are dropped by Spark."""
-    timed = (records.where((F.col("topic") == topic) & F.col("key").isNotNull() & F.col("timestamp").isNotNull())
-             .withWatermark("timestamp", delay)
-             .dropDuplicatesWithinWatermark(MESSAGE_ID))
-    return timed.groupBy(F.window("timestamp", window).alias("w"), F.col("key").cast("string").alias("key")).agg(
-        F.count(F.lit(1)).alias("messages")).select(F.col("w.start").alias("window_start"), "key", "messages")
-
-
-def start_with_side_output(records: DataFrame, topic: str, counts_path: str, late_path: str,
-                           checkpoint: str, delay_seconds: int = WATERMARK_SECONDS,
-                           trigger: dict | None = None) -> StreamingQuery:
-    """Count by event time and write records behind the watermark to a side table.
-
-    Each micro-batch reads the watermark it runs under from the batch before:
-    the greatest create time seen so far minus the delay, kept in a one-row
-    table per batch. Rows below it go to the side table; the rest are counted.
-    """
-    spark = records.sparkSession
+#: Where stateful steps may follow each other, Spark drops late records one micro-batch later. Here is only one such step.
+CHAINED = "spark.sql.streaming.statefulOperator.allowMultiple"
+ON_TIME_SCHEMA = "topic string, partition int, offset long, key string, timestamp timestamp, landed_at timestamp"
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        done = [b for b in list_batches(spark, f"{checkpoint}-watermarks") if b < batch_id]
-        mark = None
-        if done:
-            mark = spark.read.parquet(f"{checkpoint}-watermarks/batch={done[-1]}").first()["max_ts"]
-        rows = batch.where((F.col("topic") == topic) & F.col("key").isNotNull() & F.col("timestamp").isNotNull())
-        rows = rows.select(
-            *MESSAGE_ID, F.col("key").cast("string").alias("key"), "timestamp", "landed_at").distinct()
-        if mark is None:
-            late = F.lit(False)
-        else:
-            late = F.col("timestamp") < F.lit(mark) - F.expr(f"INTERVAL {delay_seconds} SECONDS")
-        tagged = rows.withColumn("late", late).persist()
-        tagged.where("late").drop("late").write.mode("overwrite").parquet(f"{late_path}/batch={batch_id}")
-        (tagged.where(~F.col("late")).groupBy(floor_time("timestamp", 60).alias("window_start"), "key")
-         .agg(F.count(F.lit(1)).alias("messages"))
-         .write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}"))
-        seen = tagged.agg(F.max("timestamp").alias("max_ts")).first()["max_ts"]
-        newest = max([t for t in (mark, seen) if t is not None], default=None)
-        spark.createDataFrame([(newest,)], "max_ts timestamp").write.mode("overwrite").parquet(
-            f"{checkpoint}-watermarks/batch={batch_id}")
-        tagged.unpersist()
 
-    return (records.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+def timed_messages(records: DataFrame, topic: str) -> DataFrame:
+    """Keyed records of ``topic`` that have a create time; copies are still in it."""
+    return records.where((F.col("topic") == topic) & F.col("key").isNotNull() & F.col("timestamp").isNotNull()).select(
+        *MESSAGE_ID, F.col("key").cast("string").alias("key"), "timestamp", "landed_at")
 
 
-def replay_watermark(messages: DataFrame, delay_seconds: int = WATERMARK_SECONDS,
-                     batch_seconds: int = 30) -> DataFrame:
-    """Tag each timed message with its landing batch, that batch's watermark, and ``late``.
+def start_on_time(records: DataFrame, topic: str, out: str, checkpoint: str, delay: str = WATERMARK,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Write each message of the stream that is not behind the watermark to ``out``, once.
 
-    ``messages`` needs ``timestamp`` (create time) and ``landed_at`` (first landing).
+    A copy that lands after its original's state has expired is itself behind the watermark.
     """
-    batched = messages.withColumn("batch_start", batch_start("landed_at", batch_seconds))
-    per_batch = batched.groupBy("batch_start").agg(F.max("timestamp").alias("max_ts"))
-    earlier = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select(
-        "batch_start",
-        F.timestamp_micros(F.unix_micros(F.max("max_ts").over(earlier)) - delay_seconds * MICROS_PER_SECOND)
-        .alias("watermark"))
-    tagged = batched.join(marks, "batch_start")
-    return tagged.withColumn("late", F.coalesce(F.col("timestamp") < F.col("watermark"), F.lit(False)))
+    kept = timed_messages(records, topic).withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(MESSAGE_ID)
+    conf = records.sparkSession.conf
+    before = conf.get(CHAINED, "true")
+    # The query takes over the settings as it starts.
+    conf.set(CHAINED, "false")
+    try:
+        return (kept.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"availableNow": True})).start())
+    finally:
+        conf.set(CHAINED, before)
+
+
+def window_counts(messages: DataFrame, seconds: int = 60) -> DataFrame:
+    """Messages per key and window of create time."""
+    return messages.groupBy(floor_time("timestamp", seconds).alias("window_start"), "key").agg(
+        F.count(F.lit(1)).alias("messages"))
+
+
+def late_messages(records: DataFrame, topic: str, on_time: DataFrame) -> DataFrame:
+    """Timed messages of ``topic`` that are not in ``on_time``, each once."""
+    return timed_messages(records, topic).dropDuplicates(MESSAGE_ID).join(on_time.select(*MESSAGE_ID), MESSAGE_ID, "left_anti")

@@ -1,21 +1,19 @@
-"""A counter table kept as one snapshot per micro-batch, for exactly-once totals.
+"""A counter table kept as snapshots and the deltas after them, for exactly-once totals.
 
 Layout under the store folder::
 
     snapshots/batch=<b>/   (key, total)       the whole table after batch b
+    deltas/batch=<b>/      (key, delta)       what batch b adds
     quarantine/batch=<b>/  (key, delta, ...)  deltas held back in batch b
     metrics/batch=<b>/     per-stage records and elapsed time of batch b
     seed_quarantine/       keys whose stored total is invalid
 
-Batch ``b`` reads the newest complete snapshot numbered below ``b`` (the seed
-is ``-1``) and overwrites snapshot ``b``. Replaying a batch after a failure,
-or after a restart from the stream checkpoint, rewrites the same snapshot
-from the same input, so no total is ever added twice. A snapshot counts as
-complete once Spark's ``_SUCCESS`` marker is written.
-
-Each batch rewrites the table, which costs O(keys) per batch (keys, not
-messages). When a batch's deltas are small enough they are broadcast, and the
-stored table is streamed through the merge once without being shuffled.
+A batch writes only its own keys. Totals are the newest snapshot (the seed is
+``-1``) plus the deltas of later batches; every ``compact_every`` such batches a
+new snapshot is written. Replaying a batch after a failure, or after a restart
+from the stream checkpoint, rewrites its own folders from the same input, so no
+delta is ever added twice. A folder counts as complete once Spark's ``_SUCCESS``
+marker is written, so an interrupted compaction leaves the totals as they were.
 """
 
 from __future__ import annotations
@@ -27,9 +25,8 @@ from pyspark.sql import functions as F
 
 from ringtally.operators.state import import_counter_store
 
-# Deltas (and quarantined seed keys) of at most this many keys are broadcast
-# into the merge; larger sides are joined with a shuffle.
-BROADCAST_DELTA_KEYS = 2_000_000
+#: Batches of deltas that are gathered before the next snapshot.
+COMPACT_EVERY = 20
 SEED_BATCH = -1
 
 
@@ -60,12 +57,12 @@ def list_batches(spark: SparkSession, folder: str) -> list[int]:
 
 
 class SnapshotStore:
-    """Running totals (key, total) with one complete snapshot per batch id."""
+    """Running totals (key, total) as of any batch since the last snapshot."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = COMPACT_EVERY):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._quarantine_keys_counted: int | None = None
+        self.compact_every = compact_every
 
     def _dir(self, kind: str, batch_id: int) -> str:
         return f"{self.root}/{kind}/batch={batch_id}"
@@ -76,44 +73,42 @@ class SnapshotStore:
     def seed(self, counter_store: DataFrame) -> None:
         """Write snapshot -1 from the text counter table (valid totals only)."""
         totals, quarantine = import_counter_store(counter_store)
-        totals.write.mode("overwrite").parquet(self._dir("snapshots", SEED_BATCH))
         quarantine.write.mode("overwrite").parquet(f"{self.root}/seed_quarantine")
-        self._quarantine_keys_counted = None
+        totals.write.mode("overwrite").parquet(self._dir("snapshots", SEED_BATCH))
 
     def seed_empty(self) -> None:
-        self.spark.createDataFrame([], "key string, total bigint").write.mode("overwrite").parquet(
-            self._dir("snapshots", SEED_BATCH))
         self.spark.createDataFrame([], "key string, total_text string, reason string").write.mode(
             "overwrite").parquet(f"{self.root}/seed_quarantine")
-        self._quarantine_keys_counted = None
+        self.spark.createDataFrame([], "key string, total bigint").write.mode("overwrite").parquet(
+            self._dir("snapshots", SEED_BATCH))
 
-    def latest_before(self, batch_id: int) -> int:
-        done = [b for b in list_batches(self.spark, f"{self.root}/snapshots") if b < batch_id]
+    def _parts(self, batch_id: int, before: int) -> tuple[int, list[int]]:
+        """The newest snapshot below ``before`` and the batches of deltas after it, up to ``batch_id``."""
+        done = [b for b in list_batches(self.spark, f"{self.root}/snapshots") if b < before]
         if not done:
-            raise RuntimeError(f"store {self.root} has no snapshot before batch {batch_id}; seed it first")
-        return done[-1]
+            raise RuntimeError(f"store {self.root} has no snapshot before batch {before}; seed it first")
+        return done[-1], [b for b in list_batches(self.spark, f"{self.root}/deltas") if done[-1] < b <= batch_id]
+
+    def _totals(self, base: int, later: list[int]) -> DataFrame:
+        totals = self.spark.read.schema("key string, total bigint").parquet(self._dir("snapshots", base))
+        if not later:
+            return totals
+        added = self.spark.read.schema("key string, delta bigint").parquet(*[self._dir("deltas", b) for b in later])
+        return totals.union(added).groupBy("key").agg(F.sum("total").alias("total"))
 
     def latest(self) -> int:
-        return self.latest_before(2 ** 62)
+        """The newest batch that added anything, or that of the seed."""
+        return max([SEED_BATCH, *list_batches(self.spark, f"{self.root}/deltas")])
 
     def snapshot(self, batch_id: int | None = None) -> DataFrame:
+        """Totals after ``batch_id``, by default after the newest batch."""
         b = self.latest() if batch_id is None else batch_id
-        return self.spark.read.schema("key string, total bigint").parquet(self._dir("snapshots", b))
+        return self._totals(*self._parts(b, b + 1))
 
     def quarantined_keys(self) -> DataFrame:
         return self.spark.read.schema("key string, total_text string, reason string").parquet(
             f"{self.root}/seed_quarantine").select("key")
 
-    def _quarantine_side(self) -> DataFrame:
-        """The quarantined seed keys, broadcast only when counted below the limit.
-
-        The seed never changes after it is written, so it is counted once per store.
-        """
-        keys = self.quarantined_keys()
-        if self._quarantine_keys_counted is None:
-            self._quarantine_keys_counted = keys.count()
-        return F.broadcast(keys) if self._quarantine_keys_counted <= BROADCAST_DELTA_KEYS else keys
-
     def quarantine(self) -> DataFrame:
         """Every delta held back, with the batch it arrived in."""
         path = f"{self.root}/quarantine"
@@ -129,40 +124,28 @@ class SnapshotStore:
         return self.spark.read.schema(schema).parquet(path)
 
     def apply_batch(self, deltas: DataFrame, batch_id: int) -> None:
-        """Merge one batch's (key, delta) rows; idempotent for a given batch id."""
+        """Add one batch's (key, delta) rows; idempotent for a given batch id."""
         spark = self.spark
         started = time.monotonic()
-        previous = self.snapshot(self.latest_before(batch_id))
         # The batch's deltas are computed once: every action below reads the cache
         # instead of running the micro-batch plan (and its stateful steps) again.
-        deltas = deltas.persist()
-        quarantined = self._quarantine_side()
-        held = deltas.join(quarantined, "key", "left_semi")
-        mergeable = deltas.join(quarantined, "key", "left_anti")
+        invalid = self.quarantined_keys().distinct().withColumn("held", F.lit(True))
+        marked = deltas.join(invalid, "key", "left").select(
+            "key", "delta", F.coalesce("held", F.lit(False)).alias("held")).persist()
+        mergeable = marked.where(~F.col("held")).select("key", "delta")
         stats = mergeable.agg(F.count(F.lit(1)).alias("keys"), F.sum("delta").alias("messages")).first()
         keys, messages = int(stats["keys"]), int(stats["messages"] or 0)
-        if keys == 0:
-            # Nothing to merge (for instance a batch run only to advance the
-            # watermark): the previous snapshot stays the newest one.
-            merged = None
-        elif keys <= BROADCAST_DELTA_KEYS:
-            small = F.broadcast(mergeable)
-            touched = previous.join(small, "key", "left_semi").select("key")
-            updated = previous.join(small, "key", "left").select(
-                "key", (F.col("total") + F.coalesce("delta", F.lit(0))).alias("total"))
-            fresh = mergeable.join(F.broadcast(touched), "key", "left_anti").select(
-                "key", F.col("delta").alias("total"))
-            merged = updated.unionByName(fresh)
-        else:
-            merged = previous.join(mergeable, "key", "full").select(
-                "key", (F.coalesce("total", F.lit(0)) + F.coalesce("delta", F.lit(0))).alias("total"))
         merge_ms = int((time.monotonic() - started) * 1000)
         started = time.monotonic()
-        if merged is not None:
-            merged.write.mode("overwrite").parquet(self._dir("snapshots", batch_id))
+        marked.where("held").select("key", "delta").write.mode("overwrite").parquet(self._dir("quarantine", batch_id))
+        # A batch without keys, for instance one that only advances a watermark, adds nothing.
+        if keys:
+            mergeable.write.mode("overwrite").parquet(self._dir("deltas", batch_id))
+            base, later = self._parts(batch_id, batch_id)
+            if len(later) >= self.compact_every:
+                self._totals(base, later).write.mode("overwrite").parquet(self._dir("snapshots", batch_id))
         write_ms = int((time.monotonic() - started) * 1000)
-        held.write.mode("overwrite").parquet(self._dir("quarantine", batch_id))
-        deltas.unpersist()
+        marked.unpersist()
         spark.createDataFrame(
             [(batch_id, "merge", keys, messages, merge_ms), (batch_id, "write", keys, messages, write_ms)],
             "batch_id bigint, stage string, records bigint, messages bigint, elapsed_ms bigint",

@@ -1,5 +1,6 @@
 """Decoding, sink shaping, the seeded workload and routed publishing."""
 
+import unicodedata
 from collections import Counter
 
 import pytest
@@ -64,10 +65,14 @@ def test_message_decode_keeps_every_row(spark, small):
     assert MJ.message_decode(spark, small).count() == len(brute.load(small, "topic_records"))
 
 
+def loose_form(raw):
+    loose = unicodedata.normalize("NFKC", raw).lower().strip(" \t\r\n\u200b")
+    return str(int(loose)) if loose.isascii() and loose.isdigit() else loose
+
+
 def test_key_form_collisions_against_brute_force(spark, small):
     from collections import Counter
 
-    from ringtally.functions.text import loose_form
     from ringtally.plans.topic_reports import key_form_collisions
 
     sent = Counter(m["key"].decode() for m in brute.messages(small, None))
@@ -79,12 +84,10 @@ def test_key_form_collisions_against_brute_force(spark, small):
     assert got == want
 
 
-def test_loose_form_rules():
-    from ringtally.functions.text import loose_form
-    assert loose_form(" 007\t") == "7"
-    assert loose_form("０") == "0"
-    assert loose_form("000") == "0"
-    assert loose_form("ABC") == "abc"
-    assert loose_form("​12") == "12"
-    assert loose_form("") == ""
-    assert loose_form("é") == loose_form("é")
+def test_loose_key_rules(spark):
+    from ringtally.functions.text import loose_key
+    forms = {" 007\t": "7", "\uff10": "0", "000": "0", "ABC": "abc", "\u200b12": "12", "": "", "e\u0301": "\u00e9",
+             "0a": "0a", "\u3000\u0416 ": "\u0436", "100": "100", None: None}
+    keys = spark.createDataFrame([(k,) for k in forms], "key string")
+    assert {r.key: r.loose for r in keys.withColumn("loose", loose_key("key")).collect()} == forms
+

@@ -12,7 +12,7 @@ from ringtally.session import new_run_dir
 from ringtally.sources.tables import TOPIC_RECORDS, read_table, stream_folder, stream_table
 from ringtally.streaming import event_windows as EW
 from ringtally.streaming import running_counts as RC
-from ringtally.streaming.store import SnapshotStore
+from ringtally.streaming.store import SnapshotStore, list_batches
 
 
 def stage(spark, small, folder, slices):
@@ -70,7 +70,7 @@ def test_rewound_batch_runs_again(spark, small):
     root = new_run_dir(spark, "rewound")
     per_trigger = stage(spark, small, f"{root}/input", 3)
     store = run_plain(spark, small, root, f"{root}/input", per_trigger)
-    files = lambda: set(spark.read.parquet(f"{root}/store/snapshots/batch={store.latest()}").inputFiles())
+    files = lambda: set(spark.read.parquet(f"{root}/store/deltas/batch={store.latest()}").inputFiles())
     before, want, last = files(), totals(store.snapshot()), store.latest()
     run_plain(spark, small, root, f"{root}/input", per_trigger)
     assert files() == before
@@ -108,51 +108,61 @@ def test_quarantined_keys_are_held_back(spark):
     assert {(r.key, r.delta) for r in store.quarantine().collect()} == {("b", 5)}
 
 
-def test_shuffled_merge_equals_broadcast_merge(spark, monkeypatch):
-    """Above the broadcast limit the store joins deltas and quarantine with a shuffle; totals agree."""
-    from ringtally.streaming import store as store_module
-
+def test_compaction_changes_no_total(spark):
+    """Totals agree whether a snapshot follows every batch, some or none, also when batches are replayed."""
     seed = spark.createDataFrame([("a", "1", None), ("b", "x", None), ("", "7", None)],
                                  "counter_key string, counter_total string, written_at timestamp")
-    batches = [[("a", 2), ("b", 5), ("c", 1), ("", 1)], [("a", 1), ("d", 3)], [("c", 4), ("b", 1)]]
-
-    def run(limit):
-        monkeypatch.setattr(store_module, "BROADCAST_DELTA_KEYS", limit)
-        store = SnapshotStore(spark, new_run_dir(spark, f"merge-limit-{limit}"))
+    batches = [[("a", 2), ("b", 5), ("c", 1), ("", 1)], [("a", 1), ("d", 3)], [], [("c", 4), ("b", 1)]]
+    for every in (1, 2, 100):
+        store = SnapshotStore(spark, new_run_dir(spark, f"compaction-{every}"), compact_every=every)
         store.seed(seed)
-        for batch_id, rows in enumerate(batches):
-            store.apply_batch(spark.createDataFrame(rows, "key string, delta bigint"), batch_id)
-        return totals(store.snapshot()), sorted((r.key, r.delta, r.batch) for r in store.quarantine().collect())
-
-    shuffled, broadcast = run(0), run(2_000_000)
-    assert shuffled == broadcast
-    assert shuffled[0] == {"a": 4, "c": 5, "": 8, "d": 3}
-    assert shuffled[1] == [("b", 1, 2), ("b", 5, 0)]
-
-
-def test_watermark_replay_marks_late_records(spark):
-    t0 = dt.datetime(2026, 3, 2, 0, 0, 0)
-    rows = [  # (offset, create time, landing time)
-        (0, t0, t0 + dt.timedelta(seconds=1)),
-        (1, t0 + dt.timedelta(minutes=30), t0 + dt.timedelta(minutes=30, seconds=1)),
-        (2, t0 + dt.timedelta(minutes=5), t0 + dt.timedelta(minutes=31)),
-        (3, t0 + dt.timedelta(minutes=25), t0 + dt.timedelta(minutes=31)),
-    ]
-    df = spark.createDataFrame([(o, c, l) for o, c, l in rows], "offset long, timestamp timestamp, landed_at timestamp")
-    tagged = {r.offset: r.late for r in EW.replay_watermark(df, 600).collect()}
-    assert tagged == {0: False, 1: False, 2: True, 3: False}
-
-
-def test_side_output_stream(spark, small):
-    root = new_run_dir(spark, "side-output")
-    source = f"{root}/input"
-    per_trigger = stage(spark, small, source, 4)
-    stream = stream_folder(spark, source, TOPIC_RECORDS, max_files_per_trigger=per_trigger)
-    q = EW.start_with_side_output(stream, PLAIN_TOPIC, f"{root}/counts", f"{root}/late", f"{root}/checkpoint")
-    RC.run_to_end(q)
-    counts = spark.read.parquet(f"{root}/counts").agg(F.sum("messages")).first()[0]
-    late = spark.read.parquet(f"{root}/late").count()
+        for batch_id in (0, 1, 1, 2, 3, 2, 3):
+            store.apply_batch(spark.createDataFrame(batches[batch_id], "key string, delta bigint"), batch_id)
+        assert totals(store.snapshot()) == {"a": 4, "c": 5, "": 8, "d": 3}
+        assert sorted((r.key, r.delta, r.batch) for r in store.quarantine().collect()) == [("b", 1, 3), ("b", 5, 0)]
+        assert list_batches(spark, f"{store.root}/snapshots") == {1: [-1, 0, 1, 3], 2: [-1, 1], 100: [-1]}[every]
+        # A batch writes its own keys and nothing else.
+        assert totals(spark.read.parquet(f"{store.root}/deltas/batch=1").withColumnRenamed("delta", "total")) == {"a": 1, "d": 3}
+
+
+def test_interrupted_compaction_is_ignored(spark):
+    store = SnapshotStore(spark, new_run_dir(spark, "interrupted"), compact_every=2)
+    store.seed_empty()
+    for batch_id in range(2):
+        store.apply_batch(spark.createDataFrame([("a", 1)], "key string, delta bigint"), batch_id)
+    # As if the job had been lost before the marker of a finished write.
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{store.root}/snapshots/batch=1/_SUCCESS")
+    assert path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, False)
+    assert totals(store.snapshot()) == {"a": 2}
+    store.apply_batch(spark.createDataFrame([("a", 1)], "key string, delta bigint"), 1)
+    assert totals(store.snapshot()) == {"a": 2}
+
+
+def test_watermark_keeps_on_time_messages(spark):
+    t0 = dt.datetime(2026, 3, 2)
+    at = lambda minutes: t0 + dt.timedelta(minutes=minutes)
+    source = new_run_dir(spark, "watermark")
+    # (offset, minute of creation) of three micro-batches; offset 1 lands again in the second.
+    for batch in ([(0, 0), (1, 30)], [(1, 30), (2, 5), (3, 25)], [(4, 31)]):
+        rows = [(PLAIN_TOPIC, 0, o, at(m), at(40), bytearray(b"k"), None, None) for o, m in batch]
+        spark.createDataFrame(rows, TOPIC_RECORDS).coalesce(1).write.mode("append").parquet(source)
+    RC.run_to_end(EW.start_on_time(stream_folder(spark, source, TOPIC_RECORDS, 1), PLAIN_TOPIC, f"{source}-kept", f"{source}-checkpoint"))
+    kept = spark.read.schema(EW.ON_TIME_SCHEMA).parquet(f"{source}-kept")
+    assert sorted(r.offset for r in kept.collect()) == [0, 1, 3, 4]
+    late = EW.late_messages(spark.read.schema(TOPIC_RECORDS).parquet(source), PLAIN_TOPIC, kept)
+    assert [r.offset for r in late.collect()] == [2]
+
+
+def test_counted_and_late_messages_are_all_timed_messages(spark, small):
+    counted = J.watermarked_window_counts(spark, small).agg(F.sum("messages")).first()[0]
+    late = J.late_record_side_output(spark, small).count()
     timed = read_table(spark, small, "topic_records").where(
         (F.col("topic") == PLAIN_TOPIC) & F.col("key").isNotNull() & F.col("timestamp").isNotNull()
     ).dropDuplicates(["topic", "partition", "offset"]).count()
-    assert counts + late == timed
+    assert late and counted + late == timed
+
+
+def test_broken_merge_shows_in_batch_lengths(spark, small, monkeypatch):
+    assert all(r.equal for r in S.batch_size_invariance(spark, small).collect())
+    monkeypatch.setattr(S, "merged_total", lambda stored, delta: delta)
+    assert not all(r.equal for r in S.batch_size_invariance(spark, small).collect())
