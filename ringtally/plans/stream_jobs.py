@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ringtally.operators.messages import PLAIN_TOPIC
 from ringtally.operators.ring import host_topic_list
-from ringtally.plans.common import MICROS_PER_SECOND, batch_start, records
+from ringtally.plans.common import batch_start
 from ringtally.session import new_run_dir
 from ringtally.sources.tables import TOPIC_RECORDS, read_table, stream_folder, stream_table
 from ringtally.streaming import event_windows as EW
