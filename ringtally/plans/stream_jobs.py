@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ringtally.operators.messages import PLAIN_TOPIC
 from ringtally.operators.ring import host_topic_list
@@ -188,27 +189,46 @@ def feed_running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FS.feed_totals(ingest, store)
 
 
-def _on_time(spark: SparkSession, tables_dir: str, label: str, slices: int) -> DataFrame:
-    """Plain-topic messages that a stream in landing order keeps under its watermark.
+def stage_watermark_slices(spark: SparkSession, messages: DataFrame, folder: str) -> None:
+    """Write ``messages`` to ``folder`` in one pass, one file per slice of ``EW.landing_slices``.
 
-    A watermark moves between micro-batches, so the records are laid out as
-    landing-time slices, about one per micro-batch.
+    A file stream reads older files first, so each file gets its slice's landing time.
     """
+    slices = EW.landing_slices(messages)
+    if not slices:
+        messages.limit(0).coalesce(1).write.parquet(folder)
+        return
+    starts = spark.createDataFrame(slices, "batch long, slice long")
+    (messages.withColumn("batch", F.unix_micros(batch_start())).join(F.broadcast(starts), "batch").drop("batch")
+     .repartition("slice").write.partitionBy("slice").parquet(folder))
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    for start in sorted({start for _, start in slices}):
+        for status in fs.listStatus(path(f"{folder}/slice={start}")):
+            fs.setTimes(status.getPath(), start // 1000, -1)
+            if fs.getFileStatus(status.getPath()).getModificationTime() != start // 1000:
+                raise RuntimeError(f"{folder} does not keep file times, which put the stream in landing order")
+
+
+def _on_time(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
+    """Plain-topic messages that a stream in landing order keeps under its watermark."""
     root = new_run_dir(spark, label)
-    per_trigger = stage_landing_slices(spark, tables_dir, f"{root}/input", slices)
-    stream = stream_folder(spark, f"{root}/input", TOPIC_RECORDS, max_files_per_trigger=per_trigger)
+    messages = EW.timed_messages(read_table(spark, tables_dir, "topic_records"), PLAIN_TOPIC)
+    stage_watermark_slices(spark, messages, f"{root}/input")
+    schema = StructType.fromDDL(f"{EW.ON_TIME_SCHEMA}, slice long")
+    stream = stream_folder(spark, f"{root}/input", schema, max_files_per_trigger=1)
     RC.run_to_end(EW.start_on_time(stream, PLAIN_TOPIC, f"{root}/on-time", f"{root}/checkpoint"))
     return spark.read.schema(EW.ON_TIME_SCHEMA).parquet(f"{root}/on-time")
 
 
-def watermarked_window_counts(spark: SparkSession, tables_dir: str, slices: int = 6) -> DataFrame:
+def watermarked_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key and one-minute create-time window, the messages that a 10-minute watermark keeps."""
-    return EW.window_counts(_on_time(spark, tables_dir, "window-counts", slices))
+    return EW.window_counts(_on_time(spark, tables_dir, "window-counts"))
 
 
-def late_record_side_output(spark: SparkSession, tables_dir: str, slices: int = 6) -> DataFrame:
+def late_record_side_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that arrive behind the watermark, in a side table instead of dropped silently."""
-    on_time = _on_time(spark, tables_dir, "late-records", slices)
+    on_time = _on_time(spark, tables_dir, "late-records")
     out = new_run_dir(spark, "late-records-table")
     late = EW.late_messages(read_table(spark, tables_dir, "topic_records"), PLAIN_TOPIC, on_time)
     late.write.parquet(out)

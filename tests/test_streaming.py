@@ -162,6 +162,23 @@ def test_counted_and_late_messages_are_all_timed_messages(spark, small):
     assert late and counted + late == timed
 
 
+def test_watermark_moves_with_every_landing_batch(spark, tmp_path):
+    """A message 25 minutes behind is late, though the topic goes on for a week."""
+    at = lambda minutes: dt.datetime(2026, 3, 2) + dt.timedelta(minutes=minutes)
+    # Minutes of creation and landing; the message at index 2 is behind the watermark, the one at 3 is not.
+    times = [(0, 0), (30, 30), (5, 31), (25, 31), (10_000, 10_000)]
+    rows = [(PLAIN_TOPIC, 0, i, at(made), at(landed), bytearray(b"k"), None, None) for i, (made, landed) in enumerate(times)]
+    spark.createDataFrame(rows, TOPIC_RECORDS).write.parquet(f"{tmp_path}/topic_records.parquet")
+    assert [r.offset for r in J.late_record_side_output(spark, str(tmp_path)).collect()] == [2]
+    assert J.watermarked_window_counts(spark, str(tmp_path)).agg(F.sum("messages")).first()[0] == 4
+
+
+def test_watermark_over_an_empty_topic(spark, tmp_path):
+    spark.createDataFrame([], TOPIC_RECORDS).write.parquet(f"{tmp_path}/topic_records.parquet")
+    assert J.late_record_side_output(spark, str(tmp_path)).count() == 0
+    assert J.watermarked_window_counts(spark, str(tmp_path)).count() == 0
+
+
 def test_broken_merge_shows_in_batch_lengths(spark, small, monkeypatch):
     assert all(r.equal for r in S.batch_size_invariance(spark, small).collect())
     monkeypatch.setattr(S, "merged_total", lambda stored, delta: delta)
