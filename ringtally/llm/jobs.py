@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringtally.llm import language, mixing, packing, secret_scan, simhash, token_counts, url_rules, vector_search, warc
+from ringtally.llm import (
+    language, license_scan, mixing, packing, secret_scan, simhash, token_counts, url_rules, vector_search, warc, whitening)
 from ringtally.llm.exact_dedup import duplicate_groups
 
 #: Host, path and verdict; a rule holds for its host and all subdomains.
@@ -83,3 +84,21 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the component of near copies it belongs to."""
     return simhash.near_duplicates(spark, table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on its eight principal axes, in steps of 1/1024 and moved far from zero, which centring undoes."""
+    found = whitening.whiten(spark, table(spark, tables_dir, "embeddings"), components=8, scale=1024, offset=100_000)
+    return found.withColumn("deviation", F.col("deviation").cast("bigint"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document names: the places of fixed phrases, and the labels of phrases and whole notices."""
+    found = license_scan.find_licenses(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    phrases = F.filter("licenses", lambda x: x["phrase"])
+    starts = F.transform(phrases, lambda x: x["start"])
+    labels = lambda found: F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda x: x["label"]))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(phrases).alias("base_labels"), labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licenses", lambda x: x["share"])), F.lit(0.0)).alias("score"))
