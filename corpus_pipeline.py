@@ -5,6 +5,10 @@
 ``run`` reads ``<tables>/documents.parquet``. Each stage works on all that the one
 before it kept, and its result is written below ``spark.checkpoint.dir``
 and read back, so a stage never recomputes another.
+
+All stages but the last keep the columns of ``documents``, whatever their names, and its repeated rows but for copies.
+Decisions are made by ``doc_id``: rows without an id go through every stage as they are, once
+each. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,13 +27,22 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a letter and those that lie between two languages."""
-    found = language.predict(spark, docs, language.train(spark, docs))
+    """Drop documents without a letter, null texts too, and those that lie between two languages.
+
+    Where no document has a ``lang`` to learn from, every text with a letter stays.
+    """
+    model = language.train(spark, docs)
+    if not model.languages:
+        return docs.filter(F.col("doc_id").isNull() | F.col("text").rlike(r"\p{L}"))
+    found = language.predict(spark, docs, model)
     return _without(docs, found.filter("lang_pred = 'und' or ambiguous"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of documents with equal text keep the one with the smallest id, and that once if its row is repeated."""
+    """Of documents with equal text keep the one with the smallest id, and that once if its row is repeated.
+
+    A null text equals an empty one.
+    """
     groups = written(spark, duplicate_groups(spark, docs), "copies")
     repeated = groups.filter("kept and group_size > 1").groupBy("doc_id").count().filter("count > 1").select("doc_id")
     once = docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
@@ -37,7 +50,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest id."""
+    """Of each group of near copies keep the document with the smallest id. Texts without words are near copies of each other."""
     return _without(docs, simhash.near_duplicates(spark, docs).filter("doc_id <> component_id"))
 
 
@@ -45,16 +58,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """Take documents whole, up to three times each, so that sources come near their shares.
 
     A document that the mix takes in part is taken whole if that is nearer than leaving it out.
-    Documents without words are left out.
+    Documents without words are left out. A null source is a source like any other.
     """
     times = F.round(F.try_divide("taken", "size")).cast("int")
-    taken = (mixing.mix_sources(spark, docs).select("doc_id", times.alias("mix_times")).filter("mix_times > 0")
+    named = docs.filter("doc_id is not null")
+    taken = (mixing.mix_sources(spark, named).select("doc_id", times.alias("mix_times")).filter("mix_times > 0")
              .groupBy("doc_id").agg(F.explode(F.sequence(F.lit(1), F.max("mix_times"))).alias("mix_time")))
-    return docs.join(taken, "doc_id").select(*docs.columns)
+    return named.join(taken, "doc_id").select(*docs.columns).unionByName(docs.filter("doc_id is null"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 4096."""
+    """Place every document's tokens in sequences of 4096; a null text counts as empty."""
     return packing.pack(spark, docs)
 
 
