@@ -189,46 +189,54 @@ def feed_running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FS.feed_totals(ingest, store)
 
 
-def stage_watermark_slices(spark: SparkSession, messages: DataFrame, folder: str) -> None:
-    """Write ``messages`` to ``folder`` in one pass, one file per slice of ``EW.landing_slices``.
+#: Landing time that a micro-batch of the watermark jobs covers. The watermark moves between micro-batches only: a
+#: message that is late by less than the watermark moved in its own hour still counts.
+SLICE_SECONDS = 3600
 
-    A file stream reads older files first, so each file gets its slice's landing time.
+
+def stage_in_landing_order(spark: SparkSession, messages: DataFrame, folder: str, seconds: int) -> str:
+    """Write ``messages`` in one pass, a folder per slice of landing time; returns where a file stream finds them in order.
+
+    A file stream reads older files first, so each file gets its slice's landing time. Where the
+    file system keeps no such times, the slices are written anew, one after the other.
     """
-    slices = EW.landing_slices(messages)
-    if not slices:
-        messages.limit(0).coalesce(1).write.parquet(folder)
-        return
-    starts = spark.createDataFrame(slices, "batch long, slice long")
-    (messages.withColumn("batch", F.unix_micros(batch_start())).join(F.broadcast(starts), "batch").drop("batch")
-     .repartition("slice").write.partitionBy("slice").parquet(folder))
+    start = (F.unix_micros(batch_start(seconds=seconds)) / 1000).cast("long")
+    messages.withColumn("slice", start).repartition("slice").write.partitionBy("slice").parquet(folder)
     path = spark._jvm.org.apache.hadoop.fs.Path
     fs = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    for start in sorted({start for _, start in slices}):
-        for status in fs.listStatus(path(f"{folder}/slice={start}")):
-            fs.setTimes(status.getPath(), start // 1000, -1)
-            if fs.getFileStatus(status.getPath()).getModificationTime() != start // 1000:
-                raise RuntimeError(f"{folder} does not keep file times, which put the stream in landing order")
-
-
-def _on_time(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
+    slices = sorted(int(s.getPath().getName().removeprefix("slice=")) for s in fs.listStatus(path(folder)) if s.isDirectory())
+    kept = True
+    for at in slices:
+        for status in fs.listStatus(path(f"{folder}/slice={at}")):
+            fs.setTimes(status.getPath(), at, -1)
+            kept = kept and fs.getFileStatus(status.getPath()).getModificationTime() == at
+    if kept and slices:
+        return folder
+    messages.limit(0).coalesce(1).write.parquet(f"{folder}-ordered")
+    for at in slices:
+        spark.read.schema(messages.schema).parquet(f"{folder}/slice={at}").coalesce(1).write.mode("append").parquet(f"{folder}-ordered")
+    return f"{folder}-ordered"
+
+
+def _on_time(spark: SparkSession, tables_dir: str, label: str, seconds: int) -> DataFrame:
     """Plain-topic messages that a stream in landing order keeps under its watermark."""
     root = new_run_dir(spark, label)
     messages = EW.timed_messages(read_table(spark, tables_dir, "topic_records"), PLAIN_TOPIC)
-    stage_watermark_slices(spark, messages, f"{root}/input")
-    schema = StructType.fromDDL(f"{EW.ON_TIME_SCHEMA}, slice long")
-    stream = stream_folder(spark, f"{root}/input", schema, max_files_per_trigger=1)
-    RC.run_to_end(EW.start_on_time(stream, PLAIN_TOPIC, f"{root}/on-time", f"{root}/checkpoint"))
+    source = stage_in_landing_order(spark, messages, f"{root}/input", seconds)
+    largest = messages.groupBy(batch_start(seconds=seconds)).count().agg(F.max("count")).first()[0] or 0
+    stream = stream_folder(spark, source, StructType.fromDDL(EW.ON_TIME_SCHEMA), max_files_per_trigger=1)
+    RC.run_to_end(EW.start_on_time(stream, PLAIN_TOPIC, f"{root}/on-time", f"{root}/checkpoint", batch_messages=largest))
     return spark.read.schema(EW.ON_TIME_SCHEMA).parquet(f"{root}/on-time")
 
 
-def watermarked_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def watermarked_window_counts(spark: SparkSession, tables_dir: str, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Per key and one-minute create-time window, the messages that a 10-minute watermark keeps."""
-    return EW.window_counts(_on_time(spark, tables_dir, "window-counts"))
+    return EW.window_counts(_on_time(spark, tables_dir, "window-counts", slice_seconds))
 
 
-def late_record_side_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+def late_record_side_output(spark: SparkSession, tables_dir: str, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Messages that arrive behind the watermark, in a side table instead of dropped silently."""
-    on_time = _on_time(spark, tables_dir, "late-records")
+    on_time = _on_time(spark, tables_dir, "late-records", slice_seconds)
     out = new_run_dir(spark, "late-records-table")
     late = EW.late_messages(read_table(spark, tables_dir, "topic_records"), PLAIN_TOPIC, on_time)
     late.write.parquet(out)

@@ -7,19 +7,20 @@ table, and whatever is missing from it was late.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ringtally.operators.messages import MESSAGE_ID
-from ringtally.plans.common import batch_start, floor_time
+from ringtally.plans.common import floor_time
 
 WATERMARK = "10 minutes"
 #: Where stateful steps may follow each other, Spark drops late records one micro-batch later. Here is only one such step.
 CHAINED = "spark.sql.streaming.statefulOperator.allowMultiple"
+PARTITIONS = "spark.sql.shuffle.partitions"
 ON_TIME_SCHEMA = "topic string, partition int, offset long, key string, timestamp timestamp, landed_at timestamp"
-#: Messages after which a slice ends at the next landing batch, so that no file grows with the topic.
-SLICE_MESSAGES = 1_000_000
+#: Messages per micro-batch for which one more partition of state is worth its upkeep.
+STATE_MESSAGES = 200_000
 
 
 def timed_messages(records: DataFrame, topic: str) -> DataFrame:
@@ -28,49 +29,26 @@ def timed_messages(records: DataFrame, topic: str) -> DataFrame:
         *MESSAGE_ID, F.col("key").cast("string").alias("key"), "timestamp", "landed_at")
 
 
-def landing_slices(messages: DataFrame, delay: str = WATERMARK) -> list[tuple[int, int]]:
-    """Start of each 30-second landing batch and of the slice it belongs to, in microseconds.
-
-    The watermark moves between micro-batches. A stream with a micro-batch per slice drops
-    the same messages as one with a micro-batch per landing batch, of which a week has 20,000:
-    a new slice starts wherever the watermark of that moment passes a message that the
-    watermark of the slice before it does not.
-    """
-    landed = messages.select(batch_start().alias("batch"), "timestamp")
-    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    # Spark keeps the watermark in whole milliseconds. One row per landing batch, however many messages.
-    marks = landed.groupBy("batch").agg(F.max("timestamp").alias("newest")).select(
-        "batch", (F.date_trunc("millisecond", F.max("newest").over(earlier)) - F.expr(f"INTERVAL {delay}")).alias("mark"))
-    behind = F.when(F.col("timestamp") <= F.col("mark"), F.col("timestamp"))
-    batches = landed.join(F.broadcast(marks), "batch").groupBy("batch", "mark").agg(
-        F.max(behind).alias("behind"), F.count(F.lit(1)).alias("messages")).orderBy("batch").select(
-        *[F.unix_micros(c).alias(c) for c in ("batch", "mark", "behind")], "messages")
-    slices, start, mark, held = [], None, None, 0
-    for batch, new_mark, newest_behind, count in batches.collect():
-        passes_more = newest_behind is not None and (mark is None or newest_behind > mark)
-        if start is None or passes_more or held + count > SLICE_MESSAGES:
-            start, mark, held = batch, new_mark, 0
-        held += count
-        slices.append((batch, start))
-    return slices
-
-
 def start_on_time(records: DataFrame, topic: str, out: str, checkpoint: str, delay: str = WATERMARK,
-                  trigger: dict | None = None) -> StreamingQuery:
+                  trigger: dict | None = None, batch_messages: int | None = None) -> StreamingQuery:
     """Write each message of the stream that is not behind the watermark to ``out``, once.
 
     A copy that lands after its original's state has expired is itself behind the watermark.
+    ``batch_messages``, the messages of a usual micro-batch, sets how many partitions the state has, at most those of the session.
     """
     kept = timed_messages(records, topic).withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(MESSAGE_ID)
     conf = records.sparkSession.conf
-    before = conf.get(CHAINED, "true")
+    before = {CHAINED: conf.get(CHAINED, "true"), PARTITIONS: conf.get(PARTITIONS)}
     # The query takes over the settings as it starts.
     conf.set(CHAINED, "false")
+    if batch_messages is not None:
+        conf.set(PARTITIONS, str(min(int(before[PARTITIONS]), 1 + batch_messages // STATE_MESSAGES)))
     try:
         return (kept.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
                 .trigger(**(trigger or {"availableNow": True})).start())
     finally:
-        conf.set(CHAINED, before)
+        for key, value in before.items():
+            conf.set(key, value)
 
 
 def window_counts(messages: DataFrame, seconds: int = 60) -> DataFrame:

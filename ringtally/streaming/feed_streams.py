@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ringtally.sources import feeds
 from ringtally.sources.tables import FEED_CHUNKS
 from ringtally.streaming.running_counts import run_to_end
-from ringtally.streaming.store import SnapshotStore, list_batches, path_exists
+from ringtally.streaming.store import BatchLog, SnapshotStore, path_exists
 
 LINES_SCHEMA = "feed string, connection int, line_no bigint, line_bytes binary, terminated boolean"
 
@@ -32,10 +32,7 @@ class LineIngest:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-
-    def _batches(self, before: int | None = None) -> list[int]:
-        done = list_batches(self.spark, f"{self.root}/out")
-        return [b for b in done if before is None or b < before]
+        self._log = BatchLog(spark, f"{self.root}/out")
 
     def _part(self, batch_id: int, kind: str) -> DataFrame | None:
         path = f"{self.root}/out/batch={batch_id}/kind={kind}"
@@ -43,9 +40,9 @@ class LineIngest:
             return None
         return self.spark.read.schema(PACKED_SCHEMA).parquet(path)
 
-    def carry(self, before: int | None = None) -> DataFrame:
-        done = self._batches(before)
-        part = self._part(done[-1], "carry") if done else None
+    def carry(self, before: float = float("inf")) -> DataFrame:
+        done = self._log.newest(before)
+        part = None if done is None else self._part(done, "carry")
         if part is None:
             return feeds.empty_carry(self.spark)
         return part.select(*feeds.CONNECTION, "seq", "last_byte", "line_no", F.col("bytes").alias("open_bytes"))
@@ -56,11 +53,11 @@ class LineIngest:
             return self.spark.createDataFrame([], LINES_SCHEMA)
         return part.select(*feeds.CONNECTION, "line_no", F.col("bytes").alias("line_bytes"), "terminated")
 
-    def parked(self, before: int) -> DataFrame:
+    def parked(self, before: float = float("inf")) -> DataFrame:
         """Chunks held back by the last complete batch before ``before``."""
-        done = self._batches(before)
-        path = f"{self.root}/parked/batch={done[-1]}" if done else None
-        if path is None or not path_exists(self.spark, path):
+        done = self._log.newest(before)
+        path = f"{self.root}/parked/batch={done}"
+        if done is None or not path_exists(self.spark, path):
             return self.spark.createDataFrame([], FEED_CHUNKS)
         return self.spark.read.schema(FEED_CHUNKS).parquet(path)
 
@@ -90,18 +87,19 @@ class LineIngest:
             *feeds.CONNECTION, "line_no", F.col("open_bytes").alias("bytes"),
             F.lit(None).cast("boolean").alias("terminated"), "seq", "last_byte", F.lit("carry").alias("kind")))
         packed.write.mode("overwrite").partitionBy("kind").parquet(f"{self.root}/out/batch={batch_id}")
+        self._log.wrote(batch_id)
         candidates.unpersist()
         return self.completed(batch_id)
 
     def lines(self) -> DataFrame:
         """Every line so far: completed lines plus open tails as unterminated lines."""
-        done = self._batches()
-        if not done:
+        done = self._log.newest()
+        if done is None:
             return feeds.decode_lines(self.spark.createDataFrame([], LINES_SCHEMA))
         # Batches complete in order, so every batch up to the last complete one
         # is whole; the folder layout lets the read prune to kind=line.
         packed = self.spark.read.schema(PACKED_SCHEMA + ", batch int, kind string").parquet(f"{self.root}/out")
-        completed = packed.where((F.col("kind") == "line") & (F.col("batch") <= done[-1])).select(
+        completed = packed.where((F.col("kind") == "line") & (F.col("batch") <= done)).select(
             *feeds.CONNECTION, "line_no", F.col("bytes").alias("line_bytes"), "terminated")
         return feeds.decode_lines(completed).unionByName(self.open_lines())
 
@@ -111,7 +109,7 @@ class LineIngest:
         Parked chunks are joined in ``seq`` order to what their connection has open,
         as if the missing chunk had been empty.
         """
-        carry, parked = self.carry(), self.parked(before=2 ** 62)
+        carry, parked = self.carry(), self.parked()
         if parked.isEmpty():
             return feeds.decode_lines(feeds.close_carry(carry))
         lines, rest = feeds.assemble_lines(parked, carry)

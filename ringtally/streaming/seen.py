@@ -1,8 +1,8 @@
 """Message ids that a streaming job has handled, so that copies landing in any later batch are dropped.
 
 Copies of a record carry its landing time. The ids are therefore kept by landing
-hour, and a batch is compared only with the hours that it holds itself. Nothing
-expires: files may arrive in any order and be divided into batches in any way.
+hour, and a batch lists and reads only the folders of the hours that it holds itself, however
+long the job has run. Nothing expires: files may arrive in any order and be divided into batches in any way.
 """
 
 from __future__ import annotations
@@ -13,16 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtally.operators.messages import MESSAGE_ID
+from ringtally.streaming.store import path_exists
 
-IDS_SCHEMA = "topic string, partition int, offset long, batch int, landing_hour long"
+IDS_SCHEMA = "topic string, partition int, offset long, landing_hour long, batch int"
 
 
 class SeenMessages:
-    """Ids below ``root``, in one folder per batch id and landing hour; a replayed batch rewrites its own."""
+    """Ids below ``root``, in one folder per landing hour and batch id; a replayed batch rewrites its own."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
+    def before(self, batch_id: int, hours: list[int]) -> DataFrame | None:
+        """Ids of earlier batches that landed in ``hours``; None if there are none."""
+        folders = [f for f in (f"{self.root}/landing_hour={h}" for h in hours) if path_exists(self.spark, f)]
+        if batch_id == 0 or not folders:
+            return None
+        return self.spark.read.schema(IDS_SCHEMA).option("basePath", self.root).parquet(*folders).where(F.col("batch") < batch_id)
+
     def handle_new(self, batch: DataFrame, batch_id: int, handle: Callable[[DataFrame], None]) -> None:
         """Call ``handle`` with the batch's messages that no earlier batch had, each once.
 
@@ -32,13 +40,12 @@ class SeenMessages:
         once = batch.withColumn("landing_hour", F.floor(F.unix_micros("landed_at") / 3_600_000_000)
                                 ).dropDuplicates(MESSAGE_ID).persist()
         hours = [r.landing_hour for r in once.select("landing_hour").distinct().collect()]
-        fresh = once
-        if batch_id > 0 and hours:
-            seen = self.spark.read.schema(IDS_SCHEMA).parquet(self.root).where(
-                F.col("landing_hour").isin(hours) & (F.col("batch") < batch_id))
+        seen, fresh = self.before(batch_id, hours), once
+        if seen is not None:
             fresh = once.join(seen.select(*MESSAGE_ID), MESSAGE_ID, "left_anti").persist()
-        fresh.select(*MESSAGE_ID, "landing_hour").repartition("landing_hour").write.mode("overwrite").partitionBy(
-            "landing_hour").parquet(f"{self.root}/batch={batch_id}")
+        # Files of about equal size, however many of the messages landed in one hour.
+        (fresh.select(*MESSAGE_ID, "landing_hour", F.lit(batch_id).alias("batch")).hint("rebalance", F.col("landing_hour"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("landing_hour", "batch").parquet(self.root))
         handle(fresh.drop("landing_hour"))
         fresh.unpersist()
         once.unpersist()

@@ -2,15 +2,16 @@
 
 Layout under the store folder::
 
-    snapshots/batch=<b>/   (key, total)       the whole table after batch b
-    deltas/batch=<b>/      (key, delta)       what batch b adds
-    quarantine/batch=<b>/  (key, delta, ...)  deltas held back in batch b
-    metrics/batch=<b>/     per-stage records and elapsed time of batch b
-    seed_quarantine/       keys whose stored total is invalid
+    snapshots/batch=<s>/            (key, total)   the whole table after batch s
+    deltas/after=<s>/batch=<b>/     (key, delta)   what batch b adds, s being the newest snapshot before it
+    quarantine/batch=<b>/           (key, delta)   deltas held back in batch b
+    metrics/batch=<b>/              per-stage records and elapsed time of batch b
+    seed_quarantine/                keys whose stored total is invalid
 
 A batch writes only its own keys. Totals are the newest snapshot (the seed is
 ``-1``) plus the deltas of later batches; every ``compact_every`` such batches a
-new snapshot is written. Replaying a batch after a failure, or after a restart
+new snapshot is written. A batch looks only at the newest snapshot's name and at the deltas
+after it, however many batches there were before. Replaying a batch after a failure, or after a restart
 from the stream checkpoint, rewrites its own folders from the same input, so no
 delta is ever added twice. A folder counts as complete once Spark's ``_SUCCESS``
 marker is written, so an interrupted compaction leaves the totals as they were.
@@ -41,19 +42,36 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def list_batches(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids of the complete ``batch=<b>`` sub-folders of ``folder``."""
+def _named_batches(spark: SparkSession, folder: str) -> list[int]:
     fs, hpath = _fs(spark, folder)
     if not fs.exists(hpath):
         return []
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
-            marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return sorted(int(name.split("=", 1)[1]) for name in names if name.startswith("batch="))
+
+
+def list_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids of the complete ``batch=<b>`` sub-folders of ``folder``."""
+    return [b for b in _named_batches(spark, folder) if path_exists(spark, f"{folder}/batch={b}/_SUCCESS")]
+
+
+class BatchLog:
+    """Which batches a folder holds, for the one job that writes it: listed once, then kept in step by the job."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self._named: list[int] | None = None
+
+    def newest(self, before: float = float("inf")) -> int | None:
+        """The newest complete batch before ``before``."""
+        if self._named is None:
+            self._named = _named_batches(self.spark, self.folder)
+        return next((b for b in reversed(self._named)
+                     if b < before and path_exists(self.spark, f"{self.folder}/batch={b}/_SUCCESS")), None)
+
+    def wrote(self, batch_id: int) -> None:
+        if self._named is not None and batch_id not in self._named[-2:]:
+            self._named = sorted({*self._named, batch_id})
 
 
 class SnapshotStore:
@@ -64,11 +82,16 @@ class SnapshotStore:
         self.root = root.rstrip("/")
         self.compact_every = compact_every
 
+        self._own_snapshots = BatchLog(spark, f"{self.root}/snapshots")
+
     def _dir(self, kind: str, batch_id: int) -> str:
         return f"{self.root}/{kind}/batch={batch_id}"
 
+    def _deltas(self, base: int) -> str:
+        return f"{self.root}/deltas/after={base}"
+
     def seeded(self) -> bool:
-        return SEED_BATCH in list_batches(self.spark, f"{self.root}/snapshots")
+        return path_exists(self.spark, f"{self._dir('snapshots', SEED_BATCH)}/_SUCCESS")
 
     def seed(self, counter_store: DataFrame) -> None:
         """Write snapshot -1 from the text counter table (valid totals only)."""
@@ -82,28 +105,30 @@ class SnapshotStore:
         self.spark.createDataFrame([], "key string, total bigint").write.mode("overwrite").parquet(
             self._dir("snapshots", SEED_BATCH))
 
-    def _parts(self, batch_id: int, before: int) -> tuple[int, list[int]]:
-        """The newest snapshot below ``before`` and the batches of deltas after it, up to ``batch_id``."""
-        done = [b for b in list_batches(self.spark, f"{self.root}/snapshots") if b < before]
-        if not done:
+    def _base(self, before: float, log: BatchLog | None = None) -> int:
+        """The newest snapshot below ``before``."""
+        base = (log or BatchLog(self.spark, f"{self.root}/snapshots")).newest(before)
+        if base is None:
             raise RuntimeError(f"store {self.root} has no snapshot before batch {before}; seed it first")
-        return done[-1], [b for b in list_batches(self.spark, f"{self.root}/deltas") if done[-1] < b <= batch_id]
+        return base
 
     def _totals(self, base: int, later: list[int]) -> DataFrame:
         totals = self.spark.read.schema("key string, total bigint").parquet(self._dir("snapshots", base))
         if not later:
             return totals
-        added = self.spark.read.schema("key string, delta bigint").parquet(*[self._dir("deltas", b) for b in later])
+        added = self.spark.read.schema("key string, delta bigint").parquet(*[f"{self._deltas(base)}/batch={b}" for b in later])
         return totals.union(added).groupBy("key").agg(F.sum("total").alias("total"))
 
     def latest(self) -> int:
         """The newest batch that added anything, or that of the seed."""
-        return max([SEED_BATCH, *list_batches(self.spark, f"{self.root}/deltas")])
+        base = self._base(float("inf"))
+        return max([base, *list_batches(self.spark, self._deltas(base))])
 
     def snapshot(self, batch_id: int | None = None) -> DataFrame:
         """Totals after ``batch_id``, by default after the newest batch."""
-        b = self.latest() if batch_id is None else batch_id
-        return self._totals(*self._parts(b, b + 1))
+        last = float("inf") if batch_id is None else batch_id
+        base = self._base(last + 1)
+        return self._totals(base, [b for b in list_batches(self.spark, self._deltas(base)) if b <= last])
 
     def quarantined_keys(self) -> DataFrame:
         return self.spark.read.schema("key string, total_text string, reason string").parquet(
@@ -140,10 +165,12 @@ class SnapshotStore:
         marked.where("held").select("key", "delta").write.mode("overwrite").parquet(self._dir("quarantine", batch_id))
         # A batch without keys, for instance one that only advances a watermark, adds nothing.
         if keys:
-            mergeable.write.mode("overwrite").parquet(self._dir("deltas", batch_id))
-            base, later = self._parts(batch_id, batch_id)
+            base = self._base(batch_id, self._own_snapshots)
+            mergeable.write.mode("overwrite").parquet(f"{self._deltas(base)}/batch={batch_id}")
+            later = [b for b in list_batches(spark, self._deltas(base)) if b <= batch_id]
             if len(later) >= self.compact_every:
                 self._totals(base, later).write.mode("overwrite").parquet(self._dir("snapshots", batch_id))
+                self._own_snapshots.wrote(batch_id)
         write_ms = int((time.monotonic() - started) * 1000)
         marked.unpersist()
         spark.createDataFrame(

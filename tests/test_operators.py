@@ -15,6 +15,7 @@ from ringtally.sources.feeds import line_stream_scan
 from ringtally.sources.sinks import topic_publish
 from ringtally.sources.tables import TOPIC_RECORDS, read_table, stream_folder
 from ringtally.streaming import running_counts as RC
+from ringtally.streaming.store import list_batches
 
 
 def plan_of(df):
@@ -127,7 +128,7 @@ def test_feed_stream_over_several_batches_equals_one_pass(spark, small):
             "append").parquet(f"{root}/input")
     stream = stream_folder(spark, f"{root}/input", FEED_CHUNKS, max_files_per_trigger=1)
     ingest = FS.run_line_ingest(spark, stream, f"{root}/run")
-    assert len(ingest._batches()) >= 3
+    assert len(list_batches(spark, f"{ingest.root}/out")) >= 3
     got = sorted(ingest.lines().select("feed", "connection", "line_no", "line").collect())
     want = sorted(lines_of(spark, small).select("feed", "connection", "line_no", "line").collect())
     assert got == want

@@ -12,6 +12,7 @@ from ringtally.session import new_run_dir
 from ringtally.sources.tables import TOPIC_RECORDS, read_table, stream_folder, stream_table
 from ringtally.streaming import event_windows as EW
 from ringtally.streaming import running_counts as RC
+from ringtally.streaming.seen import SeenMessages
 from ringtally.streaming.store import SnapshotStore, list_batches
 
 
@@ -70,7 +71,7 @@ def test_rewound_batch_runs_again(spark, small):
     root = new_run_dir(spark, "rewound")
     per_trigger = stage(spark, small, f"{root}/input", 3)
     store = run_plain(spark, small, root, f"{root}/input", per_trigger)
-    files = lambda: set(spark.read.parquet(f"{root}/store/deltas/batch={store.latest()}").inputFiles())
+    files = lambda: set(spark.read.parquet(f"{root}/store/deltas/*/batch={store.latest()}").inputFiles())
     before, want, last = files(), totals(store.snapshot()), store.latest()
     run_plain(spark, small, root, f"{root}/input", per_trigger)
     assert files() == before
@@ -122,7 +123,7 @@ def test_compaction_changes_no_total(spark):
         assert sorted((r.key, r.delta, r.batch) for r in store.quarantine().collect()) == [("b", 1, 3), ("b", 5, 0)]
         assert list_batches(spark, f"{store.root}/snapshots") == {1: [-1, 0, 1, 3], 2: [-1, 1], 100: [-1]}[every]
         # A batch writes its own keys and nothing else.
-        assert totals(spark.read.parquet(f"{store.root}/deltas/batch=1").withColumnRenamed("delta", "total")) == {"a": 1, "d": 3}
+        assert totals(spark.read.parquet(f"{store.root}/deltas/*/batch=1").withColumnRenamed("delta", "total")) == {"a": 1, "d": 3}
 
 
 def test_interrupted_compaction_is_ignored(spark):
@@ -154,19 +155,19 @@ def test_watermark_keeps_on_time_messages(spark):
 
 
 def test_counted_and_late_messages_are_all_timed_messages(spark, small):
-    counted = J.watermarked_window_counts(spark, small).agg(F.sum("messages")).first()[0]
-    late = J.late_record_side_output(spark, small).count()
+    counted = J.watermarked_window_counts(spark, small, 12 * 3600).agg(F.sum("messages")).first()[0]
+    late = J.late_record_side_output(spark, small, 12 * 3600).count()
     timed = read_table(spark, small, "topic_records").where(
         (F.col("topic") == PLAIN_TOPIC) & F.col("key").isNotNull() & F.col("timestamp").isNotNull()
     ).dropDuplicates(["topic", "partition", "offset"]).count()
     assert late and counted + late == timed
 
 
-def test_watermark_moves_with_every_landing_batch(spark, tmp_path):
+def test_watermark_moves_with_every_landing_hour(spark, tmp_path):
     """A message 25 minutes behind is late, though the topic goes on for a week."""
     at = lambda minutes: dt.datetime(2026, 3, 2) + dt.timedelta(minutes=minutes)
     # Minutes of creation and landing; the message at index 2 is behind the watermark, the one at 3 is not.
-    times = [(0, 0), (30, 30), (5, 31), (25, 31), (10_000, 10_000)]
+    times = [(0, 0), (30, 30), (5, 61), (25, 61), (10_000, 10_000)]
     rows = [(PLAIN_TOPIC, 0, i, at(made), at(landed), bytearray(b"k"), None, None) for i, (made, landed) in enumerate(times)]
     spark.createDataFrame(rows, TOPIC_RECORDS).write.parquet(f"{tmp_path}/topic_records.parquet")
     assert [r.offset for r in J.late_record_side_output(spark, str(tmp_path)).collect()] == [2]
@@ -183,3 +184,26 @@ def test_broken_merge_shows_in_batch_lengths(spark, small, monkeypatch):
     assert all(r.equal for r in S.batch_size_invariance(spark, small).collect())
     monkeypatch.setattr(S, "merged_total", lambda stored, delta: delta)
     assert not all(r.equal for r in S.batch_size_invariance(spark, small).collect())
+
+
+def test_a_batch_reads_only_its_hours_and_the_newest_deltas(spark):
+    """After 200 batches, a new one leaves alone everything but its own landing hour and the deltas since the last snapshot."""
+    root = new_run_dir(spark, "long-running")
+    # Made-up leftovers of 200 batches in other hours, which no reader could open.
+    spark.range(200).select(F.lit("not a Parquet file").alias("value"), F.col("id").alias("batch"), F.col("id").alias("landing_hour")).write.partitionBy(
+        "landing_hour", "batch").text(f"{root}/seen")
+    spark.range(200).select(F.lit("not a Parquet file").alias("value"), (F.col("id") - F.col("id") % 20).alias("after"), F.col("id").alias("batch")).where(
+        "batch < 180").write.partitionBy("after", "batch").text(f"{root}/deltas")
+    store = SnapshotStore(spark, root)
+    store.seed_empty()
+    spark.createDataFrame([("a", 5)], "key string, total bigint").write.parquet(f"{root}/snapshots/batch=199")
+    seen = SeenMessages(spark, f"{root}/seen")
+    landed = dt.datetime(2026, 3, 2, 5)
+    batch = lambda offsets: spark.createDataFrame([(PLAIN_TOPIC, 0, o, landed, "a") for o in offsets],
+                                                  "topic string, partition int, offset long, landed_at timestamp, key string")
+    for batch_id, offsets in ((200, [1, 2]), (201, [2, 3]), (202, [1, 4, 4]), (202, [1, 4, 4])):
+        seen.handle_new(batch(offsets), batch_id, lambda fresh: store.apply_batch(RC.key_deltas(fresh), batch_id))
+    assert totals(store.snapshot()) == {"a": 9}
+    hour = int(landed.replace(tzinfo=dt.timezone.utc).timestamp() // 3600)
+    assert all(f"/landing_hour={hour}/" in f for f in seen.before(203, [hour]).inputFiles())
+    assert all("/after=199/" in f or "/batch=199/" in f for f in store.snapshot().inputFiles())
