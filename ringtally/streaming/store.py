@@ -100,8 +100,14 @@ class SnapshotStore:
         totals.write.mode("overwrite").parquet(self._dir("snapshots", SEED_BATCH))
 
     def seed_empty(self) -> None:
-        self.spark.createDataFrame([], "key string, total_text string, reason string").write.mode(
-            "overwrite").parquet(f"{self.root}/seed_quarantine")
+        self._seed_nothing(self.spark.createDataFrame([], "key string, total_text string, reason string"))
+
+    def seed_beside(self, store: SnapshotStore) -> None:
+        """Start without totals, to hold what is added to ``store``'s; the same keys are held back."""
+        self._seed_nothing(self.spark.read.schema("key string, total_text string, reason string").parquet(f"{store.root}/seed_quarantine"))
+
+    def _seed_nothing(self, quarantine: DataFrame) -> None:
+        quarantine.write.mode("overwrite").parquet(f"{self.root}/seed_quarantine")
         self.spark.createDataFrame([], "key string, total bigint").write.mode("overwrite").parquet(
             self._dir("snapshots", SEED_BATCH))
 
