@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtally.session import new_run_dir
@@ -34,3 +36,8 @@ def attach_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str
     return (rows.join(hot, keys, "inner")
             .unionByName(rows.join(F.broadcast(hot.select(*keys)), keys, "left_anti")
                          .join(groups.filter(F.col(size) <= least), keys, "left")))
+
+
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often ``use`` names it, also for each item of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))

@@ -25,6 +25,8 @@ WIDE_SPACE = r"[\x09-\x0D][\x09-\x0D\x20]*|\x20[\x09-\x0D\x20]+"
 #: Distinct text bytes that one bucket may hold before it splits.
 BUCKET_BYTES = 24 << 20
 
+#: Above so many buckets, a task owns several.
+MOST_TASKS = 100_000
 #: The directory stops doubling here: keys alike in so many bits share a bucket.
 MOST_DEPTH = 24
 
@@ -141,7 +143,10 @@ def duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id
     owned = keyed.select("key", "body", "text_sha256", "doc_id").mapInArrow(
         _collapse(directory), "bucket int, key long, body string, text_sha256 string, "
                               "doc_id long, copies long")
-    index = written(spark, owned.repartition(int(directory[-1]) + 1, "bucket")
+    # Each task owns a run of neighbouring buckets, all of about equal size.
+    buckets = int(directory[-1]) + 1
+    tasks = min(buckets, MOST_TASKS)
+    index = written(spark, owned.repartitionById(tasks, F.floor(F.col("bucket").cast("long") * tasks / buckets).cast("int"))
                     .sortWithinPartitions("bucket", "key").mapInArrow(_chain, INDEX_SCHEMA),
                     "dedup-index")
     found = attach_groups(entries.select("doc_id", "key", "text_sha256"),

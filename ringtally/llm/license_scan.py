@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringtally.llm.common import computed_once
+
 #: Words are runs of digits, English letters and characters beyond ASCII, in lower case.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that name a licence wherever they stand.
@@ -75,11 +77,6 @@ def word_frequencies(docs: DataFrame, index: list[Template]) -> dict[str, int]:
             .groupBy("word").agg(F.count("*").alias("texts")).collect()}
 
 
-def _with(value: Column, use) -> Column:
-    """``use(value)``, with the value worked out once however often ``use`` names it."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _literals(words: tuple[str, ...]) -> Column:
     return F.array(*[F.lit(w) for w in words])
 
@@ -114,7 +111,7 @@ def find_licenses(docs: DataFrame, index: list[Template] | None = None) -> DataF
         hits = F.filter(F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("at"))), lambda h: h["word"].isin(looked_up))
         found = lambda hs: F.flatten(F.array(*[_places(t, r, words, hs) for t, r in zip(index, rare)]))
         return F.struct(F.size(words).cast("long").alias("n_words"),
-                        _with(hits, lambda hs: F.when(F.size(hs) < 2, none).otherwise(found(hs))).alias("licenses"))
+                        computed_once(hits, lambda hs: F.when(F.size(hs) < 2, none).otherwise(found(hs))).alias("licenses"))
 
-    return docs.withColumn("licenses", _with(words_of("text"), scan)).withColumns(
+    return docs.withColumn("licenses", computed_once(words_of("text"), scan)).withColumns(
         {"n_words": F.col("licenses.n_words"), "licenses": F.col("licenses.licenses")})

@@ -8,10 +8,13 @@ by a set log-likelihood ratio. Everything runs as DataFrame functions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringtally.llm.common import computed_once
+
 #: Kind, pattern, quick test, group that is measured, characters it needs. Order breaks ties between spans.
 KINDS = (
     ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -23,6 +26,9 @@ RANDOM = "random"
 #: What the models judge: long runs of the characters that keys and identifiers are made of.
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 ORDINARY = r"[A-Za-z0-9+/_=-]{6,}"
+SPANS = "array<struct<start:int,order:int,end:int,kind:string,value:string>>"
+#: Matches that are looked at in one block.
+BLOCK_SPANS = 64
 #: Pairs' worth of weight that a character's overall share has in what may follow another.
 PRIOR = 16
 
@@ -32,19 +38,53 @@ def _found(text: Column, pattern: str, group: int, least: int, kind: str, order:
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), hits.alias("hit"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
-    state = F.struct(F.lit(0).alias("at"), _none().alias("spans"))
 
-    def step(acc: Column, x: Column) -> Column:
-        start = acc["at"] + F.char_length(x["gap"])
+    def step(at: Column, x: Column) -> tuple[Column, Column]:
+        start = at + F.char_length(x["gap"])
         end = start + F.coalesce(F.char_length(x["hit"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(kind).alias("kind"), x["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(F.char_length(x["value"]) >= least, F.array_append(acc["spans"], span)).otherwise(acc["spans"]).alias("spans"))
+        return end, F.when(F.char_length(x["value"]) >= least, span)
+
+    return _spans(parts, F.lit(0), step)
+
+
+def _spans(items: Column, state: Column, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """The spans that ``step(state, item)`` gives beside its next state, item after item; null spans are left out.
+
+    Items are taken in blocks, first for the state at each block's start, then for the spans: an array that
+    grows with every item would be copied as often.
+    """
+    def gather(block: Column, at: Column) -> Column:
+        def add(acc: Column, x: Column) -> Column:
+            after, span = step(acc["state"], x)
+            return F.struct(after.alias("state"), F.when(span.isNotNull(), F.array_append(acc["spans"], span)).otherwise(acc["spans"]).alias("spans"))
+        return F.aggregate(block, F.struct(at.alias("state"), _none().alias("spans")), add, lambda acc: acc["spans"])
 
-    return F.aggregate(parts, state, step, lambda acc: acc["spans"])
+    def scan(blocks: Column) -> Column:
+        states = F.aggregate(blocks, F.array(state), lambda states, block: F.array_append(
+            states, F.aggregate(block, F.element_at(states, -1), lambda at, x: step(at, x)[0])))
+        return computed_once(states, lambda states: F.flatten(F.transform(blocks, lambda block, i: gather(block, F.get(states, i)))))
+
+    cut = lambda items: F.transform(F.sequence(F.lit(0), F.floor(F.size(items) / BLOCK_SPANS).cast("int")),
+                                    lambda b: F.slice(items, b * BLOCK_SPANS + 1, BLOCK_SPANS))
+    return computed_once(items, lambda items: computed_once(cut(items), scan))
+
+
+def _apart(fixed: Column, tokens: Column) -> Column:
+    """All fixed spans, and the tokens that overlap none of them.
+
+    A token is compared with how far the fixed spans before it reach, then with where those after it begin.
+    """
+    is_token = lambda x: x["order"] == len(KINDS)
+    onward = lambda reach, x: (F.when(is_token(x), reach).otherwise(F.greatest(reach, x["end"])), F.when(~is_token(x) | (x["start"] >= reach), x))
+    back = lambda next_one, x: (F.when(is_token(x), next_one).otherwise(x["start"]), F.when(~is_token(x) | (x["end"] <= next_one), x))
+    clear = _spans(F.array_sort(F.concat(fixed, tokens)), F.lit(0), onward)
+    return F.when((F.size(fixed) == 0) | (F.size(tokens) == 0), F.concat(fixed, tokens)).otherwise(
+        _spans(F.reverse(clear), F.lit(2 ** 31 - 1), back))
 
 
 def _none() -> Column:
-    return F.array().cast("array<struct<start:int,order:int,end:int,kind:string,value:string>>")
+    return F.array().cast(SPANS)
 
 
 def pattern_spans(text: Column) -> Column:
@@ -110,6 +150,5 @@ def find_secrets(spark: SparkSession, docs: DataFrame, ratios: list[float], leas
 
     found = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"), pattern_spans(text).alias("fixed"))
     tokens = F.when(F.col("text").rlike(TOKEN), _found(F.col("text"), TOKEN, 0, 1, RANDOM, len(KINDS))).otherwise(_none())
-    found = found.select("doc_id", "fixed", F.filter(tokens, lambda t: ~F.exists(
-        "fixed", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))).alias("tokens"))
-    return found.select("doc_id", F.array_sort(F.concat("fixed", F.filter("tokens", lambda t: ratio(t["value"]) >= least_ratio))).alias("spans"))
+    found = found.select("doc_id", _apart(F.col("fixed"), tokens).alias("spans"))
+    return found.select("doc_id", F.array_sort(F.filter("spans", lambda s: (s["order"] < len(KINDS)) | (ratio(s["value"]) >= least_ratio))).alias("spans"))

@@ -2,7 +2,7 @@
 
 No piece holds a space after another character, so each run of spaces with the
 word after it is merged alone. The words that a task has not met yet are laid end
-to end in one array; every step applies the best pair of each word, in all words at once.
+to end in one array; every step applies the best pair of each word at all its places, in all words at once.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 KEPT_WORDS = 400_000
 #: Characters of text that are split into words at once.
 TEXT_CHARS = 1 << 20
-#: Above every rank; a rank and a position fit one 64-bit number.
+#: Above every rank.
 NO_PAIR = np.int64(1) << 30
 
 
@@ -59,6 +59,27 @@ class PieceMerger:
         at = np.minimum(np.searchsorted(self.code, code), len(self.code) - 1)
         return at, self.code[at] == code
 
+    def _lowest_pairs(self, symbol: np.ndarray, part: np.ndarray, best: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+        """Where each part's lowest pair starts: all its places from the left that do not overlap.
+
+        Merging one place can make a pair of even lower rank, which would come before the next place. Parts where
+        that can happen get their leftmost place only.
+        """
+        place = np.arange(len(symbol))
+        hit = (best == lowest) & (lowest != NO_PAIR)
+        opens = hit & ~np.concatenate([[False], hit[:-1]])
+        pick = np.flatnonzero(hit & ((place - np.maximum.accumulate(np.where(opens, place, 0))) % 2 == 0))
+        if not len(pick):
+            return pick
+        merged = self.merged[self._pairs(symbol[pick], symbol[pick + 1])[0]]
+        before, after = np.maximum(pick - 1, 0), np.minimum(pick + 2, len(symbol) - 1)
+        lower = np.zeros(len(pick), bool)
+        for a, b in ((symbol[before], merged), (merged, symbol[after]), (merged, merged)):
+            at, there = self._pairs(a, b)
+            lower |= there & (self.rank[at] < lowest[pick])
+        leftmost = np.concatenate([[True], part[pick[1:]] != part[pick[:-1]]])
+        return pick[leftmost | ~np.isin(part[pick], part[pick[lower]])]
+
     def count(self, words: list[str]) -> np.ndarray:
         """Number of pieces of each word; a character that is no piece counts its UTF-8 bytes."""
         points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -82,14 +103,11 @@ class PieceMerger:
         rate(np.arange(len(symbol)))
         while len(symbol):
             first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-            # Lowest rank, then leftmost.
-            lowest = np.minimum.reduceat(best * (1 << 31) + np.arange(len(best)), first)
-            pick = lowest & ((1 << 31) - 1)
-            going = best[pick] != NO_PAIR
             sizes = np.diff(np.append(first, len(symbol)))
-            stay = np.repeat(going, sizes)
+            lowest = np.repeat(np.minimum.reduceat(best, first), sizes)
+            stay = lowest != NO_PAIR
             np.add.at(total, word[~stay], cost[~stay])
-            pick = pick[going]
+            pick = self._lowest_pairs(symbol, part, best, lowest)
             if not len(pick):
                 break
             at, _ = self._pairs(symbol[pick], symbol[pick + 1])

@@ -95,7 +95,8 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: DataFrame, default:
     fits its host and all subdomains if the URL's path starts with the rule's; the
     longest (host and path together) wins. URLs that no rule fits, null URLs and
     those without ``://`` get a null rule and the ``default`` verdict. Rules with a null
-    host are left out; a null path fits every path. Repeated pages each get a row.
+    host are left out; a null path fits every path. Repeated pages each get a row, and no pages give none.
+    Of equally long rules the one whose text comes last holds, and ``block`` before ``allow`` for equal ones.
     """
     ship_package(spark)
     url = F.col(url_col).cast("string")
@@ -107,10 +108,12 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: DataFrame, default:
         F.lit(None).cast("long").alias("page_id"), F.translate("host", UPPER, LOWER).alias("host"),
         F.coalesce("path", F.lit("")).alias("path"), F.lit(True).alias("is_rule"), "verdict"
     ).withColumn("key", host_key(F.col("host"))).select(*columns)
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), urls.count() // 1_000_000)
-    sample = sorted(r.key for r in urls.select("key", F.xxhash64("page_id", "path").alias("draw"))
-                    .orderBy("draw").limit(SAMPLES * parts).collect())
-    bounds = sample[SAMPLES::SAMPLES]
+    count = urls.count()
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), count // 1_000_000)
+    # About SAMPLES keys per range reach the driver, drawn by a hash.
+    drawn = F.pmod(F.xxhash64("page_id", "path"), F.lit(10 ** 12)) < 10 ** 12 * SAMPLES * parts // max(count, 1)
+    sample = sorted(r.key for r in urls.filter(drawn).select("key").collect())
+    bounds = sample[SAMPLES::SAMPLES][:parts - 1]
     dealt = urls.union(domains).mapInArrow(
         _deal(bounds), "part int, key string, is_rule boolean, page_id long, host string, path string, verdict string")
     return (dealt.repartition(parts, "part").sortWithinPartitions("part", "key", F.desc("is_rule"))

@@ -20,7 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringtally.llm.common import written
+from ringtally.llm.common import attach_groups, written
 from ringtally.session import new_run_dir, ship_package
 
 #: An archive that has reached this size is closed and the next one begun.
@@ -107,8 +107,9 @@ def write_archives(spark: SparkSession, pages: DataFrame, id_col: str = "page_id
     own = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"), html.alias("html"))
     marks = written(spark, own.select("page_id", F.sha1("html").alias("mark"), F.octet_length("html").alias("size")), "warc-marks")
     # Payloads that occur once need no entry: the rest go to their pages by id, so that no payload is a hot key.
-    first = marks.filter(F.col("size") >= least_revisit).groupBy("mark", "size").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
-    again = marks.join(first.filter("n > 1"), ["mark", "size"]).filter("not page_id <=> refers_to").select(
+    first = written(spark, marks.filter(F.col("size") >= least_revisit).groupBy("mark", "size").agg(
+        F.min("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1"), "warc-repeated")
+    again = attach_groups(marks, first, ["mark", "size"], "n").filter("n is not null and not page_id <=> refers_to").select(
         F.coalesce("page_id", F.lit(-1)).alias("id"), "mark", "refers_to").distinct()
     rows = own.withColumns({"id": F.coalesce("page_id", F.lit(-1)), "mark": F.sha1("html")}).join(again, ["id", "mark"], "left")
     folder = new_run_dir(spark, "warc")

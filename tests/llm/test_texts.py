@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from zlib import crc32
 
 import numpy as np
@@ -39,6 +40,20 @@ def test_pieces_are_as_many_as_the_library_makes(merger, texts):
     assert [int(counts[a:b].sum()) for a, b in zip(ends[:-1], ends[1:], strict=True)] == [len(model.encode(t)) for t in texts]
 
 
+def test_long_words_count_like_the_library_in_proportionate_time(merger):
+    model = sentencepiece.SentencePieceProcessor(model_file=PIECE_FILE)
+    rng = random.Random(9)
+    texts = ["".join(rng.choice(letters) for _ in range(rng.randint(50, 400))) for letters in ["ab", "aab", "then", "-=", "日本a", "ing"] * 30]
+    texts += ["a" * 1001, "=-" * 500, "the" * 333, "tion" * 200 + "s"]
+    assert merger.count(["▁" + t for t in texts]).tolist() == [len(model.encode(t)) for t in texts]
+
+    def seconds(n):
+        started = time.perf_counter()
+        merger.count(["▁" + "a" * n])
+        return time.perf_counter() - started
+    assert seconds(400_000) < 6 * seconds(200_000) + 0.5
+
+
 def test_token_counts(spark):
     model = sentencepiece.SentencePieceProcessor(model_file=PIECE_FILE)
     rows = documents()
@@ -152,6 +167,31 @@ def test_pattern_spans_against_brute_force(spark):
     assert got == {i: brute_spans(t or "") for i, t in enumerate(texts)}
 
 
+def test_random_strings_do_not_overlap_patterns(spark):
+    """Credentials here are made up for the test."""
+    rng = random.Random(11)
+    bits = ["password=", "abcdefghijklmnopqrstuvw", "0123456789abcdef" * 2, "AKIA" + "B" * 14, "/", " ", "\n", "=x"]
+    texts = ["".join(rng.choice(bits) for _ in range(rng.randint(1, 60))) for _ in range(200)] + ["AKIA" + "B" * 14 + "/abcdefghijklmnopqrstuvw "] * 2
+    texts += [("password=12345678 " + "x" * 25 + " ") * 700]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)] + [(0, texts[0], None, "y")], "doc_id long, text string, spans string, fixed string")
+    for r in secret_scan.find_secrets(spark, docs, [1.0] * (1 << 14)).collect():
+        fixed = [tuple(map(int, s.split(":")[1:])) for s in brute_spans(texts[r.doc_id])]
+        want = [m.span() for m in re.finditer(secret_scan.TOKEN, texts[r.doc_id]) if not any(a < m.end() and m.start() < b for a, b in fixed)]
+        assert [(s.start, s.end) for s in r.spans if s.kind == "random"] == want and len(r.spans) == len(fixed) + len(want)
+    assert secret_scan.find_secrets(spark, docs.limit(0), [1.0] * (1 << 14)).count() == 0
+
+
+def test_secret_time_grows_with_the_matches(spark):
+    def seconds(n):
+        docs = spark.createDataFrame([(1, ("token=abcdefgh1 " + "y" * 24 + " ") * n)], "doc_id long, text string").persist()
+        docs.count()
+        started = time.perf_counter()
+        assert len(secret_scan.find_secrets(spark, docs, [1.0] * (1 << 14)).first().spans) == 2 * n
+        return time.perf_counter() - started
+    seconds(100)
+    assert seconds(20_000) < 6 * seconds(10_000) + 2
+
+
 def test_random_strings_are_told_from_identifiers(spark):
     """Keys and identifiers here are made up for the test."""
     rng = random.Random(7)
