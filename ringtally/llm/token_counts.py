@@ -2,7 +2,7 @@
 
 No piece holds a space after another character, so each run of spaces with the
 word after it is merged alone. The words that a task has not met yet are laid end
-to end in one array; every step applies the best pair of each word at all its places, in all words at once.
+to end in one array; every step applies the best pair of each word, in all words at once.
 """
 
 from __future__ import annotations
@@ -26,7 +26,9 @@ WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 KEPT_WORDS = 400_000
 #: Characters of text that are split into words at once.
 TEXT_CHARS = 1 << 20
-#: Above every rank.
+#: Symbols of a word beyond which its lowest pair is merged at all its places at once; shorter words gain nothing by it.
+LONG_PART = 64
+#: Above every rank; a rank and a position fit one 64-bit number.
 NO_PAIR = np.int64(1) << 30
 
 
@@ -104,10 +106,14 @@ class PieceMerger:
         while len(symbol):
             first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
             sizes = np.diff(np.append(first, len(symbol)))
-            lowest = np.repeat(np.minimum.reduceat(best, first), sizes)
-            stay = lowest != NO_PAIR
+            leftmost = np.minimum.reduceat(best * (1 << 31) + np.arange(len(best)), first)
+            lowest = leftmost >> 31
+            stay = np.repeat(lowest != NO_PAIR, sizes)
             np.add.at(total, word[~stay], cost[~stay])
-            pick = self._lowest_pairs(symbol, part, best, lowest)
+            if sizes.max() > LONG_PART:
+                pick = self._lowest_pairs(symbol, part, best, np.repeat(lowest, sizes))
+            else:
+                pick = (leftmost & ((1 << 31) - 1))[lowest != NO_PAIR]
             if not len(pick):
                 break
             at, _ = self._pairs(symbol[pick], symbol[pick + 1])

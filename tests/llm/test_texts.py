@@ -40,12 +40,14 @@ def test_pieces_are_as_many_as_the_library_makes(merger, texts):
     assert [int(counts[a:b].sum()) for a, b in zip(ends[:-1], ends[1:], strict=True)] == [len(model.encode(t)) for t in texts]
 
 
-def test_long_words_count_like_the_library_in_proportionate_time(merger):
+def test_long_words_count_like_the_library_in_proportionate_time(merger, monkeypatch):
     model = sentencepiece.SentencePieceProcessor(model_file=PIECE_FILE)
     rng = random.Random(9)
     texts = ["".join(rng.choice(letters) for _ in range(rng.randint(50, 400))) for letters in ["ab", "aab", "then", "-=", "日本a", "ing"] * 30]
     texts += ["a" * 1001, "=-" * 500, "the" * 333, "tion" * 200 + "s"]
-    assert merger.count(["▁" + t for t in texts]).tolist() == [len(model.encode(t)) for t in texts]
+    for long_part in (token_counts.LONG_PART, 2):
+        monkeypatch.setattr(token_counts, "LONG_PART", long_part)
+        assert merger.count(["▁" + t for t in texts]).tolist() == [len(model.encode(t)) for t in texts]
 
     def seconds(n):
         started = time.perf_counter()
