@@ -244,3 +244,29 @@ def range_widths(ring: DataFrame) -> DataFrame:
     ).otherwise(
         F.lit(str(TOKEN_SPACE)).cast(dec) - (F.col("range_start").cast(dec) - F.col("range_end").cast(dec)))
     return ranges.withColumn("width", width)
+
+
+def rack_replicas(ring: DataFrame, per_dc: int = 3) -> DataFrame:
+    """Replicas of every range in each data centre: range_id, dc, replica_rank, host, rack.
+
+    Going clockwise from the range's owner, the first host met of each rack comes first, then all other hosts as
+    they are met, up to ``per_dc``. The walk is lengthened until every range has met as many
+    racks and hosts of each data centre as it needs. ``ring`` has ring_token, host, dc and rack.
+    """
+    shape = ring_shape(ring)
+    positions = _maybe_broadcast(ring.select((F.row_number().over(_ordered_ring()) - 1).alias("pos"), "host", "dc", "rack"), shape)
+    needed = ring.groupBy("dc").agg(*[F.least(F.count_distinct(c), F.lit(per_dc)).alias(f"{c}s_needed") for c in ("host", "rack")])
+    window = min(shape.tokens, 4 * per_dc)
+    while True:
+        steps = ring_ranges(ring).select("range_id", F.explode(F.sequence(F.lit(0), F.lit(window - 1))).alias("step"))
+        met = (steps.withColumn("pos", F.pmod(F.col("range_id") + F.col("step"), F.lit(shape.tokens))).join(positions, "pos")
+               .groupBy("range_id", "dc", "rack", "host").agg(F.min("step").alias("step")))
+        enough = met.groupBy("range_id", "dc").agg(F.count("*").alias("hosts"), F.count_distinct("rack").alias("racks")).join(needed, "dc").where(
+            (F.col("hosts") >= F.col("hosts_needed")) & (F.col("racks") >= F.col("racks_needed")))
+        if window == shape.tokens or enough.count() == shape.tokens * needed.count():
+            break
+        window = min(shape.tokens, 2 * window)
+    in_rack = F.row_number().over(Window.partitionBy("range_id", "dc", "rack").orderBy("step")) > 1
+    rank = F.row_number().over(Window.partitionBy("range_id", "dc").orderBy("again", "step"))
+    return met.withColumn("again", in_rack).withColumn("replica_rank", rank.cast("int")).where(
+        F.col("replica_rank") <= per_dc).select("range_id", "dc", "replica_rank", "host", "rack")

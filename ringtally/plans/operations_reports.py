@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringtally.functions.murmur import key_token
 from ringtally.operators import ring as R
 from ringtally.operators.counts import count_by_key
 from ringtally.operators.messages import PLAIN_TOPIC, distinct_messages, keyed_messages
-from ringtally.operators.state import import_counter_store
+from ringtally.operators.state import export_counter_store, import_counter_store
 from ringtally.plans.common import BATCH_SECONDS, batch_start, counter_store, records, ring
 from ringtally.plans.consumer_reports import log_lines, stage_timings
+from ringtally.plans.state_reports import final_totals
+from ringtally.session import new_run_dir
 from ringtally.sources.feeds import feed_lines
 from ringtally.sources.tables import read_table
 from ringtally.streaming.feed_streams import keyed_line_counts
@@ -28,14 +33,19 @@ def _placed(keys: DataFrame, rg: DataFrame, prefix: str) -> DataFrame:
         hosts, "range_id").drop("range_id")
 
 
+def _known_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every key stored or sent in the plain topic, with its messages there."""
+    sent = count_by_key(keyed_messages(records(spark, tables_dir), [PLAIN_TOPIC]))
+    stored = counter_store(spark, tables_dir).select(F.col("counter_key").alias("key"), F.lit(0).cast("bigint").alias("delta"))
+    return sent.select("key", "delta").union(stored).groupBy("key").agg(F.sum("delta").alias("messages"))
+
+
 def ring_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys, stored or sent, whose owner or set of replicas differs under the planned ring.
 
     Keys are counted first, so each is placed once per ring however often it was sent.
     """
-    sent = count_by_key(keyed_messages(records(spark, tables_dir), [PLAIN_TOPIC]))
-    stored = counter_store(spark, tables_dir).select(F.col("counter_key").alias("key"), F.lit(0).cast("bigint").alias("delta"))
-    keys = sent.select("key", "delta").union(stored).groupBy("key").agg(F.sum("delta").alias("messages"))
+    keys = _known_keys(spark, tables_dir)
     planned = read_table(spark, tables_dir, "ring_tokens_after").select("ring_token", "host")
     both = _placed(_placed(keys.withColumn("token", key_token("key")), ring(spark, tables_dir), "old"), planned, "new")
     return both.where((F.col("old_owner") != F.col("new_owner")) | (F.col("old_hosts") != F.col("new_hosts"))).select(
@@ -78,3 +88,116 @@ def consumer_throughput_vs_topic(spark: SparkSession, tables_dir: str) -> DataFr
     return batches.join(counted, ["consumer", "batch_time"], "left").select(
         *batch, F.col("processed").cast("bigint").alias("processed"), zero("landed_messages").alias("landed_messages"),
         zero("landed_keys").alias("landed_keys"), F.try_divide("processed", "landed_keys").cast("double").alias("ratio"))
+
+
+def rack_aware_replicas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three replicas of every token range in each data centre, on as many racks as it has."""
+    return R.rack_replicas(read_table(spark, tables_dir, "ring_tokens"), REPLICAS)
+
+
+def outage_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys and messages by the replicas they keep if one host, one rack or one data centre fails.
+
+    Keys are counted per token range first; failures are then worked out on ranges alone.
+    """
+    whole = read_table(spark, tables_dir, "ring_tokens")
+    rg = whole.select("ring_token", "host")
+    shape = R.ring_shape(rg)
+    keys = _known_keys(spark, tables_dir).withColumn("token", key_token("key"))
+    loads = R.token_owner_join(keys, rg, shape=shape).groupBy("range_id").agg(F.count("*").alias("keys"), F.sum("messages").alias("messages"))
+    places = whole.select(F.col("host").alias("replica"), "dc", "rack").distinct()
+    none = F.lit(None).cast("string")
+    failure = lambda kind, rack, host: F.struct(F.lit(kind).alias("outage"), "dc", rack.alias("rack"), host.alias("host"))
+    replicas = R.range_replicas(rg, REPLICAS, shape).join(places, "replica")
+    lost = replicas.select("range_id", F.explode(F.array(
+        failure("host", F.col("rack"), F.col("replica")), failure("rack", F.col("rack"), none), failure("dc", none, none))).alias("f")).groupBy(
+        "range_id", "f").agg(F.count("*").alias("lost"))
+    left = (F.lit(min(REPLICAS, shape.hosts)) - F.col("lost")).cast("int")
+    return lost.join(loads, "range_id").groupBy("f", left.alias("replicas_left")).agg(
+        F.sum("keys").alias("keys"), F.sum("messages").alias("messages")).select("f.*", "replicas_left", "keys", "messages")
+
+
+#: Equal parts of a token range whose messages are counted to find where a new token cuts it.
+RANGE_PARTS = 512
+
+
+def _cuts(loads: dict[int, np.ndarray], owner: dict[int, str], host_load: Counter, tokens: int, share: float, least: float) -> dict[int, int]:
+    """{range_id: first parts that go to the new host}, for ``tokens`` ranges that bring about ``share`` messages together.
+
+    Each step takes from the busiest host that can give: of its ranges the one whose first parts
+    come nearest to what each token left has to bring. No host goes below ``least``.
+    """
+    cuts, taken = {}, 0
+    for left in range(tokens, 0, -1):
+        wanted = (share - taken) / left
+        for host, load in host_load.most_common():
+            offers = []
+            for range_id in (r for r in loads if owner[r] == host and r not in cuts):
+                # The last part stays: a token at the range's end would be the old one.
+                upto = np.cumsum(loads[range_id][:-1])
+                upto = upto[upto <= min(2 * wanted, load - least, 1.05 * share - taken)]
+                if len(upto) and upto[-1]:
+                    near = int(np.abs(upto - wanted).argmin())
+                    offers.append((abs(upto[near] - wanted), range_id, near + 1, int(upto[near])))
+            if offers:
+                _, range_id, cuts_at, messages = min(offers)
+                cuts[range_id] = cuts_at
+                host_load[host] -= messages
+                taken += messages
+                break
+    return cuts
+
+
+def new_host_token_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens for a new host that take its share of the plain topic's messages from the busiest hosts.
+
+    Messages are counted per part of a token range; the plan itself works on these counts, whose number depends
+    on the ring alone. The range around the end of the token space, and ranges too narrow to cut, stay as they are.
+    """
+    rg = ring(spark, tables_dir)
+    shape = R.ring_shape(rg)
+    keys = count_by_key(keyed_messages(records(spark, tables_dir), [PLAIN_TOPIC])).withColumn("token", key_token("key"))
+    # Decimals, as a range can be wider than a BIGINT holds.
+    wide = lambda c: F.col(c).cast("decimal(20,0)")
+    part = F.floor((wide("token") - wide("range_start") - 1) * RANGE_PARTS / (wide("range_end") - wide("range_start"))).cast("int")
+    ranges = R.ring_ranges(rg)
+    counted = R.token_owner_join(keys, rg, shape=shape).drop("host").join(ranges, "range_id").groupBy(
+        "range_id", F.when(~F.col("wraps"), part).alias("part")).agg(F.sum("delta").alias("messages")).collect()
+    known = {r.range_id: r for r in ranges.collect()}
+    owner = {i: r.host for i, r in known.items()}
+    loads = {i: np.zeros(RANGE_PARTS, np.int64) for i, r in known.items() if not r.wraps and r.range_end - r.range_start > RANGE_PARTS}
+    host_load = Counter()
+    for r in counted:
+        host_load[owner[r.range_id]] += r.messages
+        if r.range_id in loads:
+            loads[r.range_id][min(r.part, RANGE_PARTS - 1)] += r.messages
+    mean = sum(host_load.values()) / (shape.hosts + 1)
+    cuts = _cuts(loads, owner, host_load, shape.tokens // shape.hosts, mean, 0.95 * mean)
+    planned = [(known[i].range_start - (known[i].range_start - known[i].range_end) * n // RANGE_PARTS, owner[i]) for i, n in cuts.items()]
+    new = spark.createDataFrame(planned, "new_token bigint, from_host string")
+    after = rg.unionByName(new.select(F.col("new_token").alias("ring_token"), F.lit("").alias("host")))
+    moved = R.token_owner_join(keys, after).where("host = ''").groupBy("range_id").agg(
+        F.sum("delta").alias("moved_messages"), F.count("*").alias("moved_keys")).join(R.ring_ranges(after).drop("host"), "range_id")
+    return new.join(moved, F.col("new_token") == F.col("range_end"), "left").select(
+        "new_token", "from_host", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("moved_messages", "moved_keys")])
+
+
+def store_bulk_load(spark: SparkSession, tables_dir: str, bin_keys: int = 100_000) -> DataFrame:
+    """The final totals as one load per replica host, in token order.
+
+    Keys are numbered within bins of about ``bin_keys`` neighbouring tokens, and bins by their sizes, so that no task orders a whole host.
+    """
+    root = new_run_dir(spark, "bulk-load")
+    totals = export_counter_store(final_totals(spark, tables_dir)).withColumn("token", key_token("counter_key"))
+    R.token_replica_join(totals, ring(spark, tables_dir), rf=REPLICAS).select(
+        F.col("replica").alias("host"), "token", "counter_key", "counter_total").write.parquet(f"{root}/placed")
+    placed = spark.read.schema("host string, token bigint, counter_key string, counter_total string").parquet(f"{root}/placed")
+    bits = min(30, (placed.count() // bin_keys).bit_length())
+    placed = placed.withColumn("bin", F.shiftright("token", 63 - bits))
+    before = F.sum("count").over(Window.partitionBy("host").orderBy("bin")) - F.col("count")
+    bins = placed.groupBy("host", "bin").count().select("host", "bin", before.alias("before"))
+    place = F.row_number().over(Window.partitionBy("host", "bin").orderBy("token", "counter_key"))
+    numbered = placed.withColumn("place", place).join(bins, ["host", "bin"]).select(
+        (F.col("before") + F.col("place")).alias("position"), "token", "counter_key", "counter_total", "host")
+    numbered.repartitionByRange("host", "position").sortWithinPartitions("host", "position").write.partitionBy("host").parquet(f"{root}/loads")
+    return spark.read.schema(numbered.schema).parquet(f"{root}/loads").select("host", "position", "token", "counter_key", "counter_total")

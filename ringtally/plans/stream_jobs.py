@@ -16,11 +16,13 @@ from ringtally.operators.messages import PLAIN_TOPIC
 from ringtally.operators.ring import host_topic_list
 from ringtally.plans.common import batch_start
 from ringtally.session import new_run_dir
-from ringtally.sources.tables import TOPIC_RECORDS, read_table, stream_folder, stream_table
+from ringtally.sources.tables import FILES_PER_TRIGGER, TOPIC_RECORDS, read_table, stream_folder, stream_table
 from ringtally.streaming import event_windows as EW
 from ringtally.streaming import feed_streams as FS
 from ringtally.streaming import running_counts as RC
 from ringtally.streaming import topic_streams as TS
+from ringtally.streaming.latest_values import LatestValues, run_latest_values
+from ringtally.streaming.store import SEED_BATCH
 
 
 def plain_running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,6 +191,41 @@ def feed_running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FS.feed_totals(ingest, store)
 
 
+def latest_value_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each plain-topic key's latest value; keys whose latest value is null are gone."""
+    root = new_run_dir(spark, "latest-values")
+    table = LatestValues(spark, f"{root}/table")
+    plain = stream_table(spark, tables_dir, "topic_records").where(F.col("topic") == PLAIN_TOPIC)
+    run_latest_values(plain, table, f"{root}/checkpoint")
+    return table.table()
+
+
+def streaming_state_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key, the count that a stream keeps as its state beside what the running-count job added to the stored total.
+
+    Half of the landing time is read first; then both jobs are started again from their checkpoints for the rest.
+    """
+    root = new_run_dir(spark, "state-audit")
+    stage_landing_slices(spark, tables_dir, f"{root}/staged", 1)
+    landed = spark.read.schema(TOPIC_RECORDS).parquet(f"{root}/staged")
+    middle = landed.agg(F.timestamp_micros(F.floor((F.min(F.unix_micros("landed_at")) + F.max(F.unix_micros("landed_at"))) / 2))).first()[0]
+    later = F.coalesce(F.col("landed_at") >= F.lit(middle).cast("timestamp"), F.lit(False))
+    for part in (landed.where(~later), landed.where(later)):
+        part.write.mode("append").parquet(f"{root}/input")
+        job = _run_plain_from(spark, tables_dir, root, f"{root}/input", FILES_PER_TRIGGER)
+        keyed = stream_folder(spark, f"{root}/input", TOPIC_RECORDS, FILES_PER_TRIGGER).where(F.col("key").isNotNull())
+        counts = keyed.select("partition", "offset", F.col("key").cast("string").alias("key")).dropDuplicates(["partition", "offset"]).groupBy("key").count()
+        RC.run_to_end(counts.writeStream.outputMode("update").format("noop").option("checkpointLocation", f"{root}/counts")
+                      .trigger(availableNow=True).start())
+    operators = spark.read.format("state-metadata").load(f"{root}/counts").where("operatorName = 'stateStoreSave'")
+    state = spark.read.format("statestore").option("operatorId", operators.first()["operatorId"]).load(f"{root}/counts").select(
+        F.col("key.key").alias("key"), F.col("value.count").alias("state_count"))
+    stored = job.store.snapshot(SEED_BATCH).withColumnRenamed("total", "stored")
+    gain = F.col("total") - F.coalesce("stored", F.lit(0))
+    return (state.join(job.store.quarantined_keys(), "key", "left_anti").join(job.totals(), "key", "left").join(stored, "key", "left")
+            .select("key", "state_count", gain.alias("table_gain"), F.coalesce(gain == F.col("state_count"), F.lit(False)).alias("same")))
+
+
 #: Landing time that a micro-batch of the watermark jobs covers. The watermark moves between micro-batches only: a
 #: message that is late by less than the watermark moved in its own hour still counts.
 SLICE_SECONDS = 3600

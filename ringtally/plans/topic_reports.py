@@ -349,3 +349,24 @@ SELECT CAST(octet_length(key) AS INTEGER) AS key_length, count(*) AS messages,
        count(DISTINCT key) AS distinct_keys
 FROM msgs GROUP BY 1
 """
+
+
+def hourly_count_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per topic and hour of creation, as first published and after every hour in which more of them landed."""
+    hour = lambda c: floor_time(c, 3600)
+    added = distinct_messages(records(spark, tables_dir).where(F.col("timestamp").isNotNull()), "timestamp", "landed_at").groupBy(
+        "topic", hour("timestamp").alias("event_hour"), hour("landed_at").alias("landed_hour")).agg(F.count("*").alias("added"))
+    # At most one row per hour of landing.
+    so_far = Window.partitionBy("topic", "event_hour").orderBy("landed_hour")
+    return added.select("topic", "event_hour", "landed_hour", (F.row_number().over(so_far) - 1).cast("int").alias("revision"),
+                        "added", F.sum("added").over(so_far).alias("total"))
+
+
+HOURLY_COUNT_REVISIONS_SQL = """
+SELECT topic, make_timestamp(event_hour * 3600000000) AS event_hour, make_timestamp(landed_hour * 3600000000) AS landed_hour,
+       CAST(row_number() OVER w - 1 AS INTEGER) AS revision, added, CAST(sum(added) OVER w AS BIGINT) AS total
+FROM (SELECT topic, epoch_us("timestamp") // 3600000000 AS event_hour, epoch_us(landed_at) // 3600000000 AS landed_hour, count(*) AS added
+      FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp", landed_at FROM topic_records WHERE "timestamp" IS NOT NULL)
+      GROUP BY ALL)
+WINDOW w AS (PARTITION BY topic, event_hour ORDER BY landed_hour)
+"""

@@ -16,7 +16,6 @@ from ringtally.sources.tables import TOPIC_RECORDS, read_table, stream_folder, s
 from ringtally.streaming import joined_counts as JC
 from ringtally.streaming import router as RO
 from ringtally.streaming import running_counts as RC
-from tests.sql_compare import assert_same, duckdb_result
 
 
 def owners(ring):
@@ -84,12 +83,6 @@ def test_routed_and_plain_runs_agree_and_a_lost_message_shows(spark, small):
     assert [(r.keys, int(r.total_sum), r.differing_keys) for r in RJ.compare_stores(*stores).collect()] == [(2, 4, 1), (2, 3, 1)]
 
 
-@pytest.mark.parametrize("tables", ["small", "odd"])
-def test_lost_messages_are_recovered(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    assert_same(RJ.routed_loss_recovery(spark, folder), duckdb_result(folder, RJ.ROUTED_LOSS_RECOVERY_SQL))
-
-
 def test_a_second_recovery_adds_nothing(spark, small):
     root = new_run_dir(spark, "recover-twice")
     routed = RC.routed_running_counts_job(spark, small, root).store

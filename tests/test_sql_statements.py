@@ -7,6 +7,7 @@ import pytest
 from ringtally.plans import consumer_reports as C
 from ringtally.plans import message_jobs as M
 from ringtally.plans import ring_reports as G
+from ringtally.plans import routing_jobs as RJ
 from ringtally.plans import state_reports as S
 from ringtally.plans import stream_jobs as J
 from ringtally.plans import topic_reports as T
@@ -57,6 +58,8 @@ CASES = {
     "plain_running_counts": (J.plain_running_counts, S.PLAIN_RUNNING_COUNTS_SQL),
     "routed_running_counts": (J.routed_running_counts, S.ROUTED_RUNNING_COUNTS_SQL),
     "restart_replay_check": (J.restart_replay_check, S.RESTART_REPLAY_CHECK_SQL),
+    "routed_loss_recovery": (RJ.routed_loss_recovery, RJ.ROUTED_LOSS_RECOVERY_SQL),
+    "hourly_count_revisions": (T.hourly_count_revisions, T.HOURLY_COUNT_REVISIONS_SQL),
     "topic_scan": (J.topic_scan, J.TOPIC_SCAN_SQL),
     "multi_topic_scan": (J.multi_topic_scan, J.MULTI_TOPIC_SCAN_SQL),
     "stream_dedup_counts": (J.stream_dedup_counts, J.STREAM_DEDUP_COUNTS_SQL),
