@@ -124,27 +124,28 @@ RANGE_PARTS = 512
 def _cuts(loads: dict[int, np.ndarray], owner: dict[int, str], host_load: Counter, tokens: int, share: float, least: float) -> dict[int, int]:
     """{range_id: first parts that go to the new host}, for ``tokens`` ranges that bring about ``share`` messages together.
 
-    Each step takes from the busiest host that can give: of its ranges the one whose first parts
-    come nearest to what each token left has to bring. No host goes below ``least``.
+    Each step looks at the busiest host first and takes the range whose first parts come nearest to what each token
+    left has to bring. The first token comes from the busiest host in any case; later ones from the next host that
+    can give nearly enough, or else from where most is to be had. No host goes below ``least``.
     """
     cuts, taken = {}, 0
     for left in range(tokens, 0, -1):
         wanted = (share - taken) / left
+        best = None  # messages, host, range, parts
         for host, load in host_load.most_common():
-            offers = []
             for range_id in (r for r in loads if owner[r] == host and r not in cuts):
                 # The last part stays: a token at the range's end would be the old one.
                 upto = np.cumsum(loads[range_id][:-1])
-                upto = upto[upto <= min(2 * wanted, load - least, 1.05 * share - taken)]
+                upto = upto[upto <= min(1.5 * wanted, load - least, 1.05 * share - taken)]
                 if len(upto) and upto[-1]:
                     near = int(np.abs(upto - wanted).argmin())
-                    offers.append((abs(upto[near] - wanted), range_id, near + 1, int(upto[near])))
-            if offers:
-                _, range_id, cuts_at, messages = min(offers)
-                cuts[range_id] = cuts_at
-                host_load[host] -= messages
-                taken += messages
+                    best = max(best or (0,), (int(upto[near]), host, range_id, near + 1))
+            if best and (left == tokens or best[0] >= 0.9 * wanted):
                 break
+        if best:
+            messages, host, _, cuts[best[2]] = best
+            host_load[host] -= messages
+            taken += messages
     return cuts
 
 

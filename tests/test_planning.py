@@ -1,8 +1,10 @@
 """Replicas by rack, outages, latest values and the audit of streaming state against plain searches."""
 
+import os
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from ringtally.functions.murmur import token_of_bytes
@@ -61,7 +63,9 @@ def test_outages(spark, small):
     assert {tuple(r)[:5]: list(r)[5:] for r in O.outage_impact(spark, small).collect()} == want
 
 
-def test_a_new_host_takes_its_share(spark, small):
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_a_new_host_takes_its_share(spark, data_root, scale):
+    small = os.path.join(data_root, scale)
     ring = {r.ring_token: r.host for r in read_table(spark, small, "ring_tokens").collect()}
     plan = {r.new_token: r for r in O.new_host_token_plan(spark, small).collect()}
     assert len(plan) == 16 and not plan.keys() & ring.keys()
