@@ -18,7 +18,7 @@ def count_by_key(messages: DataFrame, key: str = "key") -> DataFrame:
 
 def write_bucketed(spark: SparkSession, messages: DataFrame, table: str, path: str,
                    buckets: int, key: str = "key", files_per_bucket: int = 4) -> DataFrame:
-    """Write messages as a table bucketed and sorted by key; return a reader of it.
+    """Write messages, or any rows with a key, as a table bucketed and sorted by key; return a reader of it.
 
     The messages of one key are dealt to several tasks by the partition they come from, so
     a hot key is not written by a single task and its bucket has several files.

@@ -5,6 +5,7 @@
   another, and no sketch is needed to stay within the bounds.
 * Quantiles: Spark's ``percentile_approx`` (Greenwald-Khanna style), whose
   answers are actual values with rank error at most ``1 / accuracy``.
+* Spans of days: from sketches that a stream saved, see ``streaming/span_summaries.py``.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from ringtally.operators.counts import count_by_key
 from ringtally.operators.messages import PLAIN_TOPIC, distinct_messages, keyed_messages
 from ringtally.operators.ring import host_topic_list
 from ringtally.plans.common import batch_start, delay_ms, records, ring
+from ringtally.session import new_run_dir
+from ringtally.sources.tables import stream_table
+from ringtally.streaming.span_summaries import SUMMARY_SCHEMA, save_summaries, span_report
 
 QUANTILE_ACCURACY = 10_000
 
@@ -63,3 +67,13 @@ def approx_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     est = msgs.groupBy("topic").agg(F.percentile_approx(delay_ms(), qs, QUANTILE_ACCURACY).alias("v"))
     return est.select("topic", F.posexplode("v").alias("i", "approx_ms")).select(
         "topic", qs[F.col("i")].alias("q"), F.col("approx_ms").cast("bigint").alias("approx_ms"))
+
+
+def span_report_from_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct keys and 95th percentile delay per topic, for each day and for all days up to it.
+
+    All topics are read once, as a stream that saves summaries; the report is made from these alone.
+    """
+    saved = save_summaries(stream_table(spark, tables_dir, "topic_records"), new_run_dir(spark, "span-summaries"))
+    return span_report(spark.read.schema(SUMMARY_SCHEMA).parquet(saved)).withColumnsRenamed(
+        {"delay_day_ms": "p95_day_ms", "delay_to_date_ms": "p95_to_date_ms"})

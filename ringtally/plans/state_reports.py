@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringtally.functions.text import total_reason
-from ringtally.operators.counts import count_by_key
+from ringtally.operators.counts import colocated_count, count_by_key, write_bucketed
 from ringtally.operators.messages import PLAIN_TOPIC, keyed_messages
 from ringtally.operators.state import (export_counter_store, import_counter_store, keyed_upsert,
                                       merge_counts, merged_total, parse_counter_store, state_lookup as lookup)
@@ -146,6 +146,24 @@ WHERE s.counter_key IS NULL OR ({VALID_TOTAL_SQL_EXPR}) IS NOT NULL
 """
 
 
+def colocated_merge(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
+    """All plain-topic messages merged into the stored totals, bucket by bucket.
+
+    Messages and counter table are laid out by key in the same number of buckets (by default the
+    session's shuffle partitions). Counting, joining and adding then move no row between tasks, however
+    often the tables are read. A bucket is read by one task, which needs only its keys in order. Keys whose
+    stored total is invalid are left out.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = new_run_dir(spark, "colocated-merge")
+    name = path.rsplit("-", 1)[-1]
+    messages = write_bucketed(spark, plain_messages(spark, tables_dir).select("key"), f"plain_messages_{name}", f"{path}/messages", buckets)
+    store = write_bucketed(spark, counter_store(spark, tables_dir), f"counter_table_{name}", f"{path}/counters", buckets,
+                           key="counter_key", files_per_bucket=1)
+    merged, _ = merge_counts(colocated_count(messages).hint("merge"), store)
+    return merged
+
+
 def keyed_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the merged batch into the text store; write and return the new snapshot."""
     store = counter_store(spark, tables_dir)

@@ -9,6 +9,7 @@ from ringtally.operators import state as ST
 from ringtally.operators.counts import colocated_count, write_bucketed
 from ringtally.operators.messages import PLAIN_TOPIC
 from ringtally.plans import ring_reports as G
+from ringtally.plans import state_reports as S
 from ringtally.plans import stream_jobs as J
 from ringtally.session import new_run_dir
 from ringtally.sources.feeds import line_stream_scan
@@ -42,6 +43,12 @@ def test_colocated_count_job_equals_plain_count(spark, small):
     assert sorted(G.colocated_count(spark, small).collect()) == sorted(direct.collect())
 
 
+def test_bucketed_tables_merge_without_exchange(spark, small):
+    merged = S.colocated_merge(spark, small)
+    assert sorted(merged.collect()) == sorted(S.merge_counts_job(spark, small).collect())
+    assert "Exchange" not in plan_of(merged)
+
+
 def test_text_counter_cast_modes(spark):
     store = spark.createDataFrame([("a", "12"), ("b", "x")], "counter_key string, counter_total string")
     got = {r.counter_key: r.total for r in ST.text_counter_cast(store, on_invalid="null").collect()}

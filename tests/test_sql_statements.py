@@ -31,6 +31,7 @@ CASES = {
     "counter_store_export": (S.counter_store_export, S.COUNTER_STORE_EXPORT_SQL),
     "state_lookup": (S.state_lookup, S.STATE_LOOKUP_SQL),
     "merge_counts": (S.merge_counts_job, S.MERGE_COUNTS_SQL),
+    "colocated_merge": (S.colocated_merge, S.MERGE_COUNTS_SQL),
     "keyed_upsert": (S.keyed_upsert_job, S.KEYED_UPSERT_SQL),
     "final_totals": (S.final_totals, S.FINAL_TOTALS_SQL),
     "top_totals": (S.top_totals, S.TOP_TOTALS_SQL),
