@@ -1,14 +1,16 @@
 """Near duplicates by 64-bit SimHash fingerprints and a binary trie self-join.
 
-Two fingerprints that differ in at most k bits agree on one of k + 1 disjoint
-blocks. For each block the fingerprints are rotated to start with it and dealt
-out by its value. Each task builds the binary trie of what it got and walks pairs
-of nodes together, adding up differing bits and leaving a pair once they exceed k.
+Two fingerprints that differ in at most k bits agree on two of k + 2 disjoint
+blocks. For each pair of blocks the fingerprints are dealt out by the bits of both: 21 of the 64
+for k = 4, so that a group stays small among billions of fingerprints. Each task builds the binary
+trie of what it got and walks pairs of nodes together, adding up differing bits and leaving a pair
+once they exceed k.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -126,7 +128,7 @@ def trie_components(values: np.ndarray, groups: np.ndarray, max_bits: int) -> np
 def _links(max_bits: int):
     def run(table: pa.Table) -> pa.Table:
         head = table["head"].to_numpy()
-        label = trie_components(table["turned"].to_numpy().view(np.uint64),
+        label = trie_components(table["mark"].to_numpy().view(np.uint64),
                                 table["block"].to_numpy(), max_bits)
         least = head.copy()
         np.minimum.at(least, label, head)
@@ -141,23 +143,23 @@ def link_fingerprints(heads: DataFrame, max_bits: int, task_rows: int = TASK_ROW
     ``heads`` has one row (mark, head) per distinct fingerprint. Each task
     returns a link to the smallest head of each component it finds, never all pairs.
     """
-    width = 64 // (max_bits + 1)
-    turns = F.explode(F.sequence(F.lit(0), F.lit(max_bits * width), F.lit(width)))
-    mask = (1 << width) - 1
-    turned = heads.select("mark", "head", turns.alias("turn")).select(
-        "head", F.expr("shiftleft(mark, turn) | if(turn = 0, 0L, shiftrightunsigned(mark, 64 - turn))")
-        .alias("turned"), "turn")
-    turned = turned.withColumn(
-        "block", F.shiftrightunsigned("turned", 64 - width).bitwiseAND(mask) + F.shiftleft(F.col("turn").cast("long"), 32))
-    bins = max(32, heads.count() * (max_bits + 1) * 2 // task_rows)
-    # Over task_rows fingerprints in a block: as many such blocks at most as tasks' worth of rows.
-    crowded = (turned.groupBy("block").count().filter(F.col("count") > task_rows)
-               .select("block", F.ceil(2 * F.col("count") / task_rows).cast("int").alias("parts")))
-    dealt = turned.join(F.broadcast(crowded), "block", "left")
-    part = F.pmod(F.xxhash64("turned"), F.col("parts")).cast("int")
+    ends = [64 * i // (max_bits + 2) for i in range(max_bits + 3)]
+    bits = [F.shiftrightunsigned("mark", 64 - b).bitwiseAND((1 << (b - a)) - 1) for a, b in pairwise(ends)]
+    # Should two keys share a hash, their rows are merely compared as well.
+    pairs = list(combinations(range(max_bits + 2), 2))
+    keyed = heads.select("mark", "head", F.explode(F.array(*[
+        F.xxhash64(F.lit(i), bits[a], bits[b]) for i, (a, b) in enumerate(pairs)])).alias("block"))
+    bins = max(32, heads.count() * len(pairs) * 2 // task_rows)
+    # Sizes of blocks only decide how rows are dealt to tasks, so one fingerprint in ``step`` is enough to tell them.
+    step = max(1, task_rows // 1000)
+    crowded = (keyed.filter(F.pmod(F.xxhash64("mark"), F.lit(step)) == 0).groupBy("block").count()
+               .filter(F.col("count") * step > task_rows)
+               .select("block", F.ceil(2 * step * F.col("count") / task_rows).cast("int").alias("parts")))
+    dealt = keyed.join(F.broadcast(crowded), "block", "left")
+    part = F.pmod(F.xxhash64("mark"), F.col("parts")).cast("int")
     dealt = dealt.select(
-        "head", "turned", "block",
-        F.when(F.col("parts").isNull(), F.pmod(F.xxhash64("block"), F.lit(bins))).otherwise(-1 - F.col("block")).alias("bin"),
+        "head", "mark", "block",
+        F.when(F.col("parts").isNull(), F.pmod("block", F.lit(bins))).otherwise(F.col("block")).alias("bin"),
         F.coalesce(part, F.lit(0)).alias("part"),
         F.explode(F.sequence(F.lit(0), F.coalesce(F.col("parts"), F.lit(1)) - 1)).alias("other"))
     return (dealt.withColumns({"one": F.least("part", "other"), "two": F.greatest("part", "other")})
