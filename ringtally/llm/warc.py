@@ -9,6 +9,7 @@ neighbours into one range read.
 from __future__ import annotations
 
 import gzip
+import re
 import uuid
 from base64 import b32encode
 from collections.abc import Iterator
@@ -61,9 +62,17 @@ def parse(data: bytes) -> tuple[dict[str, str], int, bytes]:
     return fields, int(http.rpartition(b": ")[2]), payload
 
 
+def open_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a folder that Spark names, and the path there.
+
+    Arrow knows S3 by one name only, and takes its credentials from the environment.
+    """
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+
+
 def _write(folder: str, dated: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = open_store(folder)
         store.create_dir(base, recursive=True)
         out = name = None
         at = 0
@@ -141,7 +150,7 @@ def _read(folder: str, with_payload: bool):
         return _batch(rows, names, types)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = open_store(folder)
         now, chosen = None, []
         for batch in batches:
             for archive, offset, length, url in zip(*(c.to_pylist() for c in batch.columns), strict=True):

@@ -1,10 +1,12 @@
 """Language, token counts, packing and secrets against the tokenizer libraries, brute force and held-out rows."""
 
 import hashlib
+import math
 import os
 import random
 import re
 import time
+from collections import Counter
 from zlib import crc32
 
 import numpy as np
@@ -139,6 +141,66 @@ def test_languages_of_odd_rows(spark):
     assert language.predict(spark, docs.filter("false"), model).count() == 0
 
 
+def brute_languages(rows, code):
+    """Training and decoding letter for letter: text -> (loss per language in order of names)."""
+    def grams(text):
+        data = f" {text} ".encode()
+        return [((a << 10) ^ (b << 5) ^ c) % 2**15 for a, b, c in zip(data, data[1:], data[2:], strict=False)]
+
+    rows = [(lang, grams(text)) for lang, text in rows if lang is not None and text is not None]
+    names = sorted({lang for lang, _ in rows})
+    counts = {lang: Counter(g for x, found in rows if x == lang for g in found) for lang in names}
+    total = {lang: sum(counts[lang].values()) + 2**14 for lang in names}
+    bits = range(code.shape[1])
+
+    def weight(gram, bit):
+        side = {s: [(counts[x][gram] + 0.5) / total[x] for i, x in enumerate(names) if code[i][bit] == s] for s in (1, -1)}
+        return max(-2, min(2, math.log(sum(side[1]) / len(side[1])) - math.log(sum(side[-1]) / len(side[-1]))))
+
+    weights = {(g, b): weight(g, b) for g in {g for c in counts.values() for g in c} for b in bits}
+    unseen = [weight(-1, b) for b in bits]
+
+    def margins(found):
+        return [sum(n * weights.get((g, b), unseen[b]) for g, n in Counter(found).items()) for b in bits]
+
+    trust = []
+    for i, x in enumerate(names):
+        own = [margins(found) for lang, found in rows if lang == x]
+        right = [(sum(m[b] * code[i][b] > 0 for m in own) + 1) / (len(own) + 2) for b in bits]
+        trust.append([r / sum(right) for r in right])
+
+    def losses(text):
+        found = margins(grams(text))
+        shrink = max(1, max(map(abs, found)) / 50)
+        return {x: sum(trust[i][b] * math.log1p(math.exp(-code[i][b] * found[b] / shrink)) for b in bits) for i, x in enumerate(names)}
+    return losses
+
+
+def test_languages_against_brute_force(spark):
+    """Four made-up languages that share some of their words."""
+    rng = random.Random(8)
+    words = {x: ["".join(rng.choice(letters) for _ in range(rng.randint(2, 7))) for _ in range(25)]
+             for x, letters in {"aa": "abcdeio", "bb": "cdefgiou", "cc": "ñoprstu", "dd": "дежзийк"}.items()}
+    shared = words["aa"][:10] + words["dd"][:5]
+    rows = [(i, " ".join(rng.choice(words[x] + shared) for _ in range(rng.choice([1, 3, 20, 200]))), x)
+            for i, x in enumerate(rng.choice(sorted(words)) for _ in range(150))]
+    rows += [(150, None, "aa"), (151, "abc", None), (152, "", "bb"), rows[0]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    losses = brute_languages([(lang, text) for _, text, lang in rows], language.codewords(4))
+    texts = {i: text for i, text, _ in rows}
+    got = language.predict(spark, docs, language.train(spark, docs)).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        if not texts[r.doc_id]:
+            assert (r.lang_pred, r.score) == ("und", 0)
+            continue
+        loss = losses(texts[r.doc_id])
+        least, second = sorted(loss.values())[:2]
+        assert loss[r.lang_pred] == pytest.approx(least, abs=1e-4)
+        assert r.score == pytest.approx(1 / sum(math.exp(least - x) for x in loss.values()), abs=1e-4)
+        assert r.ambiguous == (second - least < 0.1) or abs(second - least - 0.1) < 1e-4
+
+
 @pytest.mark.parametrize("n", [2, 4, 5, 9, 40])
 def test_codewords_are_apart(n):
     code = language.codewords(n)
