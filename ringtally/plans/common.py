@@ -9,6 +9,8 @@ from ringtally.sources.tables import read_table
 
 MICROS_PER_SECOND = 1_000_000
 BATCH_SECONDS = 30
+#: Rows that one task sorts or groups at a time, whatever the size of the table.
+ROWS_PER_TASK = 250_000
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,6 +25,16 @@ def counter_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "counter_store")
 
 
+def dealt(table: DataFrame, *keys: str, rows: int | None = None) -> DataFrame:
+    """``table`` dealt by ``keys`` into as many tasks as its ``rows`` (counted if not given) ask for.
+
+    Later joins and groups on these keys keep the division, so a task's memory does not grow with the table.
+    """
+    rows = table.count() if rows is None else rows
+    least = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return table.repartition(max(least, -(-rows // ROWS_PER_TASK)), *keys)
+
+
 def floor_time(ts: Column | str, seconds: int) -> Column:
     """A timestamp truncated to a multiple of ``seconds`` of Unix time (UTC)."""
     micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from ringtally.functions.text import total_reason
 from ringtally.operators.counts import colocated_count, count_by_key, write_bucketed
-from ringtally.operators.messages import PLAIN_TOPIC, keyed_messages
+from ringtally.operators.messages import MESSAGE_ID, PLAIN_TOPIC, keyed_messages
 from ringtally.operators.state import (export_counter_store, import_counter_store, keyed_upsert,
                                       merge_counts, merged_total, parse_counter_store, state_lookup as lookup)
-from ringtally.plans.common import batch_start, counter_store, records
+from ringtally.plans.common import batch_start, counter_store, dealt, records
 from ringtally.session import new_run_dir
 
 TOP_N = 100
@@ -30,7 +30,7 @@ TOP_N = 100
 
 def plain_messages(spark: SparkSession, tables_dir: str, *columns) -> DataFrame:
     """Distinct keyed messages of the plain topic."""
-    return keyed_messages(records(spark, tables_dir), [PLAIN_TOPIC], *columns)
+    return keyed_messages(dealt(records(spark, tables_dir), *MESSAGE_ID), [PLAIN_TOPIC], *columns)
 
 
 def plain_batched_messages(spark: SparkSession, tables_dir: str, seconds: int = 30) -> DataFrame:
@@ -132,8 +132,8 @@ def merge_counts_job(spark: SparkSession, tables_dir: str, quarantine_dir: str |
     # Counted once: the quarantine and the merged totals both start from the written counts.
     counted = new_run_dir(spark, "merge-deltas")
     count_by_key_job(spark, tables_dir).write.parquet(counted)
-    deltas = spark.read.schema("key string, delta bigint").parquet(counted)
-    merged, quarantined = merge_counts(deltas, counter_store(spark, tables_dir))
+    deltas = dealt(spark.read.schema("key string, delta bigint").parquet(counted), "key")
+    merged, quarantined = merge_counts(deltas, dealt(counter_store(spark, tables_dir), "counter_key"))
     quarantined.write.mode("overwrite").parquet(quarantine_dir or new_run_dir(spark, "merge-quarantine"))
     return merged
 
@@ -166,7 +166,7 @@ def colocated_merge(spark: SparkSession, tables_dir: str, buckets: int | None =
 
 def keyed_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the merged batch into the text store; write and return the new snapshot."""
-    store = counter_store(spark, tables_dir)
+    store = dealt(counter_store(spark, tables_dir), "counter_key")
     updates = merge_counts_job(spark, tables_dir).select("key", "total")
     out = new_run_dir(spark, "counter-snapshot")
     keyed_upsert(store, updates).write.mode("overwrite").parquet(out)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ringtally.operators import state as ST
 from ringtally.operators.counts import count_by_key, direct_partition
+from ringtally.plans import common
 from ringtally.plans import state_reports as S
 
 
@@ -95,3 +96,12 @@ def test_store_change_summary_law(spark, small):
     rows = {r.category: r for r in S.store_change_summary(spark, small).collect()}
     assert set(rows) == {"updated", "new", "untouched", "quarantined"}
     assert rows["quarantined"].total_sum is None
+
+
+def test_large_tables_are_merged_by_more_tasks(spark, small, monkeypatch):
+    """Tasks grow in number, not in size, and the totals stay the same."""
+    want = {tuple(r) for r in S.keyed_upsert_job(spark, small).collect()}
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 20)
+    merged = S.merge_counts_job(spark, small)
+    assert merged.rdd.getNumPartitions() >= merged.count() / 20 > 8
+    assert {tuple(r) for r in S.keyed_upsert_job(spark, small).collect()} == want
