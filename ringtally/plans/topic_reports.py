@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from ringtally.functions.text import loose_key
 from ringtally.operators.counts import count_by_key
-from ringtally.operators.messages import PLAIN_TOPIC, distinct_messages, keyed_messages
+from ringtally.operators.messages import MESSAGE_ID, PLAIN_TOPIC, distinct_messages, keyed_messages
 from ringtally.operators.ring import host_topic_list
-from ringtally.plans.common import (MICROS_PER_SECOND, batch_start, counter_store, delay_ms,
+from ringtally.plans.common import (MICROS_PER_SECOND, batch_start, counter_store, dealt, delay_ms,
                                     floor_time, nearest_rank, records, ring, share)
 
 TOP_N = 100
@@ -237,26 +237,27 @@ def sliding_window_topic_counts(spark: SparkSession, tables_dir: str,
                                 size_minutes: int = 5, slide_minutes: int = 1) -> DataFrame:
     """Messages and distinct keys per topic in 5-minute windows sliding by 1 minute.
 
-    Messages are first counted per (topic, slide step, key), so the window
-    fan-out multiplies those partial counts rather than the raw rows.
+    Messages are first counted per (topic, slide step, key). A window counts a key at the key's first
+    step in it, so only counts per step fan out to the windows, not the keys.
     """
-    msgs = distinct_messages(records(spark, tables_dir).where(F.col("timestamp").isNotNull()),
+    landed = records(spark, tables_dir)
+    rows = landed.count()
+    msgs = distinct_messages(dealt(landed, *MESSAGE_ID, rows=rows).where(F.col("timestamp").isNotNull()),
                              "timestamp", F.col("key").cast("string").alias("key"))
     step_us = slide_minutes * 60 * MICROS_PER_SECOND
-    per_step = msgs.groupBy(
-        "topic", floor_time("timestamp", slide_minutes * 60).alias("step"), "key"
-    ).agg(F.count(F.lit(1)).alias("messages"))
     fan = size_minutes // slide_minutes
-    starts = per_step.select(
-        "topic", "key", "messages",
-        F.explode(F.sequence(F.lit(0), F.lit(fan - 1))).alias("back"),
-        F.unix_micros("step").alias("step_us"))
-    per_window_key = starts.groupBy(
-        "topic", F.timestamp_micros(F.col("step_us") - F.col("back") * step_us).alias("window_start"), "key"
-    ).agg(F.sum("messages").alias("messages"))
-    return per_window_key.groupBy("topic", "window_start").agg(
+    steps = msgs.select("topic", F.unix_micros(floor_time("timestamp", slide_minutes * 60)).alias("step_us"), "key")
+    per_step = dealt(steps, "topic", "step_us", "key", rows=rows).groupBy("topic", "step_us", "key").agg(
+        F.count(F.lit(1)).alias("messages"))
+    # Windows that hold this step of a key and none before it.
+    before = F.lag("step_us").over(Window.partitionBy("topic", "key").orderBy("step_us"))
+    first_in = F.coalesce(F.least(F.lit(fan), (F.col("step_us") - before) / step_us), F.lit(fan)).cast("int")
+    per_gap = dealt(per_step, "topic", "key", rows=rows).withColumn("first_in", first_in).groupBy(
+        "topic", "step_us", "first_in").agg(F.sum("messages").alias("messages"), F.count("key").alias("keys"))
+    starts = per_gap.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(fan - 1))))
+    return starts.groupBy("topic", F.timestamp_micros(F.col("step_us") - F.col("back") * step_us).alias("window_start")).agg(
         F.sum("messages").cast("bigint").alias("messages"),
-        F.count("key").alias("distinct_keys"))
+        F.coalesce(F.sum(F.when(F.col("back") < F.col("first_in"), F.col("keys"))), F.lit(0)).alias("distinct_keys"))
 
 
 SLIDING_WINDOW_TOPIC_COUNTS_SQL = """

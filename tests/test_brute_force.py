@@ -7,10 +7,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from ringtally.plans import common
 from ringtally.plans import feed_reports as FR
 from ringtally.plans import ring_reports as G
 from ringtally.plans import state_reports as S
 from ringtally.plans import stream_jobs as J
+from ringtally.plans import topic_reports as T
+from ringtally.sources.tables import TOPIC_RECORDS
 from tests import brute
 
 UTC = dt.timezone.utc
@@ -161,3 +164,21 @@ def test_watermark_views(spark, small):
     assert got == dict(kept)
     side = {(r.partition, r.offset) for r in J.late_record_side_output(spark, small).collect()}
     assert side == late
+
+
+def test_sliding_windows_over_more_tasks(spark, tmp_path, monkeypatch, capsys):
+    """Keys that come back within a window count once in it; tasks grow in number with the rows."""
+    made = [("a", 0), ("a", 2), ("a", 2), ("a", 7), ("b", 2), ("b", 6), ("b", 30), (None, 2), (None, 3), ("c", 4), ("c", 5), ("c", 9)]
+    at = lambda minute: dt.datetime(2026, 3, 2) + dt.timedelta(minutes=minute)
+    rows = [("t", 0, i, at(m), at(m), k and bytearray(k.encode()), None, None) for i, (k, m) in enumerate(made)]
+    spark.createDataFrame(rows, TOPIC_RECORDS).write.parquet(f"{tmp_path}/topic_records.parquet")
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 1)
+    windows = T.sliding_window_topic_counts(spark, str(tmp_path))
+    want = {}
+    for start in range(-4, 31):
+        held = [k for k, m in made if start <= m < start + 5]
+        if held:
+            want[at(start)] = (len(held), len(set(held) - {None}))
+    assert {r.window_start: (r.messages, r.distinct_keys) for r in windows.collect()} == want
+    windows.explain()
+    assert f", {len(made)}), REPARTITION_BY_NUM" in capsys.readouterr().out
